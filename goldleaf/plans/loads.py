@@ -328,3 +328,27 @@ def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, root).table("gold", "fact_sales")
+
+
+def materialize_fact_by_month(warehouse: Warehouse, fact: DataFrame) -> str:
+    """Store the fact partitioned by order month (``order_month``, NULL its own partition).
+
+    The new version is written beside the old one and switched to only after
+    it is complete, so readers never see a partial table. Returns the table's
+    catalog name.
+    """
+    by_month = fact.withColumn("order_month", F.trunc("order_date", "month"))
+    warehouse.replace("gold", "fact_sales_by_month", by_month, partition_by=["order_month"])
+    return warehouse.qualified("gold", "fact_sales_by_month")
+
+
+def materialize_fact_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Materialize the fact by month from the raw tables in ``root``; rows and amount per month."""
+    from goldleaf.plans.context import open_star
+
+    wh = _fresh_warehouse(spark, "factmonth")
+    name = materialize_fact_by_month(wh, open_star(spark, root).fact_sales())
+    stored = spark.table(name)
+    return stored.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("sales_amount").alias("amount")
+    )

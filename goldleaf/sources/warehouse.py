@@ -60,10 +60,16 @@ class Warehouse:
             if layer in layers:
                 self._register(layer, table, location)
 
-    def _register(self, layer: str, table: str, location: str) -> None:
+    def _register(self, layer: str, table: str, location: str, partitioned: bool = False) -> None:
         name = self.qualified(layer, table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
-        if self.spark.catalog.tableExists(name):
+        if partitioned:
+            # A partitioned table's partition list belongs to its location, so
+            # the switch recreates the entry and recovers the partitions.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        elif self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
@@ -127,8 +133,8 @@ class Warehouse:
         entry.coalesce(1).write.mode("append").json(self._manifest_path())
         self._committed()
         self._current[(layer, table)] = location
-        if register and not partition_by:
-            self._register(layer, table, location)
+        if register:
+            self._register(layer, table, location, partitioned=bool(partition_by))
         return rows
 
     def append_ops(self, table: str, df: DataFrame) -> None:
