@@ -15,11 +15,21 @@ def parse_int_date(c) -> Column:
 
     Only values whose decimal text has exactly eight characters and names a
     real calendar day parse; everything else (0, 5489, 20230230, 2023011,
-    negative numbers) is NULL. ``try_to_date`` keeps bad values from failing
-    the job under ANSI mode.
+    negative numbers) is NULL.
+
+    The date is built arithmetically (year, month, day from integer
+    division) and checked against the month's length, which is several times
+    faster than text parsing and never raises under ANSI mode: the date is
+    only constructed in branches where it is known to be valid.
     """
-    s = as_col(c).cast("string")
-    return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
+    v = as_col(c).cast("long")
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    first = F.make_date(year, month, F.lit(1))
+    eight_digits = (v >= 10000000) & (v <= 99999999) & (month >= 1) & (month <= 12)
+    fits_month = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(eight_digits, F.when(fits_month, F.date_add(first, day - 1)))
 
 
 def is_invalid_int_date(c) -> Column:

@@ -81,6 +81,9 @@ class Warehouse:
 
     def _committed(self) -> dict[tuple[str, str], str]:
         if not self._manifest_loaded:
+            # Appending no rows creates the manifest folder when it is missing,
+            # so reading it never fails on a new warehouse.
+            self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").json(self._manifest_path())
             try:
                 rows = (
                     self.spark.read.schema(MANIFEST_SCHEMA)

@@ -132,3 +132,24 @@ def test_sales_repair(spark, a, q, p, amount, price):
     row = df.select(G.repair_amount("a", "q", "p"), G.repair_price("a", "q", "p")).first()
     assert row[0] == (None if amount is None else float(amount))
     assert row[1] == (None if price is None else float(price))
+
+
+def _brute_int_date(v):
+    text = str(v)
+    if len(text) != 8:
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y%m%d").date()
+    except ValueError:
+        return None
+
+
+def test_parse_int_date_against_brute_force(spark):
+    import random
+
+    rng = random.Random(9)
+    values = [rng.randint(-99999999, 999999999) for _ in range(2000)]
+    values += [rng.randint(10000101, 99991231) for _ in range(4000)]
+    values += [19000229, 20000229, 21000229, 20230431, 20231231, 99991231, 10000000, 99999999, 12345678]
+    got = apply(spark, values, G.parse_int_date, "int")
+    assert got == [_brute_int_date(v) for v in values]
