@@ -174,7 +174,8 @@ def load_silver(
 
 def silver_snapshot(warehouse: Warehouse) -> SilverTables:
     """The current silver tables, each pinned to its committed version."""
-    return SilverTables.from_tables({t: warehouse.table("silver", t) for t in SILVER_BUILDERS})
+    locations = {t: warehouse.location("silver", t) for t in SILVER_BUILDERS}
+    return SilverTables({t: (lambda t=t: warehouse.spark.read.parquet(locations[t])) for t in SILVER_BUILDERS})
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ ranges from the next version's start (one keyed shuffle).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,38 +139,54 @@ SILVER_BUILDERS = {
 }
 
 
-@dataclass
 class SilverTables:
-    """One snapshot of the six clean tables."""
+    """One snapshot of the six clean tables, each built on first use."""
 
-    customers: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    demographics: DataFrame
-    locations: DataFrame
-    categories: DataFrame
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("crm_customer_info")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("crm_product_info")
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.table("crm_sales_details")
+
+    @property
+    def demographics(self) -> DataFrame:
+        return self.table("erp_cust_az12")
+
+    @property
+    def locations(self) -> DataFrame:
+        return self.table("erp_loc_a101")
+
+    @property
+    def categories(self) -> DataFrame:
+        return self.table("erp_px_cat_g1v2")
 
     @classmethod
     def from_raw(cls, raw: RawTables, as_of=None) -> SilverTables:
         return cls(
-            customers=silver_customers(raw.crm_customer_info, as_of),
-            products=silver_products(raw.crm_product_info, as_of),
-            sales=silver_sales(raw.crm_sales_details, as_of),
-            demographics=silver_demographics(raw.erp_cust_az12, as_of),
-            locations=silver_locations(raw.erp_loc_a101, as_of),
-            categories=silver_categories(raw.erp_px_cat_g1v2, as_of),
+            {
+                name: (lambda name=name, build=build: build(raw.table(name), as_of))
+                for name, build in SILVER_BUILDERS.items()
+            }
         )
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> SilverTables:
-        return cls(
-            customers=tables["crm_customer_info"],
-            products=tables["crm_product_info"],
-            sales=tables["crm_sales_details"],
-            demographics=tables["erp_cust_az12"],
-            locations=tables["erp_loc_a101"],
-            categories=tables["erp_px_cat_g1v2"],
-        )
+        return cls({name: (lambda name=name: tables[name]) for name in SILVER_BUILDERS})
 
 
 # DuckDB statement of the silver rules over the raw tables, as common table

@@ -8,18 +8,16 @@ from goldleaf.sources.schemas import BRONZE
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``{root}/{name}.parquet``; raw warehouse tables are cast to their fixed schema."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """``{root}/{name}.parquet``.
+
+    Raw warehouse tables are read with their fixed schema, which spares the
+    footer reads of schema inference and pins the column types.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
     schema = BRONZE.get(name)
     if schema is None:
-        return df
-    from goldleaf.sources.schemas import conform
-
-    if [f.name for f in df.schema.fields] == schema.names and all(
-        a.dataType == b.dataType for a, b in zip(df.schema.fields, schema.fields)
-    ):
-        return df
-    return conform(df, schema)
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class RawTables:
