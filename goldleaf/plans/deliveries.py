@@ -8,6 +8,7 @@ runs in the scan tasks with no shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from goldleaf.sources.feeds import good_sales_lines, rejected_sales_lines
 from goldleaf.sources.tables import read_table
@@ -15,11 +16,16 @@ from goldleaf.sources.tables import read_table
 FEED_LINES = "sales_feed_lines"
 
 
+def _arrival_as_timestamp(df: DataFrame) -> DataFrame:
+    """Report arrival times as session-time-zone timestamps."""
+    return df.withColumn("received_at", F.col("received_at").cast("timestamp"))
+
+
 def read_sales_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Good lines of every delivery, typed to the raw sales schema."""
-    return good_sales_lines(read_table(spark, root, FEED_LINES))
+    return _arrival_as_timestamp(good_sales_lines(read_table(spark, root, FEED_LINES)))
 
 
 def feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Every non-header, non-empty line that does not fit, with its reason."""
-    return rejected_sales_lines(read_table(spark, root, FEED_LINES))
+    return _arrival_as_timestamp(rejected_sales_lines(read_table(spark, root, FEED_LINES)))

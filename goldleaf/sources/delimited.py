@@ -69,7 +69,12 @@ def parse_fields(
     """
     keep = keep or []
     parts = "__fields"
-    staged = df.select(*keep, line.alias("line")).withColumn(parts, F.split(F.col("line"), ",", -1))
+    # The split fields come out of a one-element explode. A filter on the
+    # parse result (good or rejected rows) is then evaluated above the split
+    # instead of being pushed below it with the split written out once per
+    # field reference, which would split every line dozens of times.
+    split_once = F.explode(F.array(F.split(F.col("line"), ",", -1)))
+    staged = df.select(*keep, line.alias("line")).select(*keep, "line", split_once.alias(parts))
     values, oks, long_checks = [], [], []
     for i, f in enumerate(schema.fields):
         raw = F.get(F.col(parts), i)
