@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from goldleaf.functions import match_key, month_start, months_between_starts, whole_years
 from goldleaf.functions.dates import as_timestamp
@@ -209,6 +210,9 @@ def rfm_scores(star: Star, as_of=AS_OF) -> DataFrame:
             F.coalesce(F.col("revenue"), F.lit(0.0)).alias("monetary"),
         )
     )
+    # The summary feeds four counts and three joins; keep it instead of
+    # recomputing the star for each (a lost block is recomputed from lineage).
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     n = base.count()
     if n == 0:
         return base.select(
