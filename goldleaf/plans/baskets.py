@@ -17,12 +17,19 @@ from goldleaf.plans.gold import GOLD_CTES_SQL
 
 
 def order_baskets(sales: DataFrame) -> DataFrame:
-    """One row per order with its distinct products (upper-cased, trimmed, non-empty)."""
+    """One row per order with its distinct products (upper-cased, trimmed, non-empty).
+
+    Lines are first reduced to distinct (order, product) pairs, combined
+    map-side, so a basket holds at most one entry per catalog product however
+    many lines its order has.
+    """
     product = F.upper(F.trim(F.col("sales_product_key")))
-    items = sales.select(F.col("sales_order_num").alias("order_number"), product.alias("product")).filter(
-        F.col("product").isNotNull() & (F.col("product") != "")
+    items = (
+        sales.select(F.col("sales_order_num").alias("order_number"), product.alias("product"))
+        .filter(F.col("product").isNotNull() & (F.col("product") != ""))
+        .distinct()
     )
-    return items.groupBy("order_number").agg(F.collect_set("product").alias("items"))
+    return items.groupBy("order_number").agg(F.collect_list("product").alias("items"))
 
 
 def _model(baskets: DataFrame, min_count: float, n: int, min_confidence: float = 0.0):
