@@ -31,6 +31,23 @@ def check_unique(df: DataFrame, key, dimension: str) -> DataFrame:
     return flagged.select(F.lit(dimension).alias("dimension"), "key_value", "rows")
 
 
+def check_references(fact: DataFrame, dimension: DataFrame, fact_key, dim_key) -> DataFrame:
+    """Fact rows whose key matches no dimension row (NULL keys never match).
+
+    The dimension's keys are deduplicated first, so the anti join moves one
+    row per key.
+    """
+    keys = present_keys(dimension, dim_key, "__ref")
+    return fact.join(keys, fact_key == keys["__ref"], "left_anti")
+
+
+def check_domain(df: DataFrame, column: str, allowed) -> DataFrame:
+    """Present, non-blank values of ``column`` outside ``allowed`` (compared trimmed and upper-cased), with counts."""
+    key = norm(column)
+    bad = df.filter(key.isNotNull() & (key != "") & ~key.isin(*allowed))
+    return bad.groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def check_dim_keys_unique(star: Star) -> DataFrame:
     customers = check_unique(
         star.customer_rows(keys=False), F.col("customer_id").cast("string"), "dim_customers"
@@ -58,10 +75,10 @@ GROUP BY product_number HAVING count(*) > 1 OR product_number IS NULL
 def check_fact_references(star: Star) -> DataFrame:
     """Order lines whose customer or product has no dimension row, by source value."""
     sales = star.silver.sales
-    customers = present_keys(star.customer_rows(keys=False), F.col("customer_id"), "__id")
-    products = present_keys(star.product_rows(keys=False), match_key("product_number"), "__k")
-    no_customer = sales.join(customers, sales["sales_customer_id"] == customers["__id"], "left_anti")
-    no_product = sales.join(products, match_key("sales_product_key") == products["__k"], "left_anti")
+    no_customer = check_references(sales, star.customer_rows(keys=False), F.col("sales_customer_id"), F.col("customer_id"))
+    no_product = check_references(
+        sales, star.product_rows(keys=False), match_key("sales_product_key"), match_key("product_number")
+    )
     c = no_customer.groupBy(F.col("sales_customer_id").cast("string").alias("source_value")).agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -143,12 +160,10 @@ def check_code_domains(raw: RawTables) -> DataFrame:
     """Present, non-blank raw code values that decode to Unknown, with counts."""
     parts = []
     for table, column, accepted in CODE_DOMAINS:
-        key = norm(column)
-        bad = raw.table(table).filter(key.isNotNull() & (key != "") & ~key.isin(*accepted))
         parts.append(
-            bad.groupBy(F.col(column).alias("raw_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_value", "rows")
+            check_domain(raw.table(table), column, accepted).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_value", "rows"
+            )
         )
     out = parts[0]
     for p in parts[1:]:

@@ -18,6 +18,8 @@ tables; tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -52,13 +54,37 @@ def _lines() -> F.Column:
 # Flagship: revenue, units and orders per customer country and product category.
 
 
-def sales_by_country_category(star: Star) -> DataFrame:
-    facts = star.facts(customer_cols=["country"], product_cols=["category"])
-    return facts.groupBy(F.col("c_country").alias("country"), F.col("p_category").alias("category")).agg(
+def star_query(
+    star: Star,
+    customer_by: Sequence[str] = (),
+    product_by: Sequence[str] = (),
+    period: str | None = None,
+) -> DataFrame:
+    """Revenue, units, distinct orders and lines grouped by dimension attributes.
+
+    ``customer_by`` and ``product_by`` name dimension columns (NULL forms its
+    own group: no customer or product row, or a missing attribute);
+    ``period`` adds ``order_year`` ("year") or ``month`` ("month"). Both
+    dimensions are always looked up, since a customer or product with two
+    dimension rows turns one order line into two fact rows.
+    """
+    facts = star.facts(customer_cols=list(customer_by), product_cols=list(product_by))
+    groups = [F.col("c_" + c).alias(c) for c in customer_by] + [F.col("p_" + c).alias(c) for c in product_by]
+    if period == "year":
+        groups.append(F.year("order_date").alias("order_year"))
+    elif period == "month":
+        groups.append(month_start("order_date").alias("month"))
+    elif period is not None:
+        raise ValueError(f"unknown period {period!r}")
+    return facts.groupBy(*groups).agg(
         _revenue().alias("revenue"), _units().alias("units"), _orders().alias("orders"), _lines().alias("lines")
     )
 
 
+def sales_by_country_category(star: Star) -> DataFrame:
+    return star_query(star, customer_by=["country"], product_by=["category"])
+
+
 def sales_by_country_category_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_country_category(open_star(spark, root))
 

@@ -140,6 +140,15 @@ class Warehouse:
             self._register(layer, table, location, partitioned=bool(partition_by))
         return rows
 
+    def recreate_tables(self, layer: str, schemas: dict) -> None:
+        """Replace every table of ``layer`` with an empty one of its schema.
+
+        The empty tables are new versions like any other, so this is as
+        atomic as a load and leaves earlier versions on storage.
+        """
+        for table, schema in schemas.items():
+            self.replace(layer, table, self.spark.createDataFrame([], schema))
+
     def append_ops(self, table: str, df: DataFrame) -> None:
         """Append rows to an operational table such as the load log."""
         df.write.mode("append").parquet(f"{self.root}/ops/{table}")
@@ -149,3 +158,8 @@ class Warehouse:
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/ops/{table}")
+
+
+def publish_view(df: DataFrame, name: str) -> None:
+    """Make ``df`` queryable by ``name`` in this session (replacing an older view)."""
+    df.createOrReplaceTempView(name)
