@@ -909,3 +909,65 @@ SELECT country, category, order_year,
 FROM x GROUP BY ROLLUP (country, category, order_year)
 """
 )
+
+
+# ---------------------------------------------------------------------------
+# Merchandising breakdowns.
+
+
+def sales_by_subcategory_month(star: Star) -> DataFrame:
+    """Revenue, units, orders and lines per product category, subcategory and order month."""
+    return star_query(star, product_by=["category", "subcategory"], period="month")
+
+
+def sales_by_subcategory_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_by_subcategory_month(open_star(spark, root))
+
+
+SALES_BY_SUBCATEGORY_MONTH_SQL = (
+    WITH_GOLD
+    + """
+,x AS (SELECT p.category, p.subcategory, f.*
+       FROM fact_sales f
+       LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+       LEFT JOIN dim_products p ON f.product_key = p.product_key)
+SELECT category, subcategory, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales_amount) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_number) AS orders, count(*) AS lines
+FROM x GROUP BY 1, 2, 3
+"""
+)
+
+
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Orders per month and number of distinct products in the order.
+
+    An order's month is that of its earliest order date (NULL when it has
+    none); its size counts distinct upper-cased, trimmed product numbers.
+    Orders are sized first (one row per order), then counted.
+    """
+    product = F.upper(F.trim(F.col("sales_product_key")))
+    per_order = sales.groupBy(F.col("sales_order_num").alias("order_number")).agg(
+        month_start(F.min("sales_order_date")).alias("month"),
+        F.countDistinct(F.when(product != "", product)).alias("products"),
+        F.sum("sales_sales").alias("amount"),
+    )
+    return per_order.groupBy("month", "products").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
+    )
+
+
+def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return basket_size_distribution(open_silver(spark, root).sales)
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = (
+    WITH_GOLD
+    + """
+,o AS (SELECT sales_order_num, CAST(date_trunc('month', min(sales_order_date)) AS DATE) AS month,
+              count(DISTINCT CASE WHEN upper(trim(sales_product_key, ' ')) != ''
+                                  THEN upper(trim(sales_product_key, ' ')) END) AS products,
+              sum(sales_sales) AS amount
+       FROM silver_sales GROUP BY 1)
+SELECT month, products, count(*) AS orders, sum(amount) AS amount FROM o GROUP BY 1, 2
+"""
+)

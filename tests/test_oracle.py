@@ -33,6 +33,8 @@ CASES = [
     (reports.unsold_products_job, reports.UNSOLD_PRODUCTS_SQL),
     (reports.valid_sales_job, reports.VALID_SALES_SQL),
     (reports.sales_rollup_country_category_year_job, reports.SALES_ROLLUP_COUNTRY_CATEGORY_YEAR_SQL),
+    (reports.sales_by_subcategory_month_job, reports.SALES_BY_SUBCATEGORY_MONTH_SQL),
+    (reports.basket_size_distribution_job, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     (checks.check_dim_keys_unique_job, checks.CHECK_DIM_KEYS_UNIQUE_SQL),
     (checks.check_fact_references_job, checks.CHECK_FACT_REFERENCES_SQL),
     (checks.check_amount_rule_job, checks.CHECK_AMOUNT_RULE_SQL),
