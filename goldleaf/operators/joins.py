@@ -27,6 +27,8 @@ from pyspark.storagelevel import StorageLevel
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A join key holding more than this share of the event rows is split off.
 HOT_SHARE = 0.01
+# Fewest sampled rows trusted to find hot keys; smaller inputs are counted in full.
+MIN_SAMPLE = 10_000
 
 
 def estimated_row_bytes(df: DataFrame) -> int:
@@ -63,14 +65,23 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
     return fits
 
 
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE) -> list:
-    """Join-key values holding more than ``share`` of the rows (at most 1/share values)."""
-    counted = df.select(key.alias("__k")).filter(F.col("__k").isNotNull()).groupBy("__k").count()
-    total = df.count()
-    if total == 0:
-        return []
-    limit = share * total
-    return [r["__k"] for r in counted.filter(F.col("count") > F.lit(limit)).select("__k").collect()]
+def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE, fraction: float = 0.01) -> list:
+    """Join-key values holding more than ``share`` of the rows (at most 1/share values).
+
+    Keys are counted on a ``fraction`` sample; which keys get split off only
+    affects speed, never the join result, so a sample is enough. Inputs too
+    small for a meaningful sample are counted in full. Only the hot keys
+    reach the driver.
+    """
+    keys = df.select(key.alias("__k"))
+    for f in (fraction, 1.0):
+        part = keys if f >= 1.0 else keys.sample(False, f, seed=29)
+        counted = part.groupBy("__k").agg(F.count(F.lit(1)).alias("__n"))
+        total = counted.agg(F.sum("__n").alias("total")).first()["total"] or 0
+        if total >= MIN_SAMPLE or f >= 1.0:
+            hot = counted.filter((F.col("__n") > F.lit(share * total)) & F.col("__k").isNotNull())
+            return [r["__k"] for r in hot.select("__k").collect()]
+    return []
 
 
 def lookup(
