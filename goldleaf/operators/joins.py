@@ -1,29 +1,27 @@
 """Lookup joins that pick their strategy from measured sizes.
 
-A lookup adds columns of a reference table to every row of a (large) event
+A lookup adds columns of a lookup table (a dimension) to every row of a (large) event
 table. Three strategies, chosen at plan-build time:
 
-* the reference side is measured; when its estimated size fits
+* the lookup side is measured; when its estimated size fits
   ``broadcast_bytes`` it is broadcast and the event side never shuffles;
 * otherwise the event side's join keys are counted (a partial, map-side
   combined aggregate that reads only the key column), and keys holding more
   than ``hot_share`` of the rows are split off: their rows join a broadcast
-  of just the matching reference rows, whose size is checked too;
+  of just the matching lookup rows, whose size is checked too;
 * the remaining rows take the ordinary shuffle join.
 
-NULL keys never match, duplicate reference keys multiply rows, as in SQL.
+NULL keys never match, duplicate lookup keys multiply rows, as in SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-# Largest reference table, in estimated bytes, that is broadcast to every task.
+# Largest lookup table, in estimated bytes, that is broadcast to every task.
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A join key holding more than this share of the event rows is split off.
 HOT_SHARE = 0.01
@@ -136,7 +134,3 @@ def present_keys(df: DataFrame, key: Column, name: str) -> DataFrame:
     key with millions of rows crosses the network once per task.
     """
     return df.select(key.alias(name)).filter(F.col(name).isNotNull()).distinct()
-
-
-def select_prefixed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.functions import match_key, norm, parse_int_date
+from goldleaf.functions import match_key, parse_int_date, undecoded_values
 from goldleaf.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
 from goldleaf.operators.joins import present_keys
 from goldleaf.operators.versions import version_conflicts
@@ -43,8 +43,7 @@ def check_references(fact: DataFrame, dimension: DataFrame, fact_key, dim_key) -
 
 def check_domain(df: DataFrame, column: str, allowed) -> DataFrame:
     """Present, non-blank values of ``column`` outside ``allowed`` (compared trimmed and upper-cased), with counts."""
-    key = norm(column)
-    bad = df.filter(key.isNotNull() & (key != "") & ~key.isin(*allowed))
+    bad = df.filter(undecoded_values(column, allowed))
     return bad.groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
 
 

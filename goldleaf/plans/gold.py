@@ -1,7 +1,7 @@
 """Gold layer: the customer and product dimensions and the sales fact.
 
 The fact is built by two lookups from the order lines. The lookups measure
-their reference side first: small dimensions are broadcast so the order
+their dimension side first: small dimensions are broadcast so the order
 lines never shuffle; a large customer dimension takes a shuffle join in
 which customers holding a big share of the lines are split off and joined
 by broadcast, so one busy customer does not land in a single task.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from goldleaf.functions import match_key, prefer_source
 from goldleaf.operators.joins import lookup
 from goldleaf.operators.keys import surrogate_key
+from goldleaf.operators.shaping import current_versions, project_rename
 from goldleaf.plans.silver import SILVER_CTES_SQL, SilverTables
 
 DIM_CUSTOMER_COLUMNS = [
@@ -52,6 +53,19 @@ DIM_PRODUCT_COLUMNS = [
     "start_date",
     "product_key",
 ]
+# Silver product columns and their dimension names, in dimension order.
+PRODUCT_NAMES = {
+    "product_id": "product_id",
+    "product_key": "product_number",
+    "product_name": "product_name",
+    "product_category_id": "category_id",
+    "cat": "category",
+    "subcat": "subcategory",
+    "maintenance": "maintenance",
+    "product_cost": "cost",
+    "product_line": "product_line",
+    "product_start_date": "start_date",
+}
 FACT_COLUMNS = [
     "order_number",
     "product_key",
@@ -97,21 +111,10 @@ def dim_customers(silver: SilverTables) -> DataFrame:
 
 def current_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Open-ended product versions with category names (no key yet)."""
-    current = products.filter(F.col("product_end_date").isNull())
+    current = current_versions(products, "product_end_date")
     cats = categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance")
     joined = lookup(current, cats, match_key("product_category_id"), match_key(F.col("__cat_id")), measure=False)
-    return joined.select(
-        "product_id",
-        F.col("product_key").alias("product_number"),
-        "product_name",
-        F.col("product_category_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        "maintenance",
-        F.col("product_cost").alias("cost"),
-        "product_line",
-        F.col("product_start_date").alias("start_date"),
-    )
+    return project_rename(joined, PRODUCT_NAMES)
 
 
 def dim_products(silver: SilverTables) -> DataFrame:

@@ -51,8 +51,8 @@ def customer_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_identity_clusters(open_raw(spark, root).crm_customer_info)
 
 
-# Reference statement for tests: components by repeated label propagation in
-# a recursive query over the id-number links.
+# The same clusters in DuckDB SQL, for tests: reachability by a recursive
+# query over the id-number links.
 CUSTOMER_IDENTITY_CLUSTERS_SQL = """
 WITH RECURSIVE
 links AS (

@@ -1,4 +1,4 @@
-"""Each job with a reference statement in SQL, compared with DuckDB over the same tables.
+"""Each job that has a statement in SQL, compared with DuckDB over the same tables.
 
 Run on the small scale and on the copy with NULLs, repeated rows and
 repeated keys.
