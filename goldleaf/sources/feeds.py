@@ -17,8 +17,9 @@ from goldleaf.operators.joins import fits_broadcast
 from goldleaf.sources.delimited import parse_fields, strip_one_cr
 from goldleaf.sources.schemas import BRONZE, max_lengths
 
-# A field separator that never occurs in text, so each line is one field.
-_WHOLE_LINE = "\u0001"
+# A field separator that does not occur in text (control characters around a
+# word), so the CSV reader returns each line whole as a single field.
+_WHOLE_LINE = "\u0001\u0002\u0003line\u0003\u0002\u0001"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
