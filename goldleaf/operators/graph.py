@@ -39,12 +39,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             stepped, stepped.select(F.col("node").alias("__j"), F.col("label").alias("__jl")), F.col("label"), F.col("__j")
         ).select("node", F.least(F.col("label"), F.coalesce(F.col("__jl"), F.col("label"))).alias("label"))
         jumped = jumped.checkpoint()
-        changed = (
+        settled = (
             jumped.join(labels.withColumnRenamed("label", "__old"), "node")
             .filter(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = jumped
-        if changed == 0:
+        if settled:
             return labels.withColumnRenamed("label", "component")

@@ -30,7 +30,7 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank")
     cut = ranked.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("t")).first()
     threshold = cut["t"] if cut else None
     if threshold is None:
-        return ranked.limit(0).withColumn(rank_name, F.lit(None).cast("int"))
+        return ranked.filter(F.lit(False)).withColumn(rank_name, F.lit(None).cast("int"))
     kept = ranked.filter(F.col(value) >= F.lit(threshold))
     w = Window.orderBy(F.col(value).desc())
     return kept.withColumn(rank_name, F.rank().over(w).cast("int"))

@@ -86,7 +86,7 @@ def merge_product_batch(history: DataFrame | None, batch: DataFrame, as_of=None)
         batch.select("product_id", match_key("product_key").alias(VERSION_KEY)), "product_id"
     )
     if history is None:
-        touched_history = keyed.limit(0)
+        touched_history = keyed.filter(F.lit(False))
         untouched = None
     else:
         touched_keys = keyed.select(VERSION_KEY).distinct()
