@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import match_key
+from goldleaf.operators.joins import fits_broadcast
 from goldleaf.operators.versions import close_versions
 from goldleaf.plans.silver import silver_customers, silver_products
 from goldleaf.sources.warehouse import Warehouse
@@ -54,7 +55,13 @@ def merge_customer_batch(target: DataFrame | None, batch: DataFrame, as_of=None)
     incoming = silver_customers(batch, as_of)
     if target is None:
         return incoming
-    t = target.alias("t")
+    # Only target rows whose id is in the batch take part in the merge; with
+    # the batch's ids broadcast (when small), the rest of the table is
+    # carried over without moving.
+    ids = _small_side(incoming.select(F.col("customer_id").alias("__id")).distinct())
+    affected = target.join(ids, target["customer_id"] == ids["__id"], "left_semi")
+    untouched = target.join(ids, target["customer_id"] == ids["__id"], "left_anti")
+    t = affected.alias("t")
     b = incoming.alias("b")
     joined = t.join(b, F.col("t.customer_id") == F.col("b.customer_id"), "full")
     b_date, t_date = F.col("b.customer_create_date"), F.col("t.customer_create_date")
@@ -63,9 +70,15 @@ def merge_customer_batch(target: DataFrame | None, batch: DataFrame, as_of=None)
         & ((b_date > t_date) | (t_date.isNull() & b_date.isNotNull()))
     )
     cols = incoming.columns
-    return joined.select(
+    merged = joined.select(
         *[F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
     )
+    return merged.unionByName(untouched.select(*cols))
+
+
+def _small_side(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` when its measured size allows it."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def upsert_customers(warehouse: Warehouse, batch: DataFrame, as_of=None) -> int:
@@ -89,8 +102,8 @@ def merge_product_batch(history: DataFrame | None, batch: DataFrame, as_of=None)
         touched_history = keyed.filter(F.lit(False))
         untouched = None
     else:
-        touched_keys = keyed.select(VERSION_KEY).distinct()
-        base = history.join(keyed.select("product_id"), "product_id", "left_anti")
+        touched_keys = _small_side(keyed.select(VERSION_KEY).distinct())
+        base = history.join(_small_side(keyed.select("product_id")), "product_id", "left_anti")
         touched_history = base.join(touched_keys, base[VERSION_KEY].eqNullSafe(touched_keys[VERSION_KEY]), "left_semi")
         untouched = base.join(
             touched_keys, base[VERSION_KEY].eqNullSafe(touched_keys[VERSION_KEY]), "left_anti"
