@@ -64,11 +64,11 @@ class Warehouse:
         name = self.qualified(layer, table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
         if partitioned:
-            # A partitioned table's partition list belongs to its location, so
-            # the switch recreates the entry and recovers the partitions.
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            # A partitioned version is published as a view over its folder:
+            # partitions are discovered from the folder at read time (so
+            # filters on the partition column prune folders), and replacing
+            # the view is a single catalog change.
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
         elif self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
