@@ -20,9 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Complete-text patterns for numeric fields (surrounding spaces allowed).
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Integers with up to 18 significant digits always fit a long; 19 digits go
+# through decimal(20,0) and a range test.
+SHORT_INTEGER_TEXT = r"^ *[+-]?0*[0-9]{1,18} *$"
+LONG_INTEGER_TEXT = r"^ *[+-]?0*[0-9]{19} *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_RANGES = {
+    "bigint": (-(2**63), 2**63 - 1),
+    "int": (-(2**31), 2**31 - 1),
+    "smallint": (-(2**15), 2**15 - 1),
+    "tinyint": (-(2**7), 2**7 - 1),
+}
 
 FIELD_COUNT = "field_count"
 TYPE = "type"
@@ -34,25 +43,27 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one text field; ok is False when a present value does not parse."""
-    present = field.isNotNull()
+def _typed(field: Column, dtype: T.DataType) -> Column:
+    """The value of one text field, NULL when it is absent or does not parse completely.
+
+    Numbers are checked against a pattern before they are cast, so no cast
+    can fail under ANSI mode and no bad value costs an exception (which makes
+    ``try_cast`` to integers slow).
+    """
     if isinstance(dtype, T.StringType):
-        return field, F.lit(True)
+        return field
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        value = field.try_cast(dtype)
-        ok = ~present | (field.rlike(INTEGER_TEXT) & value.isNotNull())
-        return value, ok
+        lo, hi = INTEGER_RANGES[dtype.simpleString()]
+        as_long = F.when(field.rlike(SHORT_INTEGER_TEXT), F.trim(field).cast("long"))
+        wide = F.when(field.rlike(LONG_INTEGER_TEXT), F.trim(field).cast("decimal(20,0)"))
+        wide = F.when(wide.between(F.lit(lo), F.lit(hi)), wide.cast("long"))
+        number = F.coalesce(as_long, wide)
+        return F.when(number.between(F.lit(lo), F.lit(hi)), number.cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        value = field.try_cast(dtype)
-        ok = ~present | (field.rlike(DECIMAL_TEXT) & value.isNotNull())
-        return value, ok
+        return F.when(field.rlike(DECIMAL_TEXT), field.try_cast(dtype))
     if isinstance(dtype, T.DateType):
-        value = F.try_to_date(field, "yyyy-MM-dd")
-        ok = ~present | (field.rlike(DATE_TEXT) & value.isNotNull())
-        return value, ok
-    value = field.try_cast(dtype)
-    return value, ~present | value.isNotNull()
+        return F.when(field.rlike(DATE_TEXT), F.try_to_date(field, "yyyy-MM-dd"))
+    return field.try_cast(dtype)
 
 
 def parse_fields(
@@ -75,24 +86,27 @@ def parse_fields(
     # field reference, which would split every line dozens of times.
     split_once = F.explode(F.array(F.split(F.col("line"), ",", -1)))
     staged = df.select(*keep, line.alias("line")).select(*keep, "line", split_once.alias(parts))
-    values, oks, long_checks = [], [], []
-    for i, f in enumerate(schema.fields):
-        raw = F.get(F.col(parts), i)
-        text = F.when(raw != "", raw)
-        value, ok = _typed(text, f.dataType)
-        values.append(value.alias(f.name))
-        oks.append(ok)
-        if f.name in max_lengths:
-            long_checks.append(F.coalesce(F.length(text) > max_lengths[f.name], F.lit(False)))
+    texts = [F.when(F.get(F.col(parts), i) != "", F.get(F.col(parts), i)) for i in range(len(schema.fields))]
+    # Values are computed in their own projection and the checks read them
+    # from there, so each field is parsed once.
+    typed = staged.select(
+        *keep,
+        "line",
+        F.size(F.col(parts)).alias("__n"),
+        *[t.alias(f"__text{i}") for i, t in enumerate(texts)],
+        *[_typed(t, f.dataType).alias(f.name) for t, f in zip(texts, schema.fields)],
+    )
     type_ok = F.lit(True)
-    for ok in oks:
-        type_ok = type_ok & ok
     too_long = F.lit(False)
-    for check in long_checks:
-        too_long = too_long | check
+    for i, f in enumerate(schema.fields):
+        text = F.col(f"__text{i}")
+        if not isinstance(f.dataType, T.StringType):
+            type_ok = type_ok & (text.isNull() | F.col(f.name).isNotNull())
+        if f.name in max_lengths:
+            too_long = too_long | F.coalesce(F.length(text) > max_lengths[f.name], F.lit(False))
     reason = (
-        F.when(F.size(F.col(parts)) != len(schema.fields), F.lit(FIELD_COUNT))
+        F.when(F.col("__n") != len(schema.fields), F.lit(FIELD_COUNT))
         .when(~type_ok, F.lit(TYPE))
         .when(too_long, F.lit(LENGTH))
     )
-    return staged.select(*keep, "line", *values, reason.alias("reason"))
+    return typed.select(*keep, "line", *schema.names, reason.alias("reason"))

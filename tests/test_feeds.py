@@ -105,3 +105,29 @@ def test_sales_lines_good_and_rejected_partition_the_data(spark):
     assert parse_sales_lines(df).count() == len(g) + len(b)
     first = good_sales_lines(first_deliveries(df))
     assert sorted(r["line_no"] for r in first.collect()) == [2, 7]
+
+
+def _brute_int(text, bits):
+    stripped = text.strip(" ")
+    body = stripped[1:] if stripped[:1] in "+-" else stripped
+    if not body or not body.isascii() or not body.isdigit():
+        return None
+    value = int(stripped)
+    return value if -(2 ** (bits - 1)) <= value <= 2 ** (bits - 1) - 1 else None
+
+
+def test_integer_fields_parse_completely(spark):
+    from pyspark.sql import types as T
+
+    from goldleaf.sources.delimited import parse_fields
+
+    texts = ["12", " +12 ", "-0", "1.0", "1e3", "two", "2147483647", "2147483648", "-2147483648", "-2147483649",
+             "0000000000000000000000042", "9223372036854775807", "9223372036854775808", "-9223372036854775808",
+             "99999999999999999999", "1 2", "\t7", "+", "-", "٣"]
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.LongType())])
+    df = spark.createDataFrame([(f"{t},{t}",) for t in texts], "line string")
+    rows = parse_fields(df, F.col("line"), schema, {}).collect()
+    for text, row in zip(texts, rows):
+        a, b = _brute_int(text, 32), _brute_int(text, 64)
+        assert (row["a"], row["b"]) == (a, b), text
+        assert row["reason"] == (None if a is not None else "type"), text
