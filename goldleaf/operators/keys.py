@@ -46,8 +46,10 @@ def surrogate_key(
         return df.withColumn(name, F.row_number().over(w).cast("long"))
 
     buckets = max(2, math.ceil(n / rows_per_bucket))
-    boundaries = _sample_boundaries(df, order, buckets, n)
-    bucket = _bucket_expr(df, order, boundaries)
+    # Buckets are cut on the whole sort tuple, so even rows sharing one order
+    # value (say a third of the table) spread over several buckets.
+    boundaries = _sample_boundaries(df, sort_cols, buckets, n)
+    bucket = _bucket_expr(df, sort_cols, boundaries)
     bucket_col = "__key_bucket"
     with_bucket = df.withColumn(bucket_col, bucket)
     counts = dict(with_bucket.groupBy(bucket_col).count().collect())
@@ -61,9 +63,10 @@ def surrogate_key(
 
 
 def _sample_boundaries(df: DataFrame, order: list[str], buckets: int, n: int) -> list[tuple]:
+    """Bucket boundaries from a bounded sample, sorted by Spark in the numbering order."""
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-    rows = [tuple(r) for r in df.select(*order).sample(False, fraction, seed=17).collect()]
-    rows.sort(key=lambda t: tuple((v is not None, v) for v in t))
+    sample = df.select(*order).sample(False, fraction, seed=17)
+    rows = [tuple(r) for r in sample.orderBy(*[F.col(c).asc_nulls_first() for c in order]).collect()]
     if not rows:
         return []
     picked = []

@@ -139,10 +139,6 @@ def load_bronze(warehouse: Warehouse, feeds: Mapping[str, str], run_id: str | No
 # Silver
 
 
-def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {t: warehouse.table("bronze", t) for t in FEED_ORDER}
-
-
 def load_silver(
     warehouse: Warehouse,
     as_of=None,

@@ -151,12 +151,21 @@ def churn_prediction_job(spark: SparkSession, root: str) -> DataFrame:
 LIGHT_BUYER_PRODUCTS = 50
 
 
-def product_recommendations(star: Star, k: int = 5) -> DataFrame:
-    """Top ``k`` products per customer among those the customer has not bought."""
+def purchases(star: Star) -> DataFrame:
+    """(customer_id, product_number, strength = fact rows) for rows with both dimensions."""
     facts = star.facts().filter(F.col("c_customer_id").isNotNull() & F.col("p_product_number").isNotNull())
-    bought = facts.groupBy(F.col("c_customer_id").alias("customer_id"), F.col("p_product_number").alias("product_number")).agg(
-        F.count(F.lit(1)).cast("float").alias("strength")
-    )
+    return facts.groupBy(
+        F.col("c_customer_id").alias("customer_id"), F.col("p_product_number").alias("product_number")
+    ).agg(F.count(F.lit(1)).cast("float").alias("strength"))
+
+
+def recommend(bought: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` unbought products per customer from implicit-feedback ALS.
+
+    ``bought`` has customer_id, product_number and strength. Customers and
+    products are numbered 1..N with the distributed surrogate keys (ALS
+    needs int ids).
+    """
     users = surrogate_key(bought.select("customer_id").distinct(), ["customer_id"], "user")
     items = surrogate_key(bought.select("product_number").distinct(), ["product_number"], "item")
     ratings = (
@@ -196,6 +205,11 @@ def product_recommendations(star: Star, k: int = 5) -> DataFrame:
     )
 
 
+def product_recommendations(star: Star, k: int = 5) -> DataFrame:
+    """Top ``k`` products per customer among those the customer has not bought."""
+    return recommend(purchases(star), k)
+
+
 def product_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     return product_recommendations(open_star(spark, root))
 

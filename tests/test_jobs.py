@@ -191,3 +191,24 @@ def test_silver_snapshot_counts(spark, odd):
     assert silver.customers.count() == raw.execute(
         "SELECT count(DISTINCT customer_id) FROM crm_customer_info"
     ).fetchall()[0][0]
+
+
+def test_recommendations_find_held_out_purchases(spark, data_dir):
+    """Hide one product of each customer with three or more; ALS must find far more of them than chance."""
+    from pyspark.sql import Window
+
+    star = open_star(spark, f"{data_dir}/sf0.01")
+    bought = models.purchases(star)
+    per = Window.partitionBy("customer_id").orderBy(F.xxhash64("product_number"))
+    ranked = bought.withColumn("__i", F.row_number().over(per)).withColumn(
+        "__n", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    )
+    held = ranked.filter((F.col("__n") >= 3) & (F.col("__i") == 1)).select("customer_id", "product_number")
+    train = ranked.join(held, ["customer_id", "product_number"], "left_anti").drop("__i", "__n")
+    k = 10
+    recs = models.recommend(train, k)
+    hits = recs.join(held, ["customer_id", "product_number"]).count()
+    customers = held.count()
+    products = bought.select("product_number").distinct().count()
+    chance = customers * k / products
+    assert hits >= 2 * chance
