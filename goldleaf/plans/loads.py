@@ -334,7 +334,11 @@ def materialize_fact_by_month(warehouse: Warehouse, fact: DataFrame) -> str:
     it is complete, so readers never see a partial table. Returns the table's
     catalog name.
     """
-    by_month = fact.withColumn("order_month", F.trunc("order_date", "month"))
+    # Rebalancing by month lets adaptive execution write each month from a few
+    # well-filled tasks: small months are combined, a month holding a large
+    # share of the lines is split, instead of every task writing a small file
+    # into every month.
+    by_month = fact.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
     warehouse.replace("gold", "fact_sales_by_month", by_month, partition_by=["order_month"])
     return warehouse.qualified("gold", "fact_sales_by_month")
 

@@ -115,17 +115,20 @@ def start_sales_ingest(
     checkpoint: str,
     cleaned: bool = False,
     available_now: bool = True,
+    files_per_batch: int = 8,
 ) -> list[StreamingQuery]:
     """Start the good-line and quarantine streams over the delivery folder.
 
     ``cleaned`` writes silver-cleaned lines instead of typed raw lines. With
     ``available_now`` the queries process every delivery present and stop,
     which makes an incremental batch job; rerunning picks up only new files.
+    Files are taken oldest first, ``files_per_batch`` at a time; two
+    deliveries of one name in the same batch are resolved by arrival time.
     """
     shape = cleaned_lines if cleaned else typed_lines
-    lines = first_deliveries(read_deliveries(spark, deliveries))
+    lines = first_deliveries(read_deliveries(spark, deliveries, files_per_batch))
     good = _to_files(shape(lines), table, f"{checkpoint}/lines", available_now, f"lines_{abs(hash(table))}")
-    lines_again = first_deliveries(read_deliveries(spark, deliveries))
+    lines_again = first_deliveries(read_deliveries(spark, deliveries, files_per_batch))
     bad = _to_files(
         rejected_lines(lines_again), quarantine, f"{checkpoint}/rejects", available_now, f"rejects_{abs(hash(quarantine))}"
     )
