@@ -19,11 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Complete-text patterns for numeric fields (surrounding spaces allowed).
-# Integers with up to 18 significant digits always fit a long; 19 digits go
-# through decimal(20,0) and a range test.
-SHORT_INTEGER_TEXT = r"^ *[+-]?0*[0-9]{1,18} *$"
-LONG_INTEGER_TEXT = r"^ *[+-]?0*[0-9]{19} *$"
+# Complete-text patterns for numeric fields (surrounding spaces allowed). An
+# integer has at most 19 significant digits, so it always fits decimal(20,0).
+INTEGER_TEXT = r"^ *[+-]?0*[0-9]{1,19} *$"
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INTEGER_RANGES = {
@@ -54,10 +52,7 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
         return field
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         lo, hi = INTEGER_RANGES[dtype.simpleString()]
-        as_long = F.when(field.rlike(SHORT_INTEGER_TEXT), F.trim(field).cast("long"))
-        wide = F.when(field.rlike(LONG_INTEGER_TEXT), F.trim(field).cast("decimal(20,0)"))
-        wide = F.when(wide.between(F.lit(lo), F.lit(hi)), wide.cast("long"))
-        number = F.coalesce(as_long, wide)
+        number = F.when(field.rlike(INTEGER_TEXT), F.trim(field).cast("decimal(20,0)"))
         return F.when(number.between(F.lit(lo), F.lit(hi)), number.cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(field.rlike(DECIMAL_TEXT), field.try_cast(dtype))
@@ -81,14 +76,12 @@ def parse_fields(
     keep = keep or []
     parts = "__fields"
     # The split fields come out of a one-element explode. A filter on the
-    # parse result (good or rejected rows) is then evaluated above the split
-    # instead of being pushed below it with the split written out once per
-    # field reference, which would split every line dozens of times.
+    # parse result (good or rejected rows) is then moved no further down than
+    # the explode, instead of below the split with the split written out once
+    # per field reference, which would split every line dozens of times.
     split_once = F.explode(F.array(F.split(F.col("line"), ",", -1)))
     staged = df.select(*keep, line.alias("line")).select(*keep, "line", split_once.alias(parts))
     texts = [F.when(F.get(F.col(parts), i) != "", F.get(F.col(parts), i)) for i in range(len(schema.fields))]
-    # Values are computed in their own projection and the checks read them
-    # from there, so each field is parsed once.
     typed = staged.select(
         *keep,
         "line",
@@ -109,4 +102,7 @@ def parse_fields(
         .when(~type_ok, F.lit(TYPE))
         .when(too_long, F.lit(LENGTH))
     )
-    return typed.select(*keep, "line", *schema.names, reason.alias("reason"))
+    # The reason also comes out of a one-element explode, so a filter on it
+    # stays above the parse and reads the parsed values instead of having the
+    # parse expressions rewritten into its condition.
+    return typed.select(*keep, "line", *schema.names, F.explode(F.array(reason)).alias("reason"))
