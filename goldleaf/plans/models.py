@@ -60,14 +60,14 @@ def customer_segments_kmeans(star: Star, as_of=AS_OF, k: int = 4) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("__f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("__m"),
     )
-    pipeline = Pipeline(
+    workflow = Pipeline(
         stages=[
             VectorAssembler(inputCols=["__r", "__f", "__m"], outputCol="__raw"),
             StandardScaler(inputCol="__raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(features)
+    model = workflow.fit(features)
     return model.transform(features).select(
         "customer_id", F.col("segment").cast("int"), "recency_days", "frequency", "monetary"
     )
@@ -129,13 +129,13 @@ def churn_frame(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
 
 def churn_prediction(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
     frame = churn_frame(star, as_of, window_days)
-    pipeline = Pipeline(
+    workflow = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
             GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=SEED),
         ]
     )
-    scored = pipeline.fit(frame).transform(frame)
+    scored = workflow.fit(frame).transform(frame)
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 
