@@ -62,22 +62,27 @@ def map_codes(
 
 
 def decode_marital_status(c) -> Column:
+    """M gives Married, S gives Single, anything else Unknown."""
     return map_codes(c, MARITAL_STATUS)
 
 
 def decode_gender(c) -> Column:
+    """M gives Male, F gives Female, anything else (also the word Male) Unknown."""
     return map_codes(c, CRM_GENDER)
 
 
 def decode_product_line(c) -> Column:
+    """R Road, M Mountain, T Touring, S Other Sales, anything else Unknown."""
     return map_codes(c, PRODUCT_LINE)
 
 
 def standardize_gender(c) -> Column:
+    """M or MALE gives Male, F or FEMALE gives Female, anything else Unknown."""
     return map_codes(c, ERP_GENDER)
 
 
 def standardize_country(c) -> Column:
+    """US or USA gives United States, DE gives Germany, blank Unknown, other values trimmed as typed."""
     return map_codes(c, COUNTRY_CODES, passthrough=True)
 
 

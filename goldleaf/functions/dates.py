@@ -45,6 +45,7 @@ def null_future_date(c, as_of) -> Column:
 
 
 def month_start(c) -> Column:
+    """First day of the date's month."""
     return F.trunc(as_col(c), "month")
 
 

@@ -36,4 +36,5 @@ def repair_price(amount, quantity, price) -> Column:
 
 
 def fill_default(c, value) -> Column:
+    """``c``, or ``value`` where it is NULL."""
     return F.coalesce(as_col(c), F.lit(value))

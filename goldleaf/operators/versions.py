@@ -11,6 +11,7 @@ from goldleaf.functions._cols import as_col
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``keys`` are all present."""
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()

@@ -54,6 +54,7 @@ def product_pair_co_purchase(sales: DataFrame, min_orders: int = 20) -> DataFram
 
 
 def product_pair_co_purchase_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`product_pair_co_purchase` over the raw tables in ``root``."""
     return product_pair_co_purchase(open_silver(spark, root).sales)
 
 
@@ -79,6 +80,7 @@ def association_rules(sales: DataFrame, min_support: float = 0.001, min_confiden
 
 
 def association_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`association_rules` over the raw tables in ``root``."""
     return association_rules(open_silver(spark, root).sales)
 
 

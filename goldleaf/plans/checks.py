@@ -48,6 +48,7 @@ def check_domain(df: DataFrame, column: str, allowed) -> DataFrame:
 
 
 def check_dim_keys_unique(star: Star) -> DataFrame:
+    """Natural keys held by more than one dimension row, or NULL, in both dimensions."""
     customers = check_unique(
         star.customer_rows(keys=False), F.col("customer_id").cast("string"), "dim_customers"
     )
@@ -56,6 +57,7 @@ def check_dim_keys_unique(star: Star) -> DataFrame:
 
 
 def check_dim_keys_unique_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`check_dim_keys_unique` over the raw tables in ``root``."""
     return check_dim_keys_unique(open_star(spark, root))
 
 
@@ -88,6 +90,7 @@ def check_fact_references(star: Star) -> DataFrame:
 
 
 def check_fact_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`check_fact_references` over the raw tables in ``root``."""
     return check_fact_references(open_star(spark, root))
 
 
@@ -130,6 +133,7 @@ def check_amount_rule(sales: DataFrame, tolerance: float = 1e-9) -> DataFrame:
 
 
 def check_amount_rule_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`check_amount_rule` over the raw tables in ``root``."""
     return check_amount_rule(open_silver(spark, root).sales)
 
 
@@ -171,6 +175,7 @@ def check_code_domains(raw: RawTables) -> DataFrame:
 
 
 def check_code_domains_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`check_code_domains` over the raw tables in ``root``."""
     return check_code_domains(open_raw(spark, root))
 
 
@@ -207,6 +212,7 @@ def check_sales_grain(star: Star) -> DataFrame:
 
 
 def check_sales_grain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`check_sales_grain` over the raw tables in ``root``."""
     return check_sales_grain(open_star(spark, root))
 
 
@@ -232,6 +238,7 @@ def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`duplicate_sales_lines` over the raw tables in ``root``."""
     return duplicate_sales_lines(open_raw(spark, root).crm_sales_details)
 
 
@@ -259,6 +266,7 @@ def customer_key_conflicts(raw_customers: DataFrame) -> DataFrame:
 
 
 def customer_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`customer_key_conflicts` over the raw tables in ``root``."""
     return customer_key_conflicts(open_raw(spark, root).crm_customer_info)
 
 
@@ -271,6 +279,7 @@ def invalid_sales_dates(raw_sales: DataFrame) -> DataFrame:
 
 
 def invalid_sales_dates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`invalid_sales_dates` over the raw tables in ``root``."""
     return invalid_sales_dates(open_raw(spark, root).crm_sales_details)
 
 
@@ -301,6 +310,7 @@ def erp_orphan_rows(customers: DataFrame, demographics: DataFrame, locations: Da
 
 
 def erp_orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`erp_orphan_rows` over the raw tables in ``root``."""
     silver = open_silver(spark, root)
     return erp_orphan_rows(silver.customers, silver.demographics, silver.locations)
 
@@ -329,6 +339,7 @@ def product_version_issues(raw_products: DataFrame) -> DataFrame:
 
 
 def product_version_issues_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`product_version_issues` over the raw tables in ``root``."""
     return product_version_issues(open_raw(spark, root).crm_product_info)
 
 
@@ -364,6 +375,7 @@ def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
 
 
 def layer_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`layer_reconciliation` over the raw tables in ``root``."""
     return layer_reconciliation(open_raw(spark, root).crm_sales_details, open_star(spark, root))
 
 
@@ -437,4 +449,5 @@ def bronze_column_profile(raw: RawTables) -> DataFrame:
 
 
 def bronze_column_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`bronze_column_profile` over the raw tables in ``root``."""
     return bronze_column_profile(open_raw(spark, root))

@@ -16,12 +16,15 @@ AS_OF = dt.datetime(2026, 1, 1)
 
 
 def open_raw(spark: SparkSession, root: str) -> RawTables:
+    """The raw tables in ``root``."""
     return RawTables(spark, root)
 
 
 def open_silver(spark: SparkSession, root: str, as_of=AS_OF) -> SilverTables:
+    """Silver tables built from the raw tables in ``root``, stamped with ``as_of``."""
     return SilverTables.from_raw(RawTables(spark, root), as_of)
 
 
 def open_star(spark: SparkSession, root: str, as_of=AS_OF) -> Star:
+    """The star schema built from the raw tables in ``root``."""
     return Star(open_silver(spark, root, as_of))

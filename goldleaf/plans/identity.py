@@ -19,6 +19,7 @@ from goldleaf.plans.context import open_raw
 
 
 def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
+    """Cluster CRM customer ids that share a customer number, directly or through other ids."""
     rows = raw_customers.filter(F.col("customer_id").isNotNull()).select(
         F.col("customer_id"), squeeze_spaces("customer_key").alias("number")
     )
@@ -48,6 +49,7 @@ def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`customer_identity_clusters` over the raw tables in ``root``."""
     return customer_identity_clusters(open_raw(spark, root).crm_customer_info)
 
 

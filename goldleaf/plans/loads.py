@@ -238,6 +238,7 @@ def refresh_warehouse(warehouse: Warehouse, feeds: Mapping[str, str], as_of=None
 
 
 def open_warehouse(spark: SparkSession, root: str, catalog_prefix: str = "") -> Warehouse:
+    """The warehouse under ``root`` with its layers created and committed tables registered."""
     wh = Warehouse(spark, root, catalog_prefix)
     wh.create_layers()
     return wh
@@ -276,26 +277,32 @@ def silver_table_job(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def silver_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``silver_customers`` from the raw tables in ``root`` and read it back."""
     return silver_table_job(spark, root, "crm_customer_info")
 
 
 def silver_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``silver_products`` from the raw tables in ``root`` and read it back."""
     return silver_table_job(spark, root, "crm_product_info")
 
 
 def silver_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``silver_sales`` from the raw tables in ``root`` and read it back."""
     return silver_table_job(spark, root, "crm_sales_details")
 
 
 def silver_demographics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``silver_demographics`` from the raw tables in ``root`` and read it back."""
     return silver_table_job(spark, root, "erp_cust_az12")
 
 
 def silver_locations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``silver_locations`` from the raw tables in ``root`` and read it back."""
     return silver_table_job(spark, root, "erp_loc_a101")
 
 
 def silver_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``silver_categories`` from the raw tables in ``root`` and read it back."""
     return silver_table_job(spark, root, "erp_px_cat_g1v2")
 
 
@@ -316,14 +323,17 @@ def publish_gold_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``dim_customers`` from the raw tables in ``root`` and read it back."""
     return _published(spark, root).table("gold", "dim_customers")
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``dim_products`` from the raw tables in ``root`` and read it back."""
     return _published(spark, root).table("gold", "dim_products")
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store ``fact_sales`` from the raw tables in ``root`` and read it back."""
     return _published(spark, root).table("gold", "fact_sales")
 
 

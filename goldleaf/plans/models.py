@@ -74,6 +74,7 @@ def customer_segments_kmeans(star: Star, as_of=AS_OF, k: int = 4) -> DataFrame:
 
 
 def customer_segments_kmeans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`customer_segments_kmeans` over the raw tables in ``root``."""
     return customer_segments_kmeans(open_star(spark, root))
 
 
@@ -128,6 +129,7 @@ def churn_frame(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
 
 
 def churn_prediction(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
+    """Probability per customer of no order in the ``window_days`` before ``as_of``."""
     frame = churn_frame(star, as_of, window_days)
     workflow = Pipeline(
         stages=[
@@ -140,6 +142,7 @@ def churn_prediction(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFra
 
 
 def churn_prediction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`churn_prediction` over the raw tables in ``root``."""
     return churn_prediction(open_star(spark, root))
 
 
@@ -211,6 +214,7 @@ def product_recommendations(star: Star, k: int = 5) -> DataFrame:
 
 
 def product_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`product_recommendations` over the raw tables in ``root``."""
     return product_recommendations(open_star(spark, root))
 
 
@@ -299,8 +303,10 @@ def forecast_units(history: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def monthly_demand_forecast(star: Star, horizon: int = 3) -> DataFrame:
+    """Units per category for the ``horizon`` months after the last month with sales."""
     return forecast_units(monthly_units(star), horizon)
 
 
 def monthly_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`monthly_demand_forecast` over the raw tables in ``root``."""
     return monthly_demand_forecast(open_star(spark, root))

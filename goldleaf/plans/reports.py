@@ -82,10 +82,12 @@ def star_query(
 
 
 def sales_by_country_category(star: Star) -> DataFrame:
+    """Revenue, units, orders and lines per customer country and product category (the flagship report)."""
     return star_query(star, customer_by=["country"], product_by=["category"])
 
 
 def sales_by_country_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`sales_by_country_category` over the raw tables in ``root``."""
     return sales_by_country_category(open_star(spark, root))
 
 
@@ -109,6 +111,7 @@ FROM x GROUP BY country, category
 
 
 def monthly_revenue(star: Star) -> DataFrame:
+    """Revenue, units, distinct orders and lines per order month (fact rows with an order date)."""
     facts = star.facts().filter(F.col("order_date").isNotNull())
     return facts.groupBy(month_start("order_date").alias("month")).agg(
         _revenue().alias("revenue"), _units().alias("units"), _orders().alias("orders"), _lines().alias("lines")
@@ -116,6 +119,7 @@ def monthly_revenue(star: Star) -> DataFrame:
 
 
 def monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`monthly_revenue` over the raw tables in ``root``."""
     return monthly_revenue(open_star(spark, root))
 
 
@@ -131,6 +135,7 @@ FROM x GROUP BY 1
 
 
 def revenue_by_product_line_year(star: Star) -> DataFrame:
+    """Revenue, units and lines per product line and order year; rows without a product form the NULL line."""
     facts = star.facts(product_cols=["product_line"]).filter(F.col("order_date").isNotNull())
     return facts.groupBy(
         F.col("p_product_line").alias("product_line"), F.year("order_date").alias("order_year")
@@ -138,6 +143,7 @@ def revenue_by_product_line_year(star: Star) -> DataFrame:
 
 
 def revenue_by_product_line_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`revenue_by_product_line_year` over the raw tables in ``root``."""
     return revenue_by_product_line_year(open_star(spark, root))
 
 
@@ -154,6 +160,7 @@ FROM x GROUP BY 1, 2
 
 
 def category_yoy_growth(star: Star) -> DataFrame:
+    """Yearly revenue per category with the previous year's revenue and the growth rate."""
     facts = star.facts(product_cols=["category"]).filter(F.col("order_date").isNotNull())
     yearly = facts.groupBy(F.col("p_category").alias("category"), F.year("order_date").alias("order_year")).agg(
         F.coalesce(_revenue(), F.lit(0.0)).alias("revenue")
@@ -169,6 +176,7 @@ def category_yoy_growth(star: Star) -> DataFrame:
 
 
 def category_yoy_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`category_yoy_growth` over the raw tables in ``root``."""
     return category_yoy_growth(open_star(spark, root))
 
 
@@ -191,6 +199,7 @@ FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.order
 
 
 def customer_order_summary(star: Star) -> DataFrame:
+    """Lifetime figures per customer: first and last order date, orders, lines, units and revenue."""
     facts = star.facts().filter(F.col("c_customer_id").isNotNull())
     return facts.groupBy(F.col("c_customer_id").alias("customer_id")).agg(
         F.min("order_date").alias("first_order_date"),
@@ -203,6 +212,7 @@ def customer_order_summary(star: Star) -> DataFrame:
 
 
 def customer_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`customer_order_summary` over the raw tables in ``root``."""
     return customer_order_summary(open_star(spark, root))
 
 
@@ -264,6 +274,7 @@ def rfm_scores(star: Star, as_of=AS_OF) -> DataFrame:
 
 
 def rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`rfm_scores` over the raw tables in ``root``."""
     return rfm_scores(open_star(spark, root))
 
 
@@ -296,6 +307,7 @@ def _customer_months(star: Star) -> DataFrame:
 
 
 def cohort_retention(star: Star) -> DataFrame:
+    """Active customers per first-purchase month and months since, with the share of the cohort."""
     months = _customer_months(star)
     first = F.min("month").over(Window.partitionBy("customer_id"))
     tagged = months.withColumn("cohort_month", first).withColumn(
@@ -319,6 +331,7 @@ def cohort_retention(star: Star) -> DataFrame:
 
 
 def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`cohort_retention` over the raw tables in ``root``."""
     return cohort_retention(open_star(spark, root))
 
 
@@ -347,6 +360,7 @@ FROM t JOIN s USING (cohort_month) GROUP BY t.cohort_month, t.months_since, s.co
 
 
 def new_vs_returning_revenue(star: Star) -> DataFrame:
+    """Monthly revenue and customers split between first-month buyers and returning buyers."""
     months = _customer_months(star)
     first = F.min("month").over(Window.partitionBy("customer_id"))
     is_new = F.col("month") == first
@@ -360,6 +374,7 @@ def new_vs_returning_revenue(star: Star) -> DataFrame:
 
 
 def new_vs_returning_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`new_vs_returning_revenue` over the raw tables in ``root``."""
     return new_vs_returning_revenue(open_star(spark, root))
 
 
@@ -380,6 +395,7 @@ FROM cm m JOIN cohorts c USING (customer_id) GROUP BY m.month
 
 
 def running_revenue_by_customer(star: Star) -> DataFrame:
+    """Daily revenue per customer with the running total over that customer's days."""
     facts = star.facts().filter(F.col("c_customer_id").isNotNull() & F.col("order_date").isNotNull())
     days = facts.groupBy(F.col("c_customer_id").alias("customer_id"), "order_date").agg(
         F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("day_revenue")
@@ -389,6 +405,7 @@ def running_revenue_by_customer(star: Star) -> DataFrame:
 
 
 def running_revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`running_revenue_by_customer` over the raw tables in ``root``."""
     return running_revenue_by_customer(open_star(spark, root))
 
 
@@ -407,6 +424,7 @@ FROM d
 
 
 def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest revenue, ties at the cut kept."""
     facts = star.facts(customer_cols=["customer_number"]).filter(F.col("c_customer_id").isNotNull())
     per = facts.groupBy(F.col("c_customer_id").alias("customer_id")).agg(
         F.min("c_customer_number").alias("customer_number"),
@@ -417,6 +435,7 @@ def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
 
 
 def top_customers_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_customers_by_revenue` over the raw tables in ``root``."""
     return top_customers_by_revenue(open_star(spark, root))
 
 
@@ -434,6 +453,7 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
+    """The ``k`` products (dimension rows) with the highest revenue, ties at the cut kept."""
     facts = star.facts(product_cols=["product_key", "product_name"], keys=True).filter(
         F.col("p_product_key").isNotNull()
     )
@@ -448,6 +468,7 @@ def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
 
 
 def top_products_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_products_by_revenue` over the raw tables in ``root``."""
     return top_products_by_revenue(open_star(spark, root))
 
 
@@ -464,6 +485,7 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def sales_by_age_band_gender(star: Star, as_of=AS_OF) -> DataFrame:
+    """Distinct customers and revenue per ten-year age band (at ``as_of``) and gender."""
     facts = star.facts(customer_cols=["birthdate", "gender"]).filter(F.col("c_customer_id").isNotNull())
     age = whole_years(F.col("c_birthdate"), as_of)
     band = (F.floor(age / 10) * 10).cast("int")
@@ -473,6 +495,7 @@ def sales_by_age_band_gender(star: Star, as_of=AS_OF) -> DataFrame:
 
 
 def sales_by_age_band_gender_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`sales_by_age_band_gender` over the raw tables in ``root``."""
     return sales_by_age_band_gender(open_star(spark, root))
 
 
@@ -495,6 +518,7 @@ FROM a GROUP BY 1, 2
 
 
 def margin_by_category(star: Star) -> DataFrame:
+    """Revenue, cost at current product cost, margin and margin share per category."""
     facts = star.facts(product_cols=["category", "cost"]).filter(F.col("p_product_number").isNotNull())
     grouped = facts.groupBy(F.col("p_category").alias("category")).agg(
         _revenue().alias("revenue"), F.sum(F.col("quantity") * F.col("p_cost")).alias("cost")
@@ -510,6 +534,7 @@ def margin_by_category(star: Star) -> DataFrame:
 
 
 def margin_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`margin_by_category` over the raw tables in ``root``."""
     return margin_by_category(open_star(spark, root))
 
 
@@ -525,6 +550,7 @@ FROM g
 
 
 def shipping_lead_times(star: Star) -> DataFrame:
+    """Days from order to shipment per category, with the lines shipped before they were ordered."""
     facts = star.facts(product_cols=["category"]).filter(
         F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()
     )
@@ -543,6 +569,7 @@ def shipping_lead_times(star: Star) -> DataFrame:
 
 
 def shipping_lead_times_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`shipping_lead_times` over the raw tables in ``root``."""
     return shipping_lead_times(open_star(spark, root))
 
 
@@ -579,6 +606,7 @@ def approx_amount_quantiles_by_category(star: Star, accuracy: int = 10_000) -> D
 
 
 def approx_amount_quantiles_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`approx_amount_quantiles_by_category` over the raw tables in ``root``."""
     return approx_amount_quantiles_by_category(open_star(spark, root))
 
 
@@ -587,6 +615,7 @@ def approx_amount_quantiles_by_category_job(spark: SparkSession, root: str) -> D
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
+    """Lines, units, amount, first order date and distinct customers per order number."""
     return sales.groupBy(F.col("sales_order_num").alias("order_number")).agg(
         _lines().alias("lines"),
         F.sum("sales_quantity").cast("long").alias("units"),
@@ -597,6 +626,7 @@ def order_totals(sales: DataFrame) -> DataFrame:
 
 
 def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`order_totals` over the raw tables in ``root``."""
     return order_totals(open_silver(spark, root).sales)
 
 
@@ -614,6 +644,7 @@ FROM silver_sales GROUP BY 1
 
 
 def late_shipments(sales: DataFrame) -> DataFrame:
+    """Lines and lines shipped after their due date per order month."""
     dated = sales.filter(
         F.col("sales_order_date").isNotNull() & F.col("sales_ship_date").isNotNull() & F.col("sales_due_date").isNotNull()
     )
@@ -625,6 +656,7 @@ def late_shipments(sales: DataFrame) -> DataFrame:
 
 
 def late_shipments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`late_shipments` over the raw tables in ``root``."""
     return late_shipments(open_silver(spark, root).sales)
 
 
@@ -674,6 +706,7 @@ def daily_revenue_anomalies(sales: DataFrame, window_days: int = 28, threshold:
 
 
 def daily_revenue_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`daily_revenue_anomalies` over the raw tables in ``root``."""
     return daily_revenue_anomalies(open_silver(spark, root).sales)
 
 
@@ -699,6 +732,7 @@ def _product(c: str = "sales_product_key") -> F.Column:
 
 
 def product_price_dispersion(sales: DataFrame) -> DataFrame:
+    """Lines, distinct unit prices and the price range per product number."""
     lines = sales.filter(F.col("sales_product_key").isNotNull() & F.col("sales_price").isNotNull())
     return lines.groupBy(_product().alias("product_number")).agg(
         _lines().alias("lines"),
@@ -709,6 +743,7 @@ def product_price_dispersion(sales: DataFrame) -> DataFrame:
 
 
 def product_price_dispersion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`product_price_dispersion` over the raw tables in ``root``."""
     return product_price_dispersion(open_silver(spark, root).sales)
 
 
@@ -734,6 +769,7 @@ def approx_distinct_customers_by_product(sales: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_distinct_customers_by_product_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`approx_distinct_customers_by_product` over the raw tables in ``root``."""
     return approx_distinct_customers_by_product(open_silver(spark, root).sales)
 
 
@@ -753,6 +789,7 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`approx_top_products` over the raw tables in ``root``."""
     return approx_top_products(open_silver(spark, root).sales)
 
 
@@ -785,6 +822,7 @@ def sales_cost_as_of_order_date(sales: DataFrame, products: DataFrame) -> DataFr
 
 
 def sales_cost_as_of_order_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`sales_cost_as_of_order_date` over the raw tables in ``root``."""
     silver = open_silver(spark, root)
     return sales_cost_as_of_order_date(silver.sales, silver.products)
 
@@ -812,6 +850,7 @@ def inactive_customers(silver_customers: DataFrame, sales: DataFrame) -> DataFra
 
 
 def inactive_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`inactive_customers` over the raw tables in ``root``."""
     silver = open_silver(spark, root)
     return inactive_customers(silver.customers, silver.sales)
 
@@ -827,6 +866,7 @@ SELECT * FROM x WHERE customer_id NOT IN (SELECT sales_customer_id FROM silver_s
 
 
 def unsold_products(star: Star) -> DataFrame:
+    """Current products that no order line refers to."""
     current = star.product_rows(keys=False)
     sold = present_keys(star.silver.sales, match_key("sales_product_key"), "__k")
     return current.join(sold, match_key("product_number") == F.col("__k"), "left_anti").select(
@@ -835,6 +875,7 @@ def unsold_products(star: Star) -> DataFrame:
 
 
 def unsold_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`unsold_products` over the raw tables in ``root``."""
     return unsold_products(open_star(spark, root))
 
 
@@ -850,6 +891,7 @@ WHERE NOT EXISTS (SELECT 1 FROM sold WHERE sold.k = upper(rtrim(d.product_number
 
 
 def valid_sales(star: Star) -> DataFrame:
+    """Fact rows with both keys, an order date and a consistent positive amount (opt-in subset)."""
     fact = star.fact_sales()
     amount, price, qty = F.col("sales_amount"), F.col("price"), F.col("quantity")
     keep = (
@@ -865,6 +907,7 @@ def valid_sales(star: Star) -> DataFrame:
 
 
 def valid_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`valid_sales` over the raw tables in ``root``."""
     return valid_sales(open_star(spark, root))
 
 
@@ -880,6 +923,7 @@ WHERE customer_key IS NOT NULL AND product_key IS NOT NULL AND order_date IS NOT
 
 
 def sales_rollup_country_category_year(star: Star) -> DataFrame:
+    """Revenue and lines by country, category and year with subtotals and a grand total."""
     facts = star.facts(customer_cols=["country"], product_cols=["category"]).select(
         F.col("c_country").alias("country"),
         F.col("p_category").alias("category"),
@@ -893,6 +937,7 @@ def sales_rollup_country_category_year(star: Star) -> DataFrame:
 
 
 def sales_rollup_country_category_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`sales_rollup_country_category_year` over the raw tables in ``root``."""
     return sales_rollup_country_category_year(open_star(spark, root))
 
 
@@ -921,6 +966,7 @@ def sales_by_subcategory_month(star: Star) -> DataFrame:
 
 
 def sales_by_subcategory_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`sales_by_subcategory_month` over the raw tables in ``root``."""
     return sales_by_subcategory_month(open_star(spark, root))
 
 
@@ -957,6 +1003,7 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`basket_size_distribution` over the raw tables in ``root``."""
     return basket_size_distribution(open_silver(spark, root).sales)
 
 

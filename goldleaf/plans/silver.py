@@ -105,6 +105,7 @@ def silver_sales(raw: DataFrame, as_of=None) -> DataFrame:
 
 
 def silver_demographics(raw: DataFrame, as_of=None) -> DataFrame:
+    """ERP demographics: NAS prefix dropped from ids, future birth dates nulled, gender standardized."""
     out = raw.select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_future_date("bdate", as_timestamp(as_of)).alias("bdate"),
@@ -115,6 +116,7 @@ def silver_demographics(raw: DataFrame, as_of=None) -> DataFrame:
 
 
 def silver_locations(raw: DataFrame, as_of=None) -> DataFrame:
+    """ERP locations: dashes removed from ids, country codes written as names."""
     out = raw.select(
         strip_separator("cid", "-").alias("cid"),
         standardize_country("cntry").alias("cntry"),
@@ -124,6 +126,7 @@ def silver_locations(raw: DataFrame, as_of=None) -> DataFrame:
 
 
 def silver_categories(raw: DataFrame, as_of=None) -> DataFrame:
+    """ERP categories copied unchanged, with the load stamp."""
     out = raw.select("id", "cat", "subcat", "maintenance", load_stamp(as_of).alias("dwh_create_date"))
     return conform(out, SILVER["erp_px_cat_g1v2"])
 

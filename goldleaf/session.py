@@ -25,6 +25,7 @@ RECOMMENDED = {
 
 
 def build_session(app_name: str = "goldleaf", master: str | None = None, **conf: str) -> SparkSession:
+    """A session with the settings in ``RECOMMENDED`` plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

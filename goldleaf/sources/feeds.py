@@ -86,6 +86,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_sales_lines(lines: DataFrame) -> DataFrame:
+    """Good delivered lines typed to the raw sales schema, with file name, arrival and line number."""
     parsed = parse_sales_lines(lines)
     return parsed.filter(F.col("reason").isNull()).select(
         "file_name", "received_at", "line_no", *BRONZE["crm_sales_details"].names
@@ -93,6 +94,7 @@ def good_sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_sales_lines(lines: DataFrame) -> DataFrame:
+    """Delivered lines that do not fit, with the text (without its trailing CR) and the reason."""
     parsed = parse_sales_lines(lines)
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "received_at", "line_no", "line", "reason")
 

@@ -69,6 +69,7 @@ SHORT_MAX_LENGTH = 10
 
 
 def max_lengths(table: str) -> dict[str, int]:
+    """Longest accepted text per string column of a raw table."""
     short = set(SHORT_CODES.get(table, ()))
     return {
         f.name: SHORT_MAX_LENGTH if f.name in short else DEFAULT_MAX_LENGTH

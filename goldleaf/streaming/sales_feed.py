@@ -88,6 +88,7 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Rejected lines of a delivery stream with their reason."""
     parsed = parse_sales_lines(lines)
     return parsed.filter(F.col("reason").isNotNull()).select(
         "file_name", "received_at", "line_no", "line", "reason"
@@ -136,6 +137,7 @@ def start_sales_ingest(
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query to finish (``availableNow`` runs stop by themselves)."""
     for q in queries:
         q.awaitTermination()
 
