@@ -310,3 +310,49 @@ def monthly_demand_forecast(star: Star, horizon: int = 3) -> DataFrame:
 def monthly_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Run :func:`monthly_demand_forecast` over the raw tables in ``root``."""
     return monthly_demand_forecast(open_star(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Lifetime value
+
+
+def customer_lifetime_value(star: Star, as_of=AS_OF, horizon_days: int = 365) -> DataFrame:
+    """Expected revenue per customer over the next ``horizon_days``.
+
+    A buy-till-you-die style estimate from each customer's own history
+    before ``as_of``: the order rate over the customer's tenure, times the
+    chance the customer is still active (decaying with the days since the
+    last order, relative to the customer's usual gap between orders), times
+    the average order value. Tenure and the usual gap are at least 30 days.
+    """
+    day = as_timestamp(as_of).date()
+    rows = star.facts().filter(
+        F.col("c_customer_id").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") < F.lit(day))
+    )
+    per = rows.groupBy(F.col("c_customer_id").alias("customer_id")).agg(
+        F.countDistinct("order_number").alias("orders"),
+        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"),
+        F.min("order_date").alias("__first"),
+        F.max("order_date").alias("__last"),
+    )
+    tenure = F.greatest(F.datediff(F.lit(day), F.col("__first")).cast("double"), F.lit(30.0))
+    recency = F.datediff(F.lit(day), F.col("__last")).cast("double")
+    gap = F.greatest(tenure / F.col("orders"), F.lit(30.0))
+    activity = F.exp(-recency / gap)
+    rate = F.col("orders") / tenure
+    expected_orders = rate * F.lit(float(horizon_days)) * activity
+    avg_value = F.col("revenue") / F.col("orders")
+    return per.select(
+        "customer_id",
+        "orders",
+        avg_value.alias("avg_order_value"),
+        (rate * 365.0).alias("orders_per_year"),
+        activity.alias("activity"),
+        expected_orders.alias("expected_orders"),
+        (expected_orders * avg_value).alias("lifetime_value"),
+    )
+
+
+def customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`customer_lifetime_value` over the raw tables in ``root``."""
+    return customer_lifetime_value(open_star(spark, root))

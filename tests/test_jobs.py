@@ -212,3 +212,31 @@ def test_recommendations_find_held_out_purchases(spark, data_dir):
     products = bought.select("product_number").distinct().count()
     chance = customers * k / products
     assert hits >= 2 * chance
+
+
+def test_lifetime_value_matches_direct_formula(spark, data_dir):
+    import datetime as dt
+
+    star = open_star(spark, f"{data_dir}/sf0.001")
+    got = {r["customer_id"]: r for r in models.customer_lifetime_value(star).collect()}
+    day = dt.date(2026, 1, 1)
+    facts = (
+        star.facts()
+        .filter(F.col("c_customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("c_customer_id", "order_number", "order_date", "sales_amount")
+        .toPandas()
+    )
+    facts = facts[facts["order_date"] < day]
+    assert set(got) == set(facts["c_customer_id"])
+    for cid, part in facts.groupby("c_customer_id"):
+        orders = part["order_number"].nunique()
+        revenue = part["sales_amount"].fillna(0).sum()
+        tenure = max((day - part["order_date"].min()).days, 30)
+        recency = (day - part["order_date"].max()).days
+        gap = max(tenure / orders, 30)
+        activity = math.exp(-recency / gap)
+        expected = orders / tenure * 365 * activity
+        row = got[cid]
+        assert row["orders"] == orders
+        assert row["activity"] == pytest.approx(activity, rel=1e-9)
+        assert row["lifetime_value"] == pytest.approx(expected * revenue / orders, rel=1e-9, abs=1e-9)
