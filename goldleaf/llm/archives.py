@@ -63,7 +63,7 @@ def _header(fields: list[tuple[str, object]]) -> bytes:
     return ("WARC/1.1\r\n" + "\r\n".join(lines) + "\r\n\r\n").encode()
 
 
-def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes all ``pages`` (page_id, url, html) to archives in ``folder``; returns their ``path``, ``records`` and ``bytes``.
 
     Payloads of fewer than ``least`` bytes are always written in full.
@@ -100,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
                     out.write(body[at : at + CHUNK])
                 out.write(b"\r\n\r\n")
                 records += 1
-                if out.tell() >= ARCHIVE_BYTES:
+                if out.tell() >= archive_bytes:
                     yield _listed(path, records, out)
                     out = None
         if out is not None:
@@ -116,7 +116,7 @@ def _listed(path: str, records: int, out: pa.NativeFile) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{"path": path, "records": records, "bytes": size}])
 
 
-def _fields(source: io.BufferedReader) -> dict[str, str]:
+def _fields(source: _Counted) -> dict[str, str]:
     fields = {}
     while line := source.readline().rstrip(b"\r\n"):
         name, _, value = line.decode().partition(":")
@@ -124,7 +124,7 @@ def _fields(source: io.BufferedReader) -> dict[str, str]:
     return fields
 
 
-def _records(source: io.BufferedReader, archive: str, payloads: bool) -> Iterator[dict]:
+def _records(source: _Counted, archive: str, payloads: bool, size: int) -> Iterator[dict]:
     """The chunk rows of one archive."""
     while source.readline():
         fields = _fields(source)
@@ -137,7 +137,7 @@ def _records(source: io.BufferedReader, archive: str, payloads: bool) -> Iterato
         row |= {"target": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to", "").strip("<>") or None}
         digest, total, chunk = hashlib.sha1(), 0, 0
         while True:
-            data = source.read(min(left, CHUNK))
+            data = source.read(min(left, size))
             left, total = left - len(data), total + len(data)
             digest.update(data)
             so_far = base32_sha1(digest.digest())
@@ -150,7 +150,7 @@ def _records(source: io.BufferedReader, archive: str, payloads: bool) -> Iterato
         source.readline(), source.readline()
 
 
-def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, payloads: bool = True, chunk_bytes: int = CHUNK) -> DataFrame:
     """The records of ``archives``, which ``write_archives`` returned, in chunks.
 
     ``digest`` and ``payload_bytes`` cover the payload up to the chunk, so the
@@ -164,7 +164,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
             for path in batch.column("path").to_pylist():
                 with io.BufferedReader(system.open_input_stream(f"{root}/{path}"), CHUNK) as source:
                     rows, held = [], 0
-                    for row in _records(_Counted(source), path, payloads):
+                    for row in _records(_Counted(source), path, payloads, chunk_bytes):
                         rows.append(row)
                         held += 500 + len(row["data"] or b"")
                         if held > ROWS_BYTES:

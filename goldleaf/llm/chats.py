@@ -7,7 +7,7 @@ one step. Control strings inside texts get a backslash after their first
 character, which reading takes out again.
 
 Turns are ordered by ``turn``, then role and text. A null role or text is
-empty. A conversation of more than ``PART_BYTES`` is written in several parts,
+empty. A conversation of more than ``part_bytes`` is written in several parts,
 in order; no task holds more of it than that. Other input columns are ignored.
 """
 
@@ -74,7 +74,7 @@ def assemble(roles: pa.Array, texts: pa.Array, first: np.ndarray) -> tuple[pa.Ar
     return texts.cast(pa.string()), pa.ListArray.from_arrays(lists, pairs)
 
 
-def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, int]]:
+def _conversations(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[pa.Table, np.ndarray, int]]:
     """Whole conversations, the turns at which they begin, and the part number of the first of them.
 
     Only the last conversation of a batch can go on in the next one, so it is
@@ -88,7 +88,7 @@ def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table
         if len(first) > 1:
             yield held.slice(0, first[-1]), first[:-1], part
             held, part = held.slice(first[-1]), 0
-        if held.nbytes > PART_BYTES and held.num_rows > 1:
+        if held.nbytes > part_bytes and held.num_rows > 1:
             yield held.slice(0, held.num_rows - 1), first[:1] * 0, part
             held, part = held.slice(held.num_rows - 1), part + 1
     if held is not None and held.num_rows:
@@ -100,7 +100,7 @@ def _first_turns(turns: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.concatenate([codes[:1] == codes[:1], codes[1:] != codes[:-1]]))
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
+def format_chats(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """(conv_id, part, text, loss) for rows of (conv_id, turn, role, text).
 
     ``loss`` holds the byte ranges of ``text`` that are assistant texts. The
@@ -108,7 +108,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, first, part in _conversations(batches):
+        for table, first, part in _conversations(batches, part_bytes):
             roles, texts = (table.column(c).combine_chunks().fill_null("") for c in ("role", "text"))
             parts = np.zeros(len(first), np.int32)
             parts[0] = part

@@ -105,7 +105,7 @@ def _by_length(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, n
         yield ids[own], part.astype(float) if exact else part
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of each query with other vectors.
 
     Both tables have ``vec_id`` and ``embedding``; a vector with a query's id is the query's own.
@@ -127,7 +127,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         shared = spark.sparkContext.broadcast(starts)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for shard in _shards(batches):
+            for shard in _shards(batches, shard_rows):
                 for ids, matrix in _by_length(shard):
                     if matrix.shape[1] in shared.value:
                         own, asked_for, least = shared.value[matrix.shape[1]]
@@ -143,12 +143,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows >= SHARD:
+        if rows >= size:
             yield pa.Table.from_batches(held)
             held, rows = [], 0
     if rows:
