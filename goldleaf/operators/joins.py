@@ -1,17 +1,16 @@
 """Lookup joins that pick their strategy from measured sizes.
 
 A lookup adds columns of a lookup table (a dimension) to every row of a (large) event
-table. Three strategies, chosen at plan-build time:
+table. The lookup side's rows are counted first:
 
-* the lookup side is measured; when its estimated size fits
-  ``broadcast_bytes`` it is broadcast and the event side never shuffles;
-* otherwise the event side's join keys are counted (a partial, map-side
-  combined aggregate that reads only the key column), and keys holding more
-  than ``hot_share`` of the rows are split off: their rows join a broadcast
-  of just the matching lookup rows, whose size is checked too;
-* the remaining rows take the ordinary shuffle join.
+* if its estimated size fits ``broadcast_bytes`` it is broadcast and the event
+  side never shuffles;
+* otherwise both sides are shuffled by the join key, once. Keys that hold more
+  than ``hot_share`` of the event rows are salted: their event rows are dealt to
+  ``SALTS`` tasks, and their lookup rows are copied to each of these.
 
-NULL keys never match, duplicate lookup keys multiply rows, as in SQL.
+Nothing is cached, so a lookup always sees the current input files. NULL keys
+never match, duplicate lookup keys multiply rows, as in SQL.
 """
 
 from __future__ import annotations
@@ -19,12 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 # Largest lookup table, in estimated bytes, that is broadcast to every task.
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A join key holding more than this share of the event rows is split off.
 HOT_SHARE = 0.01
+# Tasks that the event rows of a hot key are dealt to.
+SALTS = 64
 # Fewest sampled rows trusted to find hot keys; smaller inputs are counted in full.
 MIN_SAMPLE = 10_000
 
@@ -48,19 +48,8 @@ def estimated_row_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Count the rows and compare the estimated size with the limit.
-
-    The counted rows are cached while counting, so a side that passes is not
-    computed a second time by the join; a side that is too large is released
-    again. The cache is bounded by ``limit_bytes``, and losing it to a failed
-    executor only means recomputing it.
-    """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    fits = rows * estimated_row_bytes(df) <= limit_bytes
-    if not fits:
-        df.unpersist()
-    return fits
+    """Count the rows and compare the estimated size with the limit."""
+    return df.count() * estimated_row_bytes(df) <= limit_bytes
 
 
 def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE, fraction: float = 0.01) -> list:
@@ -92,6 +81,7 @@ def lookup(
     hot_share: float = HOT_SHARE,
     extra: Column | None = None,
     measure: bool = True,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``right`` onto ``left`` where ``left_key == right_key`` (and ``extra``).
 
@@ -104,6 +94,8 @@ def lookup(
     ``right`` columns; both are evaluated into hidden columns so the match
     can be on a derived form (such as a case-folded key). ``extra`` is a
     further condition over columns of both sides, such as a date range.
+    ``hot`` gives the hot values of ``left_key`` where the caller knows them;
+    otherwise they are found from ``left``, which is read once more for it.
     """
     lk, rk = "__lk", "__rk"
     lhs = left.withColumn(lk, left_key)
@@ -116,15 +108,15 @@ def lookup(
     if fits_broadcast(right, broadcast_bytes):
         return lhs.join(F.broadcast(rhs), cond, how).drop(lk, rk)
 
-    hot = hot_keys(lhs, F.col(lk), hot_share)
-    if hot:
-        rhs_hot = rhs.filter(F.col(rk).isin(hot))
-        if fits_broadcast(rhs_hot, broadcast_bytes):
-            is_hot = F.coalesce(F.col(lk).isin(hot), F.lit(False))
-            hot_part = lhs.filter(is_hot).join(F.broadcast(rhs_hot), cond, how)
-            cold_part = lhs.filter(~is_hot).join(rhs.filter(~F.col(rk).isin(hot)), cond, how)
-            return hot_part.unionByName(cold_part).drop(lk, rk)
-    return lhs.join(rhs, cond, how).drop(lk, rk)
+    hot = hot_keys(lhs, F.col(lk), hot_share) if hot is None else hot
+    if not hot:
+        return lhs.join(rhs, cond, how).drop(lk, rk)
+    # The salt comes from the row itself, so a repeated task deals its rows the same way.
+    salt = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in left.columns)), F.lit(SALTS)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    lhs = lhs.withColumn("__ls", F.when(F.col(lk).isin(hot), salt).otherwise(0))
+    rhs = rhs.withColumn("__rs", F.explode(F.when(F.col(rk).isin(hot), every).otherwise(F.array(F.lit(0)))))
+    return lhs.join(rhs, cond & (F.col("__ls") == F.col("__rs")), how).drop(lk, rk, "__ls", "__rs")
 
 
 def present_keys(df: DataFrame, key: Column, name: str) -> DataFrame:

@@ -1,56 +1,57 @@
 """Market-basket analysis of orders: co-purchased product pairs and association rules.
 
-Baskets are the distinct products of each order. Frequent itemsets are mined
-with Spark ML's parallel FP-growth, which splits the work by item across
-tasks rather than enumerating the pairs of each basket, and prunes every
-product below the support threshold before any pair is formed.
+Baskets are the distinct products of each order. Products in too few orders
+are dropped before any pair is formed, and only pairs are counted, not larger
+sets.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.operators.joins import lookup
 from goldleaf.plans.context import open_silver
 from goldleaf.plans.gold import GOLD_CTES_SQL
+from goldleaf.session import stored
 
 
-def order_baskets(sales: DataFrame) -> DataFrame:
-    """One row per order with its distinct products (upper-cased, trimmed, non-empty).
-
-    Lines are first reduced to distinct (order, product) pairs, combined
-    map-side, so a basket holds at most one entry per catalog product however
-    many lines its order has.
-    """
+def order_items(sales: DataFrame) -> DataFrame:
+    """Distinct (order_number, product) pairs, products upper-cased, trimmed and non-empty."""
     product = F.upper(F.trim(F.col("sales_product_key")))
-    items = (
+    return (
         sales.select(F.col("sales_order_num").alias("order_number"), product.alias("product"))
         .filter(F.col("product").isNotNull() & (F.col("product") != ""))
         .distinct()
     )
-    return items.groupBy("order_number").agg(F.collect_list("product").alias("items"))
 
 
-def _model(baskets: DataFrame, min_count: float, n: int, min_confidence: float = 0.0):
-    # Half an order below the threshold keeps float rounding from dropping an itemset at the cut.
-    support = max(min_count - 0.5, 0.5) / n
-    return FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+def basket_counts(sales: DataFrame, least: Callable[[int], float]) -> tuple[DataFrame, DataFrame, int]:
+    """(product, orders), (product_a, product_b, both) and the number of orders with a product.
+
+    ``least`` gives, from the number of orders, how many a pair must be in.
+    Products in fewer orders cannot be in such a pair and are dropped first;
+    the pairs of an order are counted before they cross the network.
+    """
+    items = stored(order_items(sales), "basket-items")
+    n = items.select("order_number").distinct().count()
+    singles = stored(items.groupBy("product").agg(F.count("*").alias("orders")).filter(F.col("orders") >= least(n)), "basket-products")
+    kept = lookup(items, singles.select(F.col("product").alias("__p")), F.col("product"), F.col("__p"), how="inner").drop("__p")
+    baskets = kept.groupBy("order_number").agg(F.array_sort(F.collect_list("product")).alias("items"))
+    pair = F.transform(
+        "items",
+        lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))),
+    )
+    both = baskets.select(F.inline(F.flatten(pair))).groupBy("product_a", "product_b").agg(F.count("*").alias("both"))
+    return singles, both.filter(F.col("both") >= least(n)), n
 
 
 def product_pair_co_purchase(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    baskets = order_baskets(sales).cache()
-    n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "product_a string, product_b string, orders bigint")
-    sets = _model(baskets, min_orders, n).freqItemsets
-    pairs = sets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    return pairs.select(
-        F.array_min("items").alias("product_a"),
-        F.array_max("items").alias("product_b"),
-        F.col("freq").cast("long").alias("orders"),
-    )
+    _, both, _ = basket_counts(sales, lambda n: min_orders)
+    return both.withColumnRenamed("both", "orders")
 
 
 def product_pair_co_purchase_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,23 +61,21 @@ def product_pair_co_purchase_job(spark: SparkSession, root: str) -> DataFrame:
 
 def association_rules(sales: DataFrame, min_support: float = 0.001, min_confidence: float = 0.1) -> DataFrame:
     """One-to-one rules A -> B with support, confidence and lift."""
-    baskets = order_baskets(sales).cache()
-    n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame(
-            [], "antecedent string, consequent string, support double, confidence double, lift double"
-        )
-    model = _model(baskets, min_support * n, n, min_confidence)
-    rules = model.associationRules.filter((F.size("antecedent") == 1) & (F.size("consequent") == 1))
-    return rules.filter(
-        (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
-    ).select(
-        F.col("antecedent")[0].alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "support",
-        "confidence",
-        "lift",
+    singles, both, n = basket_counts(sales, lambda n: min_support * n - 1e-6)
+    both = stored(both, "basket-pairs")
+    rules = both.select(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "both").unionByName(
+        both.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "both")
     )
+    first, second = (singles.select(F.col("product").alias(f"__{x}"), F.col("orders").alias(f"__{x}_orders")) for x in "ab")
+    rules = lookup(rules, first, F.col("antecedent"), F.col("__a"), how="inner")
+    rules = lookup(rules, second, F.col("consequent"), F.col("__b"), how="inner")
+    return rules.select(
+        "antecedent",
+        "consequent",
+        (F.col("both") / n).alias("support"),
+        (F.col("both") / F.col("__a_orders")).alias("confidence"),
+        (F.col("both") / F.col("__a_orders") / (F.col("__b_orders") / n)).alias("lift"),
+    ).filter((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
 
 
 def association_rules_job(spark: SparkSession, root: str) -> DataFrame:

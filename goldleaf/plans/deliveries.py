@@ -7,9 +7,10 @@ runs in the scan tasks with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from goldleaf.functions.dates import parse_int_date
 from goldleaf.sources.feeds import good_sales_lines, rejected_sales_lines
 from goldleaf.sources.tables import read_table
 
@@ -29,3 +30,26 @@ def read_sales_feed_job(spark: SparkSession, root: str) -> DataFrame:
 def feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Every non-header, non-empty line that does not fit, with its reason."""
     return _arrival_as_timestamp(rejected_sales_lines(read_table(spark, root, FEED_LINES)))
+
+
+def feed_arrival_sla(lines: DataFrame) -> DataFrame:
+    """Per delivery, its delay against the date in the file name and whether the file had come before.
+
+    Lines are reduced to one row per delivery before any other step. A name
+    without a valid date has no delay.
+    """
+    deliveries = lines.select("file_name", "received_at").distinct()
+    digits = F.regexp_extract("file_name", r"^sales_details_(\d{8})_", 1)
+    date = F.when(digits != "", parse_int_date(F.when(digits != "", digits).cast("int")))
+    first = F.min("received_at").over(Window.partitionBy("file_name"))
+    # Both are wall-clock times, so no time zone takes part.
+    midnight, arrival = F.col("file_date").cast("timestamp_ntz"), F.col("received_at").cast("timestamp_ntz")
+    delay = F.floor(F.timestamp_diff("MICROSECOND", midnight, arrival) / 1_000_000)
+    return deliveries.withColumn("file_date", date).select(
+        "file_name", "received_at", "file_date", delay.cast("bigint").alias("delay_seconds"), (F.col("received_at") > first).alias("redelivery")
+    )
+
+
+def feed_arrival_sla_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`feed_arrival_sla` over the delivered files in ``root``."""
+    return _arrival_as_timestamp(feed_arrival_sla(read_table(spark, root, FEED_LINES)))

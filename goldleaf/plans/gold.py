@@ -2,9 +2,8 @@
 
 The fact is built by two lookups from the order lines. The lookups measure
 their dimension side first: small dimensions are broadcast so the order
-lines never shuffle; a large customer dimension takes a shuffle join in
-which customers holding a big share of the lines are split off and joined
-by broadcast, so one busy customer does not land in a single task.
+lines never shuffle; a large one takes a shuffle join in which keys holding
+a big share of the lines are dealt to many tasks.
 
 Joins that build a dimension (customers with their ERP rows, products with
 categories) join tables of like size and leave the strategy to Spark's
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import match_key, prefer_source
-from goldleaf.operators.joins import lookup
+from goldleaf.operators.joins import BROADCAST_BYTES, fits_broadcast, hot_keys, lookup
 from goldleaf.operators.keys import surrogate_key
 from goldleaf.operators.shaping import current_versions, project_rename
 from goldleaf.plans.silver import SILVER_CTES_SQL, SilverTables
@@ -129,6 +128,7 @@ def sales_with_dimensions(
     products: DataFrame,
     customer_cols: Sequence[str] = (),
     product_cols: Sequence[str] = (),
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Order lines looked up in both dimensions, carrying the requested dimension columns.
 
@@ -139,9 +139,11 @@ def sales_with_dimensions(
     """
     cust = customers.select(*[F.col(c).alias("c_" + c) for c in dict.fromkeys(["customer_id", *customer_cols])])
     prod = products.select(*[F.col(c).alias("p_" + c) for c in dict.fromkeys(["product_number", *product_cols])])
-    out = lookup(sales, cust, F.col("sales_customer_id"), F.col("c_customer_id"))
-    out = lookup(out, prod, match_key("sales_product_key"), match_key(F.col("p_product_number")))
-    return out
+    out = lookup(sales, cust, F.col("sales_customer_id"), F.col("c_customer_id"), broadcast_bytes=broadcast_bytes)
+    # Hot products are counted on the order lines themselves, not on the result of the first lookup.
+    product = match_key("sales_product_key")
+    hot = [] if fits_broadcast(prod, broadcast_bytes) else hot_keys(sales, product)
+    return lookup(out, prod, product, match_key(F.col("p_product_number")), broadcast_bytes=broadcast_bytes, hot=hot)
 
 
 def fact_rows(lines: DataFrame) -> list:

@@ -34,6 +34,10 @@ LOG_SCHEMA = (
     "started_at timestamp, ended_at timestamp, seconds bigint, error_class string, error_message string"
 )
 LOG_TABLE = "load_log"
+REJECTS_SCHEMA = "run_id string, table_name string, line string, reason string"
+REJECTS_TABLE = "rejected_lines"
+# Lines of a feed that may fail to fit before its load is refused.
+MAX_ERRORS = 10
 GOLD_OBJECTS = ["dim_customers", "dim_products", "fact_sales"]
 
 
@@ -84,7 +88,7 @@ def _run_steps(
             failure = (name, e)
             log.append(
                 (run_id, layer, name, "failed", None, None, started, _now(), int(time.monotonic() - t0),
-                 _error_class(e), str(e)[:2000])
+                 _error_class(e), str(e))
             )
             continue
         log.append(
@@ -97,7 +101,7 @@ def _run_steps(
     log.append(
         (run_id, layer, None, "success" if ok else "failed", total, rejected_total, layer_start, layer_end,
          int((layer_end - layer_start).total_seconds()), None if ok else _error_class(failure[1]),
-         None if ok else str(failure[1])[:2000])
+         None if ok else str(failure[1]))
     )
     entries = warehouse.spark.createDataFrame(log, LOG_SCHEMA)
     warehouse.append_ops(LOG_TABLE, entries.coalesce(1))
@@ -115,26 +119,49 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 # Bronze
 
 
-def load_feed(warehouse: Warehouse, table: str, path: str) -> tuple[int, int]:
+class TooManyErrors(ValueError):
+    """A feed has more lines that do not fit than its load allows."""
+
+
+def load_feed(warehouse: Warehouse, table: str, path: str, max_errors: int = MAX_ERRORS, run_id: str = "") -> tuple[int, int]:
     """Replace ``bronze.table`` with the good rows of the CSV feed at ``path``.
 
-    Rejected rows are counted by an observation on the same pass.
+    Rejected lines are counted on the same pass. With more than
+    ``max_errors`` of them the table keeps its rows and the load fails. All
+    rejected lines are stored with their reason either way.
     """
     parsed = parse_feed(warehouse.spark, path, table)
     obs = Observation(f"feed_{table}_{uuid.uuid4().hex[:8]}")
     counted = parsed.observe(obs, F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"))
     good = counted.filter(F.col("reason").isNull()).select(*BRONZE[table].names)
-    rows = warehouse.replace("bronze", table, good)
+
+    def check() -> None:
+        rejected = int(obs.get["rejected"])
+        if rejected:
+            bad = parsed.filter(F.col("reason").isNotNull())
+            warehouse.append_ops(REJECTS_TABLE, bad.select(F.lit(run_id).alias("run_id"), F.lit(table).alias("table_name"), "line", "reason"))
+        if rejected > max_errors:
+            raise TooManyErrors(f"{rejected} lines of {path} do not fit {table}; at most {max_errors} are allowed")
+
+    rows = warehouse.replace("bronze", table, good, accept=check)
     return rows, int(obs.get["rejected"])
 
 
-def load_bronze(warehouse: Warehouse, feeds: Mapping[str, str], run_id: str | None = None) -> DataFrame:
+def load_bronze(
+    warehouse: Warehouse, feeds: Mapping[str, str], run_id: str | None = None, max_errors: int = MAX_ERRORS
+) -> DataFrame:
     """Load the six CSV feeds (table name to path), CRM feeds first; returns this run's log rows."""
+    run_id = run_id or uuid.uuid4().hex
     order = [t for t in FEED_ORDER if t in feeds] + [t for t in feeds if t not in FEED_ORDER]
-    steps = [(t, (lambda t=t: load_feed(warehouse, t, feeds[t]))) for t in order]
+    steps = [(t, (lambda t=t: load_feed(warehouse, t, feeds[t], max_errors, run_id))) for t in order]
     return _run_steps(warehouse, "bronze", steps, run_id)
 
 
+def rejected_lines(warehouse: Warehouse) -> DataFrame:
+    """Every feed line that a load of this warehouse has rejected, with the reason."""
+    return warehouse.ops(REJECTS_TABLE, REJECTS_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Silver
 
@@ -322,14 +349,22 @@ def publish_gold_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_gold(wh, silver=open_silver(spark, root))
 
 
+def _dimension(spark: SparkSession, root: str, name: str, build: Callable[[SilverTables], DataFrame]) -> DataFrame:
+    from goldleaf.plans.context import open_silver
+
+    wh = _fresh_warehouse(spark, "gold")
+    wh.replace("gold", name, build(open_silver(spark, root)))
+    return wh.table("gold", name)
+
+
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store ``dim_customers`` from the raw tables in ``root`` and read it back."""
-    return _published(spark, root).table("gold", "dim_customers")
+    return _dimension(spark, root, "dim_customers", dim_customers)
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store ``dim_products`` from the raw tables in ``root`` and read it back."""
-    return _published(spark, root).table("gold", "dim_products")
+    return _dimension(spark, root, "dim_products", dim_products)
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:

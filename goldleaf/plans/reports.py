@@ -22,13 +22,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from goldleaf.functions import match_key, month_start, months_between_starts, whole_years
 from goldleaf.functions.dates import as_timestamp
 from goldleaf.operators.joins import lookup, present_keys
 from goldleaf.operators.ranking import count_below, top_k_with_ties
 from goldleaf.plans.context import AS_OF, open_silver, open_star
+from goldleaf.session import stored
 from goldleaf.plans.gold import GOLD_CTES_SQL, Star
 
 WITH_GOLD = "WITH " + GOLD_CTES_SQL
@@ -246,9 +246,8 @@ def rfm_scores(star: Star, as_of=AS_OF) -> DataFrame:
             F.coalesce(F.col("revenue"), F.lit(0.0)).alias("monetary"),
         )
     )
-    # The summary feeds four counts and three joins; keep it instead of
-    # recomputing the star for each (a lost block is recomputed from lineage).
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    # The summary feeds four counts and three joins.
+    base = stored(base, "rfm")
     n = base.count()
     if n == 0:
         return base.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,3 +61,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read again.
+
+    Used where a result feeds several steps. Unlike a cache, the files survive
+    a lost executor, and no later query can mistake them for current input.
+    """
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

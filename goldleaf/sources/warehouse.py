@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -114,10 +114,19 @@ class Warehouse:
         return self.spark.read.parquet(location)
 
     def replace(
-        self, layer: str, table: str, df: DataFrame, partition_by: Sequence[str] = (), register: bool = True
+        self,
+        layer: str,
+        table: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        register: bool = True,
+        accept: Callable[[], None] | None = None,
     ) -> int:
         """Write ``df`` as the new version of ``layer.table``; returns rows written.
 
+        ``accept`` is called after the write and before the switch; if it
+        raises, the table keeps its current version.
+
         The row count is taken by an observation on the write itself, so the
         data is read once.
         """
@@ -129,6 +138,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         rows = int(obs.get["rows"])
+        if accept is not None:
+            accept()
         committed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame(
             [(layer, table, location, rows, committed, ",".join(partition_by))], MANIFEST_SCHEMA

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from goldleaf.plans.deliveries import feed_arrival_sla
 from goldleaf.sources.feeds import (
     first_deliveries,
     good_sales_lines,
@@ -131,3 +132,25 @@ def test_integer_fields_parse_completely(spark):
         a, b = _brute_int(text, 32), _brute_int(text, 64)
         assert (row["a"], row["b"]) == (a, b), text
         assert row["reason"] == (None if a is not None else "type"), text
+
+
+def test_feed_arrival_sla(spark):
+    T = dt.datetime
+    rows = [
+        ("sales_details_20250301_001_002.csv", T(2025, 3, 1, 6, 0, 0, 900000), 1),
+        ("sales_details_20250301_001_002.csv", T(2025, 3, 1, 6, 0, 0, 900000), 2),
+        ("sales_details_20250301_001_002.csv", T(2025, 3, 3), 1),
+        ("sales_details_20250302_001_002.csv", T(2025, 3, 1, 23, 59, 59, 500000), 1),
+        ("sales_details_20250230_x.csv", T(2025, 3, 1), 1),
+        ("Sales_details_20250301_x.csv", T(2025, 3, 1), 1),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no int")
+    got = sorted((r.file_name, r.received_at, r.file_date, r.delay_seconds, r.redelivery) for r in feed_arrival_sla(lines).collect())
+    day = dt.date(2025, 3, 1)
+    assert got == [
+        ("Sales_details_20250301_x.csv", T(2025, 3, 1), None, None, False),
+        ("sales_details_20250230_x.csv", T(2025, 3, 1), None, None, False),
+        ("sales_details_20250301_001_002.csv", T(2025, 3, 1, 6, 0, 0, 900000), day, 21600, False),
+        ("sales_details_20250301_001_002.csv", T(2025, 3, 3), day, 172800, True),
+        ("sales_details_20250302_001_002.csv", T(2025, 3, 1, 23, 59, 59, 500000), dt.date(2025, 3, 2), -1, False),
+    ]

@@ -11,6 +11,7 @@ from goldleaf.operators.joins import lookup
 from goldleaf.operators.keys import surrogate_key
 from goldleaf.operators.ranking import count_below, top_k_with_ties
 from goldleaf.operators.versions import close_versions, latest_per_key, version_conflicts
+from goldleaf.plans.gold import sales_with_dimensions
 
 D = dt.date
 
@@ -116,6 +117,33 @@ def test_lookup_strategies_agree(spark):
         assert sorted((r["id"], r["v"]) for r in got.select("id", "v").collect()) == expected
 
 
+def test_lookup_reads_replaced_files(spark, scratch):
+    """A lookup in the same session sees a dimension file that was replaced in place."""
+    left = spark.createDataFrame([(1,)], "k int")
+    for value in ("old", "new"):
+        spark.createDataFrame([(1, value)], "rk int, v string").write.mode("overwrite").parquet(scratch + "/dim")
+        for limit in (10**9, 0):
+            right = spark.read.parquet(scratch + "/dim")
+            assert [r.v for r in lookup(left, right, F.col("k"), F.col("rk"), broadcast_bytes=limit).collect()] == [value]
+
+
+def test_large_dimensions_need_one_scan_of_the_lines(spark, scratch):
+    """With both dimensions too large to broadcast, the order lines are read once and no row is lost."""
+    lines = [(f"SO{i}", 7 if i % 3 == 0 else i % 50, "P1" if i % 2 else f"p{i % 9} ") for i in range(3000)]
+    spark.createDataFrame(lines, "sales_order_num string, sales_customer_id bigint, sales_product_key string").write.parquet(scratch + "/lines")
+    sales = spark.read.parquet(scratch + "/lines")
+    customers = spark.createDataFrame([(i, f"c{i}") for i in range(40)], "customer_id bigint, country string")
+    products = spark.createDataFrame([(f"P{i}", f"n{i}") for i in range(1, 6)], "product_number string, product_name string")
+    joined = sales_with_dimensions(sales, customers, products, ["country"], ["product_name"], broadcast_bytes=0)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Union" not in plan
+    expected = sorted(
+        (o, f"c{c}" if c < 40 else None, f"n{p.strip()[1:]}" if p.strip()[1:] in "12345" else None) for o, c, p in lines
+    )
+    got = [(r.sales_order_num, r.c_country, r.p_product_name) for r in joined.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_lookup_with_range_condition(spark):
     left = spark.createDataFrame([(1, "A", D(2020, 5, 1)), (2, "A", None), (3, "B", D(2020, 1, 1))], "id int, k string, d date")
     right = spark.createDataFrame(

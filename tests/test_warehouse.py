@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.plans.incremental import merge_customer_batch, merge_product_batch
-from goldleaf.plans.loads import LoadFailed, load_bronze, load_log, load_silver, open_warehouse, publish_gold
+from goldleaf.plans.loads import LoadFailed, load_bronze, load_log, load_silver, open_warehouse, publish_gold, rejected_lines
 from goldleaf.plans.silver import silver_customers, silver_products
 from goldleaf.sources.tables import RawTables
 from goldleaf.streaming.sales_feed import await_all, start_daily_revenue, start_sales_ingest
@@ -104,6 +104,24 @@ def test_failed_feed_is_logged_later_feeds_skipped_old_rows_kept(spark, scratch)
     assert wh.table("bronze", "crm_sales_details").count() == 4
 
 
+def test_feed_over_its_error_budget_keeps_the_old_rows(spark, scratch):
+    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_budget_")
+    header, good = "ID,CAT,SUBCAT,MAINTENANCE\n", "AB_CD,Camping,Tents,Yes\n"
+
+    def feed(name, bad):
+        return {"erp_px_cat_g1v2": _write(os.path.join(scratch, name), "f.csv", header + good + "one;field\n" * bad)}
+
+    load_bronze(wh, feed("within", 10), run_id="within")
+    assert wh.table("bronze", "erp_px_cat_g1v2").count() == 1
+    with pytest.raises(LoadFailed):
+        load_bronze(wh, {"erp_px_cat_g1v2": _write(os.path.join(scratch, "over"), "f.csv", header + "one;field\n" * 11)}, run_id="over")
+    assert wh.table("bronze", "erp_px_cat_g1v2").count() == 1
+    failed = load_log(wh).filter("run_id = 'over' AND table_name IS NOT NULL").first()
+    assert (failed.status, failed.error_class) == ("failed", "TooManyErrors")
+    kept = rejected_lines(wh).groupBy("run_id", "line").count().collect()
+    assert {(r.run_id, r.line, r["count"]) for r in kept} == {("within", "one;field", 10), ("over", "one;field", 11)}
+
+
 def _customers(spark, rows):
     return spark.createDataFrame(
         rows,
