@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,11 +91,25 @@ def fit_toxicity(
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, label int, features array<int>"
-    learned = texts.mapInArrow(numbered, schema).toArrow().sort_by([("doc_id", "ascending")]).combine_chunks()
-    if not learned.num_rows:
-        return ToxicityModel(np.zeros(1 << BITS), -50.0)
-    lists = learned.column("features").combine_chunks()
-    return _ftrl(lists.offsets.to_numpy(), lists.values.to_numpy(), learned.column("label").to_numpy())
+
+    def learn(batches):
+        """In one task, as every step needs the weights of the step before; ``sample`` bounds its rows."""
+        parts = [pa.Table.from_batches([batch]) for batch in batches]
+        if not parts:
+            return
+        rows = pa.concat_tables(parts)
+        rows = rows.take(pc.sort_indices(rows.column("doc_id"))).combine_chunks()
+        lists = rows.column("features").combine_chunks()
+        model = _ftrl(lists.offsets.to_numpy(), lists.values.to_numpy(), rows.column("label").to_numpy())
+        used = np.flatnonzero(model.weights)
+        yield pa.RecordBatch.from_pylist([{"numbers": used.tolist(), "weights": model.weights[used].tolist(), "intercept": model.intercept}])
+
+    learned = texts.mapInArrow(numbered, schema).repartition(1).mapInArrow(learn, "numbers array<bigint>, weights array<double>, intercept double").first()
+    weights = np.zeros(1 << BITS)
+    if learned is None:
+        return ToxicityModel(weights, -50.0)
+    weights[np.array(learned.numbers, np.int64)] = learned.weights
+    return ToxicityModel(weights, learned.intercept)
 
 
 def _ftrl(bounds: np.ndarray, numbers: np.ndarray, labels: np.ndarray) -> ToxicityModel:
