@@ -238,4 +238,5 @@ def score_perplexity(documents: DataFrame, usable: Column | None = None) -> Data
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every document of ``folder``, learned from six sevenths of them; the rest is held out."""
     scored = score_perplexity(read(spark, folder, "documents"), remainder("doc_id", 7) != 2)
-    return scored.withColumn("held_out", remainder("doc_id", 7) == 2)
+    held_out = (remainder("doc_id", 7) == 2).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
