@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.dates import parse_int_date
+from goldleaf.session import stored
 from goldleaf.sources.feeds import good_sales_lines, rejected_sales_lines
 from goldleaf.sources.tables import read_table
 
@@ -28,8 +29,8 @@ def read_sales_feed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-header, non-empty line that does not fit, with its reason."""
-    return _arrival_as_timestamp(rejected_sales_lines(read_table(spark, root, FEED_LINES)))
+    """Stores every non-header, non-empty line that does not fit, with its reason, in a quarantine table and reads it."""
+    return stored(_arrival_as_timestamp(rejected_sales_lines(read_table(spark, root, FEED_LINES))), "sales-quarantine")
 
 
 def feed_arrival_sla(lines: DataFrame) -> DataFrame:

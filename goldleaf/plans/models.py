@@ -31,6 +31,7 @@ from goldleaf.functions import month_start, months_between_starts, whole_years
 from goldleaf.functions.dates import as_timestamp
 from goldleaf.operators.keys import surrogate_key
 from goldleaf.plans.context import AS_OF, open_star
+from goldleaf.session import stored
 from goldleaf.plans.gold import Star
 from goldleaf.plans.reports import customer_order_summary
 
@@ -149,9 +150,9 @@ def churn_prediction_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Recommendations
 
-# Customers who bought at most this many products get one recommendation
-# pass; the few who bought more get a pass sized to their own history.
-LIGHT_BUYER_PRODUCTS = 50
+# Customers are scored in bands of similar history. The first band holds those
+# who bought at most this many products; each further band goes twice as far.
+FIRST_BAND_PRODUCTS = 25
 
 
 def purchases(star: Star) -> DataFrame:
@@ -169,12 +170,14 @@ def recommend(bought: DataFrame, k: int = 5) -> DataFrame:
     products are numbered 1..N with the distributed surrogate keys (ALS
     needs int ids).
     """
+    bought = stored(bought, "purchases")
     users = surrogate_key(bought.select("customer_id").distinct(), ["customer_id"], "user")
     items = surrogate_key(bought.select("product_number").distinct(), ["product_number"], "item")
-    ratings = (
+    ratings = stored(
         bought.join(users, "customer_id")
         .join(items, "product_number")
-        .select(F.col("user").cast("int"), F.col("item").cast("int"), "strength")
+        .select(F.col("user").cast("int"), F.col("item").cast("int"), "strength"),
+        "ratings",
     )
     als = ALS(
         userCol="user",
@@ -191,12 +194,15 @@ def recommend(bought: DataFrame, k: int = 5) -> DataFrame:
     model = als.fit(ratings)
     n_items = items.count()
     per_user = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("__bought"))
-    light = per_user.filter(F.col("__bought") <= LIGHT_BUYER_PRODUCTS).select("user")
-    heavy = per_user.filter(F.col("__bought") > LIGHT_BUYER_PRODUCTS)
-    most = heavy.agg(F.max("__bought")).first()[0]
-    recs = model.recommendForUserSubset(light, min(n_items, k + LIGHT_BUYER_PRODUCTS))
-    if most is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("user"), min(n_items, k + int(most))))
+    most = per_user.agg(F.max("__bought")).first()[0] or 0
+    # A list as long as the band's longest history, plus k, always holds k unbought products if the
+    # catalog does. As histories in a band differ by a factor of two, lists grow with purchases.
+    above, upto, recs = 0, FIRST_BAND_PRODUCTS, None
+    while recs is None or above < most:
+        band = per_user.filter((F.col("__bought") > above) & (F.col("__bought") <= upto)).select("user")
+        found = model.recommendForUserSubset(band, min(n_items, k + upto))
+        recs = found if recs is None else recs.unionByName(found)
+        above, upto = upto, 2 * upto
     flat = recs.select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
     )
