@@ -28,7 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.llm.tables import add_columns, read, sized, slices, stored
@@ -211,14 +211,16 @@ def _sets(frame: DataFrame) -> DataFrame:
                 values, bounds = shingle_sets(part.column("text"))
                 packed = pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
                 columns = [part.column("region"), part.column("class"), pa.array(np.diff(bounds)), packed]
-                yield pa.RecordBatch.from_arrays(columns, ["region", "class", "n", "shingles"])
+                # Another text may have the same doc_id as the one that stands for the class.
+                own = set_hashes(values, bounds) == part.column("class").to_numpy()
+                yield pa.RecordBatch.from_arrays(columns, ["region", "class", "n", "shingles"]).filter(pa.array(own))
 
     return frame.select("region", "class", "text").mapInArrow(run, "region bigint, class bigint, n bigint, shingles binary")
 
 
 def _split(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One round of pivots on regions too large for a task: the cells that still need joining, and links to pivots."""
-    rank = F.row_number().over(_by_region().orderBy("class"))
+    rank = F.row_number().over(Window.partitionBy("region").orderBy("class"))
     pivots = sets.withColumn("rank", rank).filter(F.col("rank") <= PIVOTS).groupBy("region").agg(F.collect_list("shingles").alias("pivots"), F.collect_list("class").alias("names"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,12 +246,6 @@ def _split(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cells.select(F.xxhash64("region", "pivot").alias("region"), "class", "n", "shingles"), links
 
 
-def _by_region():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("region")
-
-
 def _region_sizes(sets: DataFrame) -> DataFrame:
     return sets.groupBy("region").agg(F.sum("n").alias("total"))
 
@@ -291,7 +287,7 @@ def join_sets(sets: DataFrame) -> DataFrame:
 def group_near_copies(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): ``component_id`` is the smallest ``doc_id`` of the document's group.
 
-    Rows with the same ``doc_id`` are different documents of one group; a null ``doc_id`` is left out.
+    Every row is grouped by its own text, also where rows share a ``doc_id``; rows without one are left out.
     """
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
 

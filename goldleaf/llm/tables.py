@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goldleaf.session import run_folder
+from goldleaf.session import stored
+
+__all__ = ["add_columns", "read", "remainder", "sized", "slices", "stored", "summed", "text_bytes"]
 
 #: Text handled at once inside a task; a longer document is handled alone.
 SLICE_BYTES = 4 << 20
@@ -22,17 +24,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the cluster's shared folder and read again.
-
-    Later steps start from the files, so a lost executor costs no more than
-    the step it was working on.
-    """
-    path = run_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def sized(frame: DataFrame, row_bytes: int) -> DataFrame:
     """``frame`` marked for broadcast if its counted rows fit ``BROADCAST_BYTES``, else unchanged."""
     return F.broadcast(frame) if frame.count() * row_bytes <= BROADCAST_BYTES else frame

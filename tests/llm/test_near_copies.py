@@ -51,7 +51,7 @@ def copies(seed, n=40):
     return list(enumerate(rows, 100))
 
 
-def result(spark, rows, **conf):
+def result(spark, rows):
     frame = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id bigint, text string, n_shingles int").repartition(3)
     return {tuple(r) for r in group_near_copies(frame).collect()}
 
@@ -73,3 +73,10 @@ def test_large_regions_are_split_without_losing_links(spark, monkeypatch):
 def test_no_documents(spark):
     assert result(spark, []) == set()
     assert result(spark, [(1, None), (2, None)]) == {(1, 0, 1), (2, 0, 2)}
+
+
+def test_rows_that_share_an_id_are_grouped_by_their_own_text(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "something else entirely, with other words"), (1, text), (1, text), (2, text + " more"), (3, "unlike"), (None, text)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(tuple(r) for r in group_near_copies(frame).collect()) == [(1, 3, 1), (1, 57, 1), (1, 57, 1), (2, 58, 1), (3, 1, 3)]
