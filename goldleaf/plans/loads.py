@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from goldleaf.plans.gold import dim_customers, dim_products, fact_sales
 from goldleaf.plans.silver import SILVER_BUILDERS, SilverTables
-from goldleaf.sources.feeds import parse_feed
-from goldleaf.sources.schemas import BRONZE, FEED_ORDER
-from goldleaf.sources.tables import RawTables
+from goldleaf.sources.feeds import parse_feed, parse_sales_lines
+from goldleaf.sources.schemas import BRONZE, FEED_ORDER, SILVER
+from goldleaf.sources.tables import RawTables, read_table
 from goldleaf.sources.warehouse import Warehouse
 
 LOG_SCHEMA = (
@@ -122,31 +122,81 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 class TooManyErrors(ValueError):
     """A feed has more lines that do not fit than its load allows."""
 
+    def __init__(self, message: str, good: int, rejected: int):
+        super().__init__(message)
+        self.good = good
+        self.rejected = rejected
+
 
 def load_feed(warehouse: Warehouse, table: str, path: str, max_errors: int = MAX_ERRORS, run_id: str = "") -> tuple[int, int]:
-    """Replace ``bronze.table`` with the good rows of the CSV feed at ``path``.
+    """Replace ``bronze.table`` with the good rows of the CSV feed at ``path``; see :func:`load_lines`."""
+    return load_lines(warehouse, table, parse_feed(warehouse.spark, path, table), path, max_errors, run_id)
+
+
+def load_lines(
+    warehouse: Warehouse, table: str, parsed: DataFrame, source: str, max_errors: int = MAX_ERRORS, run_id: str = ""
+) -> tuple[int, int]:
+    """Replace ``bronze.table`` with the good rows of parsed lines; returns good and rejected lines.
 
     Rejected lines are counted on the same pass. With more than
     ``max_errors`` of them the table keeps its rows and the load fails. All
     rejected lines are stored with their reason either way.
     """
-    parsed = parse_feed(warehouse.spark, path, table)
     obs = Observation(f"feed_{table}_{uuid.uuid4().hex[:8]}")
-    counted = parsed.observe(obs, F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"))
-    good = counted.filter(F.col("reason").isNull()).select(*BRONZE[table].names)
+    bad = F.col("reason").isNotNull()
+    counted = parsed.observe(obs, F.count_if(~bad).alias("good"), F.count_if(bad).alias("rejected"))
+    good = counted.filter(~bad).select(*BRONZE[table].names)
 
     def check() -> None:
         rejected = int(obs.get["rejected"])
         if rejected:
-            bad = parsed.filter(F.col("reason").isNotNull())
-            warehouse.append_ops(REJECTS_TABLE, bad.select(F.lit(run_id).alias("run_id"), F.lit(table).alias("table_name"), "line", "reason"))
+            labels = [F.lit(run_id).alias("run_id"), F.lit(table).alias("table_name")]
+            warehouse.append_ops(REJECTS_TABLE, parsed.filter(bad).select(*labels, "line", "reason"))
         if rejected > max_errors:
-            raise TooManyErrors(f"{rejected} lines of {path} do not fit {table}; at most {max_errors} are allowed")
+            message = f"{rejected} lines of {source} do not fit {table}; at most {max_errors} are allowed"
+            raise TooManyErrors(message, int(obs.get["good"]), rejected)
 
     rows = warehouse.replace("bronze", table, good, accept=check)
     return rows, int(obs.get["rejected"])
 
 
+def load_deliveries(warehouse: Warehouse, lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """Load every delivered sales file into the bronze sales table by full refresh, oldest first.
+
+    A file with more than ``max_errors`` lines that do not fit is refused: the
+    table keeps its rows, the failure is logged and the next file is loaded.
+    Returns one row per delivery with its counts and the rows that the table
+    then held. Lines that were sent twice within a delivery count once.
+    """
+    table = "crm_sales_details"
+    key = ["file_name", "received_at"]
+    # Arrival times travel as text, so no time zone of the driver takes part.
+    lines = lines.withColumn("received_at", F.col("received_at").cast("string"))
+    summary = []
+    for name, received in lines.select(*key).distinct().orderBy("received_at", "file_name").collect():
+        delivery = lines.filter((F.col("file_name") == name) & (F.col("received_at") == received))
+        parsed = parse_sales_lines(delivery.dropDuplicates(["line_no"]))
+        run_id = f"{name} {received}"
+        counts = {}
+
+        def step() -> tuple[int, int]:
+            counts["good"], counts["rejected"] = load_lines(warehouse, table, parsed, name, max_errors, run_id)
+            return counts["good"], counts["rejected"]
+
+        status = "success"
+        try:
+            _run_steps(warehouse, "bronze", [(table, step)], run_id)
+        except LoadFailed as failure:
+            refused = failure.__cause__
+            if not isinstance(refused, TooManyErrors):
+                raise
+            status, counts = "failed", {"good": refused.good, "rejected": refused.rejected}
+        held = warehouse.table("bronze", table).count() if warehouse.exists("bronze", table) else 0
+        summary.append((name, received, counts["good"], counts["rejected"], status, held))
+    columns = "file_name string, received_at string, good_lines bigint, rejected_lines bigint, status string, table_rows bigint"
+    return warehouse.spark.createDataFrame(summary, columns).withColumn("received_at", F.col("received_at").cast("timestamp"))
+
+
 def load_bronze(
     warehouse: Warehouse, feeds: Mapping[str, str], run_id: str | None = None, max_errors: int = MAX_ERRORS
 ) -> DataFrame:
@@ -271,23 +321,66 @@ def open_warehouse(spark: SparkSession, root: str, catalog_prefix: str = "") ->
     return wh
 
 
+def set_up(warehouse: Warehouse, reset: bool = False) -> None:
+    """Create the layers and the empty bronze and silver tables that are missing; gold waits to be published.
+
+    With ``reset`` every table of this warehouse leaves the catalog first,
+    whatever it holds. Stored files stay for the storage's retention policy,
+    and so do tables of others in the same databases.
+    """
+    if reset:
+        for layer, table in warehouse.tables():
+            warehouse.drop(layer, table)
+    warehouse.create_layers()
+    for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
+        warehouse.recreate_tables(layer, {t: schema for t, schema in schemas.items() if not warehouse.exists(layer, t)})
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a folder of raw tables. Each run writes into a new
 # warehouse under the session's shared folder (``spark.checkpoint.dir``).
 
 
-def _fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     from goldleaf.session import run_folder
 
     folder = run_folder(spark, name)
     return open_warehouse(spark, folder, catalog_prefix=f"{name}_{folder[-12:]}_")
 
 
+def load_within_error_budget_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered files in ``root`` one after the other over the order lines there; one row per delivery."""
+    wh = fresh_warehouse(spark, "budget")
+    wh.replace("bronze", "crm_sales_details", read_table(spark, root, "crm_sales_details"))
+    return load_deliveries(wh, read_table(spark, root, "sales_feed_lines"))
+
+
+def reset_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a warehouse from ``root``, set it up again without and with a reset; the rows of each table at each point."""
+    wh = fresh_warehouse(spark, "reset")
+    for table in FEED_ORDER:
+        wh.replace("bronze", table, read_table(spark, root, table))
+    load_silver(wh)
+    publish_gold(wh)
+    layers = [("bronze", t) for t in BRONZE] + [("silver", t) for t in SILVER]
+
+    def rows() -> list[int]:
+        return [spark.table(wh.qualified(layer, table)).count() for layer, table in layers]
+
+    loaded = rows()
+    set_up(wh)
+    kept = rows()
+    set_up(wh, reset=True)
+    counts = [(*names, *n) for names, *n in zip(layers, loaded, kept, rows())]
+    columns = "layer string, table_name string, rows_loaded bigint, rows_kept bigint, rows_after_reset bigint"
+    return spark.createDataFrame(counts, columns)
+
+
 def load_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver load from the raw tables in ``root``; one log row per table."""
     from goldleaf.plans.context import AS_OF
 
-    wh = _fresh_warehouse(spark, "silver")
+    wh = fresh_warehouse(spark, "silver")
     log = load_silver(wh, AS_OF, bronze=RawTables(spark, root))
     return log.filter(F.col("table_name").isNotNull()).select(
         "layer", "table_name", "status", F.col("rows").alias("rows_written"), "seconds"
@@ -298,7 +391,7 @@ def silver_table_job(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Replace one silver table from its raw table in ``root`` and read it back."""
     from goldleaf.plans.context import AS_OF
 
-    wh = _fresh_warehouse(spark, "silver")
+    wh = fresh_warehouse(spark, "silver")
     load_silver(wh, AS_OF, bronze=RawTables(spark, root), tables=[table])
     return wh.table("silver", table)
 
@@ -336,7 +429,7 @@ def silver_categories_job(spark: SparkSession, root: str) -> DataFrame:
 def _published(spark: SparkSession, root: str) -> Warehouse:
     from goldleaf.plans.context import open_silver
 
-    wh = _fresh_warehouse(spark, "gold")
+    wh = fresh_warehouse(spark, "gold")
     publish_gold(wh, silver=open_silver(spark, root))
     return wh
 
@@ -345,14 +438,14 @@ def publish_gold_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the three gold objects from the raw tables in ``root``; their row counts."""
     from goldleaf.plans.context import open_silver
 
-    wh = _fresh_warehouse(spark, "gold")
+    wh = fresh_warehouse(spark, "gold")
     return publish_gold(wh, silver=open_silver(spark, root))
 
 
 def _dimension(spark: SparkSession, root: str, name: str, build: Callable[[SilverTables], DataFrame]) -> DataFrame:
     from goldleaf.plans.context import open_silver
 
-    wh = _fresh_warehouse(spark, "gold")
+    wh = fresh_warehouse(spark, "gold")
     wh.replace("gold", name, build(open_silver(spark, root)))
     return wh.table("gold", name)
 
@@ -392,7 +485,7 @@ def materialize_fact_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     """Materialize the fact by month from the raw tables in ``root``; rows and amount per month."""
     from goldleaf.plans.context import open_star
 
-    wh = _fresh_warehouse(spark, "factmonth")
+    wh = fresh_warehouse(spark, "factmonth")
     name = materialize_fact_by_month(wh, open_star(spark, root).fact_sales())
     stored = spark.table(name)
     return stored.groupBy("order_month").agg(

@@ -35,6 +35,10 @@ MANIFEST_SCHEMA = (
 )
 
 
+# Location that the manifest gives for a dropped table.
+DROPPED = ""
+
+
 class Warehouse:
     """Versioned tables of one warehouse, registered as ``{prefix}{layer}.{table}``."""
 
@@ -95,7 +99,8 @@ class Warehouse:
             except AnalysisException:
                 rows = []
             for r in rows:
-                self._current.setdefault((r["layer"], r["table_name"]), r["location"])
+                if r["location"] != DROPPED:
+                    self._current.setdefault((r["layer"], r["table_name"]), r["location"])
             self._manifest_loaded = True
         return dict(self._current)
 
@@ -106,6 +111,32 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.location(layer, table) is not None
 
+    def _record(self, layer: str, table: str, location: str, rows: int, partition_by: Sequence[str] = ()) -> None:
+        entry = {
+            "layer": layer,
+            "table_name": table,
+            "location": location,
+            "rows": rows,
+            "committed_at": dt.datetime.now(dt.timezone.utc),
+            "partition_by": ",".join(partition_by),
+        }
+        row = self.spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in entry.items()])
+        row.write.mode("append").json(self._manifest_path())
+
+    def tables(self) -> list[tuple[str, str]]:
+        """Layer and name of every table that has a committed version."""
+        return sorted(self._committed())
+
+    def drop(self, layer: str, table: str) -> None:
+        """Take a table out of the warehouse and the catalog; its stored versions stay on storage."""
+        self._committed()
+        self._record(layer, table, DROPPED, 0)
+        self._current.pop((layer, table), None)
+        name = self.qualified(layer, table)
+        if self.spark.catalog.tableExists(name):
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
+
     # -- reads and writes ----------------------------------------------------
     def table(self, layer: str, table: str) -> DataFrame:
         location = self.location(layer, table)
@@ -140,12 +171,8 @@ class Warehouse:
         rows = int(obs.get["rows"])
         if accept is not None:
             accept()
-        committed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame(
-            [(layer, table, location, rows, committed, ",".join(partition_by))], MANIFEST_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").json(self._manifest_path())
         self._committed()
+        self._record(layer, table, location, rows, partition_by)
         self._current[(layer, table)] = location
         if register:
             self._register(layer, table, location, partitioned=bool(partition_by))

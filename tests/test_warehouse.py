@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.plans.incremental import merge_customer_batch, merge_product_batch
-from goldleaf.plans.loads import LoadFailed, load_bronze, load_log, load_silver, open_warehouse, publish_gold, rejected_lines
+from goldleaf.plans.loads import (
+    LoadFailed,
+    load_bronze,
+    load_deliveries,
+    load_log,
+    load_silver,
+    open_warehouse,
+    publish_gold,
+    rejected_lines,
+    set_up,
+)
 from goldleaf.plans.silver import silver_customers, silver_products
 from goldleaf.sources.tables import RawTables
 from goldleaf.streaming.sales_feed import await_all, start_daily_revenue, start_sales_ingest
@@ -122,6 +132,42 @@ def test_feed_over_its_error_budget_keeps_the_old_rows(spark, scratch):
     assert {(r.run_id, r.line, r["count"]) for r in kept} == {("within", "one;field", 10), ("over", "one;field", 11)}
 
 
+def test_delivered_files_replace_order_lines_within_the_budget(spark, scratch):
+    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_deliveries_")
+    good = "SO1,P1,1,20251201,20251202,20251203,10,1,10"
+    t0 = dt.datetime(2026, 1, 2, 1, 0)
+    # Made-up deliveries: one good, one with too many bad lines, the first again with a repeated line, one with a header only.
+    files = [("a", 0, [good, good, "bad"]), ("b", 1, [good, "bad", "bad", "bad"]), ("a", 2, [good, "bad", "bad"]), ("c", 3, [])]
+    rows = [(n, t0 + dt.timedelta(hours=h), i + 1, text) for n, h, body in files for i, text in enumerate(["header", *body])]
+    rows.append(rows[1])
+    lines = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no int, line string")
+    got = [(r.file_name, r.good_lines, r.rejected_lines, r.status, r.table_rows) for r in load_deliveries(wh, lines, max_errors=2).collect()]
+    assert got == [("a", 2, 1, "success", 2), ("b", 1, 3, "failed", 2), ("a", 1, 2, "success", 1), ("c", 0, 0, "success", 0)]
+    assert rejected_lines(wh).count() == 6
+    failed = load_log(wh).filter("status = 'failed' AND table_name IS NOT NULL").collect()
+    assert [r.error_class for r in failed] == ["TooManyErrors"]
+
+
+def test_reset_drops_only_the_tables_of_the_warehouse(spark, scratch):
+    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_reset_")
+    feeds = _feeds(scratch)
+    load_bronze(wh, feeds)
+    spark.sql("CREATE VIEW t_reset_gold.notes AS SELECT 1 AS n")
+    set_up(wh)
+    assert spark.table("t_reset_bronze.crm_sales_details").count() == 4
+    assert spark.table("t_reset_silver.crm_sales_details").count() == 0
+    load_silver(wh, AS_OF)
+    counts = {tuple(r) for r in publish_gold(wh).collect()}
+    set_up(wh, reset=True)
+    assert [t.name for t in spark.catalog.listTables("t_reset_gold") if not t.isTemporary] == ["notes"]
+    # Another session finds the same state, and the next load fills it as the first did.
+    again = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_reset_")
+    assert not again.exists("gold", "fact_sales") and again.table("bronze", "crm_sales_details").count() == 0
+    load_bronze(again, feeds)
+    load_silver(again, AS_OF)
+    assert {tuple(r) for r in publish_gold(again).collect()} == counts
+
+
 def _customers(spark, rows):
     return spark.createDataFrame(
         rows,
