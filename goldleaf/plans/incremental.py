@@ -21,6 +21,7 @@ from goldleaf.functions import match_key
 from goldleaf.operators.joins import fits_broadcast
 from goldleaf.operators.versions import close_versions
 from goldleaf.plans.silver import silver_customers, silver_products
+from goldleaf.session import stored
 from goldleaf.sources.warehouse import Warehouse
 
 CUSTOMER_COLUMNS = [
@@ -92,8 +93,11 @@ def merge_product_batch(history: DataFrame | None, batch: DataFrame, as_of=None)
 
     Rows are identified by product_id, so re-applying a batch replaces its
     rows with identical ones. End dates are recomputed only for version keys
-    present in the batch (next start minus one day, NULL for the latest).
+    present in the batch (next start minus one day, NULL for the latest) and
+    for those that its products had before, so that a product moved to another
+    key leaves no closed version as the last of the old one.
     """
+    batch = batch.dropDuplicates(["product_id"])
     cleaned = silver_products(batch, as_of).drop("product_end_date")
     keyed = cleaned.join(
         batch.select("product_id", match_key("product_key").alias(VERSION_KEY)), "product_id"
@@ -102,12 +106,13 @@ def merge_product_batch(history: DataFrame | None, batch: DataFrame, as_of=None)
         touched_history = keyed.filter(F.lit(False))
         untouched = None
     else:
-        touched_keys = _small_side(keyed.select(VERSION_KEY).distinct())
-        base = history.join(_small_side(keyed.select("product_id")), "product_id", "left_anti")
-        touched_history = base.join(touched_keys, base[VERSION_KEY].eqNullSafe(touched_keys[VERSION_KEY]), "left_semi")
-        untouched = base.join(
-            touched_keys, base[VERSION_KEY].eqNullSafe(touched_keys[VERSION_KEY]), "left_anti"
-        )
+        ids = _small_side(keyed.select("product_id"))
+        before = history.join(ids, "product_id", "left_semi").select(VERSION_KEY)
+        touched = _small_side(keyed.select(VERSION_KEY).union(before).distinct().toDF("__touched"))
+        same_key = F.col(VERSION_KEY).eqNullSafe(F.col("__touched"))
+        base = history.join(ids, "product_id", "left_anti")
+        touched_history = base.join(touched, same_key, "left_semi")
+        untouched = base.join(touched, same_key, "left_anti")
         touched_history = touched_history.drop("product_end_date")
     affected = keyed.unionByName(touched_history.select(*keyed.columns))
     reclosed = close_versions(
@@ -124,7 +129,22 @@ def merge_product_batch(history: DataFrame | None, batch: DataFrame, as_of=None)
 
 
 def merge_product_versions(warehouse: Warehouse, batch: DataFrame, as_of=None) -> int:
-    """Merge ``batch`` into the product history table; returns its rows."""
-    name = "crm_product_history"
-    history = warehouse.table("silver", name) if warehouse.exists("silver", name) else None
-    return warehouse.replace("silver", name, merge_product_batch(history, batch, as_of))
+    """Merge ``batch`` into ``silver.crm_product_info``; returns the table's rows.
+
+    The silver table holds the product number and category, not the raw key
+    that versions share. These keys are kept beside it, or taken from bronze
+    the first time. They are written last: a merge that stopped in between can
+    be repeated and still knows the keys that products had before.
+    """
+    table, keys = "crm_product_info", "crm_product_keys"
+    history = None
+    if warehouse.exists("silver", table):
+        if warehouse.exists("silver", keys):
+            known = warehouse.table("silver", keys)
+        else:
+            known = warehouse.table("bronze", table).select("product_id", match_key("product_key").alias(VERSION_KEY)).distinct()
+        history = warehouse.table("silver", table).join(known, "product_id", "left")
+    merged = stored(merge_product_batch(history, batch, as_of), "products")
+    rows = warehouse.replace("silver", table, merged.drop(VERSION_KEY))
+    warehouse.replace("silver", keys, merged.select("product_id", VERSION_KEY))
+    return rows

@@ -13,6 +13,10 @@ Layout::
     {root}/manifest/                       JSON rows: layer, table, location, rows, committed_at
     {root}/ops/{table}/                    append-only operational tables (load log)
 
+A table can also grow by parts: each is a folder of its own, written whole and
+then recorded with the version that it extends, once per part name. The next
+replace starts without parts, so a full reload also folds them in.
+
 Old versions are kept (they make rollback possible); removing them is left
 to the storage's retention policy.
 """
@@ -31,7 +35,8 @@ from pyspark.sql.utils import AnalysisException
 LAYERS = ("bronze", "silver", "gold")
 
 MANIFEST_SCHEMA = (
-    "layer string, table_name string, location string, rows bigint, committed_at timestamp, partition_by string"
+    "layer string, table_name string, location string, rows bigint, committed_at timestamp, partition_by string, "
+    "part string, extends string"
 )
 
 
@@ -47,6 +52,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = catalog_prefix
         self._current: dict[tuple[str, str], str] = {}
+        # Folders of the parts that extend a version, and the names of all parts that a table ever took.
+        self._parts: dict[str, dict[str, str]] = {}
+        self._taken: dict[tuple[str, str], set[str]] = {}
+        # Versions stored in folders per value of a column.
+        self._partitioned: set[str] = set()
         self._manifest_loaded = False
 
     # -- catalog -------------------------------------------------------------
@@ -64,8 +74,13 @@ class Warehouse:
             if layer in layers:
                 self._register(layer, table, location)
 
-    def _register(self, layer: str, table: str, location: str, partitioned: bool = False) -> None:
+    def _register(self, layer: str, table: str, location: str) -> None:
         name = self.qualified(layer, table)
+        partitioned = location in self._partitioned
+        parts = self._parts.get(location)
+        as_view = partitioned or bool(parts)
+        if self.spark.catalog.tableExists(name) and self._is_view(name) != as_view:
+            self._unregister(name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
         if partitioned:
             # A partitioned version is published as a view over its folder:
@@ -73,12 +88,22 @@ class Warehouse:
             # filters on the partition column prune folders), and replacing
             # the view is a single catalog change.
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+        elif parts:
+            columns = ", ".join(f"`{c}`" for c in self.spark.read.parquet(location).columns)
+            selects = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in [location, *parts.values()]]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
         elif self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.getTable(name).tableType == "VIEW"
+
+    def _unregister(self, name: str) -> None:
+        self.spark.sql(f"DROP {'VIEW' if self._is_view(name) else 'TABLE'} {name}")
+
     # -- manifest ------------------------------------------------------------
     def _manifest_path(self) -> str:
         return f"{self.root}/manifest"
@@ -89,18 +114,25 @@ class Warehouse:
             # so reading it never fails on a new warehouse.
             self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").json(self._manifest_path())
             try:
+                manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path())
+                parts = manifest.filter("part IS NOT NULL").orderBy("committed_at").collect()
                 rows = (
-                    self.spark.read.schema(MANIFEST_SCHEMA)
-                    .json(self._manifest_path())
+                    manifest.filter("part IS NULL")
                     .groupBy("layer", "table_name")
-                    .agg(F.max_by("location", F.struct("committed_at", "location")).alias("location"))
+                    .agg(F.max(F.struct("committed_at", "location", "partition_by")).alias("newest"))
+                    .select("layer", "table_name", "newest.*")
                     .collect()
                 )
             except AnalysisException:
-                rows = []
+                parts, rows = [], []
+            for r in parts:
+                self._parts.setdefault(r["extends"], {})[r["part"]] = r["location"]
+                self._taken.setdefault((r["layer"], r["table_name"]), set()).add(r["part"])
             for r in rows:
                 if r["location"] != DROPPED:
                     self._current.setdefault((r["layer"], r["table_name"]), r["location"])
+                if r["partition_by"]:
+                    self._partitioned.add(r["location"])
             self._manifest_loaded = True
         return dict(self._current)
 
@@ -111,7 +143,7 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.location(layer, table) is not None
 
-    def _record(self, layer: str, table: str, location: str, rows: int, partition_by: Sequence[str] = ()) -> None:
+    def _record(self, layer: str, table: str, location: str, rows: int, partition_by: Sequence[str] = (), **part: str) -> None:
         entry = {
             "layer": layer,
             "table_name": table,
@@ -119,6 +151,7 @@ class Warehouse:
             "rows": rows,
             "committed_at": dt.datetime.now(dt.timezone.utc),
             "partition_by": ",".join(partition_by),
+            **part,
         }
         row = self.spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in entry.items()])
         row.write.mode("append").json(self._manifest_path())
@@ -134,15 +167,44 @@ class Warehouse:
         self._current.pop((layer, table), None)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(name):
-            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-            self.spark.sql(f"DROP {kind} {name}")
+            self._unregister(name)
 
     # -- reads and writes ----------------------------------------------------
     def table(self, layer: str, table: str) -> DataFrame:
         location = self.location(layer, table)
         if location is None:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
-        return self.spark.read.parquet(location)
+        version = self.spark.read.parquet(location)
+        parts = self._parts.get(location)
+        if not parts:
+            return version
+        return version.unionByName(self.spark.read.schema(version.schema).parquet(*parts.values()))
+
+    def has_part(self, layer: str, table: str, part: str) -> bool:
+        """Whether the table ever took the part, also when a later replace has folded it in."""
+        self._committed()
+        return part in self._taken.get((layer, table), ())
+
+    def parts(self, layer: str, table: str) -> dict[str, DataFrame]:
+        """The parts that extend the current version by name, with any columns that they have beside the table's."""
+        return {name: self.spark.read.parquet(folder) for name, folder in self._parts.get(self.location(layer, table), {}).items()}
+
+    def extend(self, layer: str, table: str, df: DataFrame, part: str) -> None:
+        """Add the rows of ``df`` to the table under the name ``part``; does nothing if it has taken that part.
+
+        ``df`` may hold more columns than the table; only :meth:`parts` shows them.
+        """
+        if self.has_part(layer, table, part):
+            return
+        if not self.exists(layer, table):
+            self.replace(layer, table, df.limit(0))
+        version = self.location(layer, table)
+        folder = f"{self.root}/{layer}/{table}/p{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        self._record(layer, table, folder, 0, part=part, extends=version)
+        self._parts.setdefault(version, {})[part] = folder
+        self._taken.setdefault((layer, table), set()).add(part)
+        self._register(layer, table, version)
 
     def replace(
         self,
@@ -174,8 +236,10 @@ class Warehouse:
         self._committed()
         self._record(layer, table, location, rows, partition_by)
         self._current[(layer, table)] = location
+        if partition_by:
+            self._partitioned.add(location)
         if register:
-            self._register(layer, table, location, partitioned=bool(partition_by))
+            self._register(layer, table, location)
         return rows
 
     def recreate_tables(self, layer: str, schemas: dict) -> None:

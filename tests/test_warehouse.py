@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.plans.incremental import merge_customer_batch, merge_product_batch
+from goldleaf.plans.incremental import merge_customer_batch, merge_product_batch, merge_product_versions
 from goldleaf.plans.loads import (
     LoadFailed,
     load_bronze,
@@ -19,6 +19,8 @@ from goldleaf.plans.loads import (
     set_up,
 )
 from goldleaf.plans.silver import silver_customers, silver_products
+from goldleaf.session import stored
+from goldleaf.sources.schemas import SILVER
 from goldleaf.sources.tables import RawTables
 from goldleaf.streaming.sales_feed import await_all, start_daily_revenue, start_sales_ingest
 
@@ -148,6 +150,14 @@ def test_delivered_files_replace_order_lines_within_the_budget(spark, scratch):
     assert [r.error_class for r in failed] == ["TooManyErrors"]
 
 
+def test_partitioned_table_stays_a_view_when_the_warehouse_is_opened_again(spark, scratch):
+    root = os.path.join(scratch, "wh")
+    wh = open_warehouse(spark, root, catalog_prefix="t_parts_")
+    wh.replace("gold", "t", spark.range(4).withColumn("half", F.col("id") % 2), partition_by=["half"])
+    open_warehouse(spark, root, catalog_prefix="t_parts_")
+    assert spark.table("t_parts_gold.t").groupBy("half").count().count() == 2
+
+
 def test_reset_drops_only_the_tables_of_the_warehouse(spark, scratch):
     wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_reset_")
     feeds = _feeds(scratch)
@@ -209,11 +219,24 @@ def test_product_versions_merge_matches_full_rebuild(spark):
     expected = sorted(tuple(r) for r in silver_products(_products(spark, rows), AS_OF).drop("dwh_create_date").collect())
     history = None
     for part in ([rows[2], rows[4]], [rows[0], rows[3]], [rows[1], rows[5]], [rows[0], rows[3]]):
-        history = merge_product_batch(history, _products(spark, part), AS_OF)
+        history = stored(merge_product_batch(history, _products(spark, part), AS_OF), "history")
     got = sorted(tuple(r) for r in history.drop("dwh_create_date", "version_key").collect())
     assert got == expected
 
 
+def test_product_moved_to_another_key_reopens_the_old_one(spark, scratch):
+    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_moved_")
+    old = [(1, "AB-CD-P1", "T", 1.0, "R", D(2020, 1, 1), None), (2, "AB-CD-P1", "T", 2.0, "R", D(2021, 1, 1), None)]
+    moved = (2, "XY-ZZ-P1", "T", 2.0, "R", D(2021, 1, 1), None)
+    wh.replace("bronze", "crm_product_info", _products(spark, old))
+    load_silver(wh, AS_OF, tables=["crm_product_info"])
+    for _ in range(2):
+        assert merge_product_versions(wh, _products(spark, [moved]), AS_OF) == 2
+        got = sorted((r.product_id, r.product_category_id, r.product_end_date) for r in wh.table("silver", "crm_product_info").collect())
+        assert got == [(1, "AB_CD", None), (2, "XY_ZZ", None)]
+    assert wh.table("silver", "crm_product_info").schema.names == SILVER["crm_product_info"].names
+
+
 def _delivery(spark, folder, name, received, lines):
     rows = [(name, received, i + 1, text) for i, text in enumerate(lines)]
     spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no int, line string").coalesce(1).write.mode(
