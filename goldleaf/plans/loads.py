@@ -239,7 +239,10 @@ def load_silver(
         return bronze[t]
 
     def step(t: str) -> tuple[int, int]:
-        return warehouse.replace("silver", t, SILVER_BUILDERS[t](source(t), stamp)), 0
+        parts = list(warehouse.parts("bronze", t)) if bronze is None else []
+        rows = warehouse.replace("silver", t, SILVER_BUILDERS[t](source(t), stamp))
+        warehouse.fold("silver", t, parts)
+        return rows, 0
 
     steps = [(t, (lambda t=t: step(t))) for t in names]
     return _run_steps(warehouse, "silver", steps, run_id)
@@ -261,6 +264,7 @@ def publish_gold(warehouse: Warehouse, silver: SilverTables | None = None, run_i
     dimensions, so every surrogate key in the fact is the one stored in its
     dimension. Returns one row per object with its row count.
     """
+    parts = [] if silver else list(warehouse.parts("silver", "crm_sales_details"))
     silver = silver or silver_snapshot(warehouse)
     counts: dict[str, int] = {}
 
@@ -271,6 +275,7 @@ def publish_gold(warehouse: Warehouse, silver: SilverTables | None = None, run_i
     def fact_step() -> tuple[int, int]:
         fact = fact_sales(silver.sales, warehouse.table("gold", "dim_customers"), warehouse.table("gold", "dim_products"))
         counts["fact_sales"] = warehouse.replace("gold", "fact_sales", fact)
+        warehouse.fold("gold", "fact_sales", parts)
         return counts["fact_sales"], 0
 
     steps = [

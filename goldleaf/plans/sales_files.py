@@ -5,7 +5,7 @@ down first, then added to the bronze order lines as one part, cleaned into the
 silver table, given the published dimensions' keys in the fact, and counted in
 the monthly revenue. Every step takes a batch once, so a stopped run is
 finished by the next one and a repeated run changes nothing. A full reload of
-silver or gold should wait until a stopped run has been finished.
+silver or gold takes in the batches that the layer before it holds.
 """
 
 from __future__ import annotations

@@ -187,7 +187,15 @@ class Warehouse:
 
     def parts(self, layer: str, table: str) -> dict[str, DataFrame]:
         """The parts that extend the current version by name, with any columns that they have beside the table's."""
-        return {name: self.spark.read.parquet(folder) for name, folder in self._parts.get(self.location(layer, table), {}).items()}
+        folders = self._parts.get(self.location(layer, table), {})
+        return {name: self.spark.read.parquet(folder) for name, folder in folders.items()}
+
+    def fold(self, layer: str, table: str, parts: Sequence[str]) -> None:
+        """Note that the current version already holds the rows of ``parts``, so that they are not added again."""
+        for part in parts:
+            if not self.has_part(layer, table, part):
+                self._record(layer, table, "", 0, part=part, extends="")
+                self._taken.setdefault((layer, table), set()).add(part)
 
     def extend(self, layer: str, table: str, df: DataFrame, part: str) -> None:
         """Add the rows of ``df`` to the table under the name ``part``; does nothing if it has taken that part.

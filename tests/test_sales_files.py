@@ -62,3 +62,14 @@ def test_daily_runs_with_a_stop_equal_a_full_rebuild(spark, root, scratch):
     sales_files.apply_sales_files(again, lines, AS_OF)
     sales_files.update_monthly_revenue(again, rebuild=True)
     assert same_rows(rows_of(again.table("gold", "monthly_revenue").drop("new_lines")), expected)
+
+
+def test_reload_after_a_stopped_run_counts_its_lines_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    lines = read_table(spark, root, "sales_feed_lines")
+    warehouse = _warehouse(spark, root, scratch, "t_reload_")
+    sales_files.ingest_sales_files(warehouse, lines)
+    load_silver(warehouse, AS_OF)
+    sales_files.apply_sales_files(warehouse, lines, AS_OF)
+    bronze, silver = (warehouse.table(layer, "crm_sales_details").count() for layer in ("bronze", "silver"))
+    assert silver == bronze > read_table(spark, root, "crm_sales_details").count()
