@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from goldleaf.functions._cols import as_col
 
+# Environment variable that fixes the reporting date (ISO text) of jobs that are given none.
+REPORT_DATE = "GOLDLEAF_REPORT_DATE"
+
 
 def parse_int_date(c) -> Column:
     """A ``yyyyMMdd`` integer as a date.
@@ -64,18 +68,18 @@ def months_between_starts(later, earlier) -> Column:
     return (F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))
 
 
-def _as_date(v):
-    if isinstance(v, dt.datetime):
-        return v.date()
-    if isinstance(v, str):
-        return dt.date.fromisoformat(v[:10])
-    return v
+def _as_date(v) -> dt.date:
+    return as_timestamp(v).date()
 
 
 def as_timestamp(v) -> dt.datetime:
-    """Normalise an ``as_of`` parameter (date, datetime or ISO text) to a datetime."""
+    """Normalise an ``as_of`` parameter (date, datetime or ISO text) to a datetime.
+
+    None gives the reporting date: the environment variable in ``REPORT_DATE``
+    where it is set, which makes reruns reproducible, else the current time.
+    """
     if v is None:
-        return dt.datetime.now().replace(microsecond=0)
+        v = os.environ.get(REPORT_DATE) or dt.datetime.now().replace(microsecond=0)
     if isinstance(v, dt.datetime):
         return v
     if isinstance(v, dt.date):

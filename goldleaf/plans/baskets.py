@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators.joins import lookup
 from goldleaf.plans.context import open_silver
-from goldleaf.plans.gold import GOLD_CTES_SQL
 from goldleaf.session import stored
 
 
@@ -83,11 +82,8 @@ def association_rules_job(spark: SparkSession, root: str) -> DataFrame:
     return association_rules(open_silver(spark, root).sales)
 
 
-_BASKET_SQL = (
-    "WITH "
-    + GOLD_CTES_SQL
-    + """,
-items AS (
+_BASKET_SQL = """
+WITH items AS (
   SELECT DISTINCT sales_order_num AS o, upper(trim(sales_product_key, ' ')) AS p FROM silver_sales
   WHERE sales_product_key IS NOT NULL AND trim(sales_product_key, ' ') != ''),
 pair AS (SELECT a.p AS a, b.p AS b, count(*) AS both_orders FROM items a JOIN items b ON a.o = b.o AND a.p != b.p
@@ -95,7 +91,6 @@ pair AS (SELECT a.p AS a, b.p AS b, count(*) AS both_orders FROM items a JOIN it
 single AS (SELECT p, count(*) AS orders FROM items GROUP BY 1),
 n AS (SELECT count(DISTINCT o) AS n FROM items)
 """
-)
 
 PRODUCT_PAIR_CO_PURCHASE_SQL = _BASKET_SQL + """
 SELECT a AS product_a, b AS product_b, both_orders AS orders FROM pair WHERE a < b AND both_orders >= 20

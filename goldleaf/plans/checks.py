@@ -17,12 +17,10 @@ from goldleaf.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRO
 from goldleaf.operators.joins import present_keys
 from goldleaf.operators.versions import version_conflicts
 from goldleaf.plans.context import open_raw, open_silver, open_star
-from goldleaf.plans.gold import GOLD_CTES_SQL, Star
+from goldleaf.plans.gold import Star, sales_with_dimensions
 from goldleaf.sources.schemas import BRONZE, FEED_ORDER
 from goldleaf.sources.tables import RawTables
 
-WITH_GOLD = "WITH " + GOLD_CTES_SQL
-
 
 def check_unique(df: DataFrame, key, dimension: str) -> DataFrame:
     """Key values held by more than one row, and the NULL key when present."""
@@ -61,31 +59,36 @@ def check_dim_keys_unique_job(spark: SparkSession, root: str) -> DataFrame:
     return check_dim_keys_unique(open_star(spark, root))
 
 
-CHECK_DIM_KEYS_UNIQUE_SQL = (
-    WITH_GOLD
-    + """
+CHECK_DIM_KEYS_UNIQUE_SQL = """
 SELECT 'dim_customers' AS dimension, CAST(customer_id AS VARCHAR) AS key_value, count(*) AS rows
 FROM dim_customers GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL
 UNION ALL
 SELECT 'dim_products', product_number, count(*) FROM dim_products
 GROUP BY product_number HAVING count(*) > 1 OR product_number IS NULL
 """
-)
 
 
 def check_fact_references(star: Star) -> DataFrame:
     """Order lines whose customer or product has no dimension row, by source value."""
     sales = star.silver.sales
-    no_customer = check_references(sales, star.customer_rows(keys=False), F.col("sales_customer_id"), F.col("customer_id"))
-    no_product = check_references(
-        sales, star.product_rows(keys=False), match_key("sales_product_key"), match_key("product_number")
+    # Lines are counted per source value first, so a value with many lines reaches the join as one row.
+    lines = F.count(F.lit(1)).alias("lines")
+    no_customer = check_references(
+        sales.groupBy("sales_customer_id").agg(lines),
+        star.customer_rows(keys=False),
+        F.col("sales_customer_id"),
+        F.col("customer_id"),
     )
-    c = no_customer.groupBy(F.col("sales_customer_id").cast("string").alias("source_value")).agg(
-        F.count(F.lit(1)).alias("lines")
+    no_product = check_references(
+        sales.groupBy("sales_product_key").agg(lines),
+        star.product_rows(keys=False),
+        match_key("sales_product_key"),
+        match_key("product_number"),
     )
-    p = no_product.groupBy(F.col("sales_product_key").alias("source_value")).agg(F.count(F.lit(1)).alias("lines"))
-    return c.select(F.lit("customer").alias("side"), "*").unionByName(
-        p.select(F.lit("product").alias("side"), "*")
+    return no_customer.select(
+        F.lit("customer").alias("side"), F.col("sales_customer_id").cast("string").alias("source_value"), "lines"
+    ).unionByName(
+        no_product.select(F.lit("product").alias("side"), F.col("sales_product_key").alias("source_value"), "lines")
     )
 
 
@@ -94,9 +97,7 @@ def check_fact_references_job(spark: SparkSession, root: str) -> DataFrame:
     return check_fact_references(open_star(spark, root))
 
 
-CHECK_FACT_REFERENCES_SQL = (
-    WITH_GOLD
-    + """
+CHECK_FACT_REFERENCES_SQL = """
 SELECT 'customer' AS side, CAST(sales_customer_id AS VARCHAR) AS source_value, count(*) AS lines
 FROM silver_sales s
 WHERE NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_id = s.sales_customer_id)
@@ -108,7 +109,6 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_products d
                   WHERE upper(rtrim(d.product_number, ' ')) = upper(rtrim(s.sales_product_key, ' ')))
 GROUP BY 2
 """
-)
 
 
 def check_amount_rule(sales: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -137,9 +137,7 @@ def check_amount_rule_job(spark: SparkSession, root: str) -> DataFrame:
     return check_amount_rule(open_silver(spark, root).sales)
 
 
-CHECK_AMOUNT_RULE_SQL = (
-    WITH_GOLD
-    + """
+CHECK_AMOUNT_RULE_SQL = """
 SELECT sales_order_num, sales_product_key, sales_customer_id, sales_sales, sales_quantity, sales_price,
        CASE WHEN sales_sales IS NULL OR sales_price IS NULL OR sales_quantity IS NULL THEN 'missing'
             ELSE 'mismatch' END AS reason
@@ -147,7 +145,6 @@ FROM silver_sales
 WHERE sales_sales IS NULL OR sales_price IS NULL OR sales_quantity IS NULL
    OR abs(sales_sales - sales_price * sales_quantity) > 1e-9 * greatest(1.0, abs(sales_sales))
 """
-)
 
 
 # Code columns and the values their decoders accept (trimmed, upper-cased).
@@ -198,17 +195,21 @@ WHERE trim(gen, ' ') != '' AND upper(trim(gen, ' ')) NOT IN ('M', 'F', 'MALE', '
 
 
 def check_sales_grain(star: Star) -> DataFrame:
-    """Orders whose line count differs between the clean lines and the fact."""
-    silver = star.silver.sales.groupBy(F.col("sales_order_num").alias("order_number")).agg(
-        F.count(F.lit(1)).alias("silver_lines")
+    """Orders whose line count differs between the clean lines and the fact.
+
+    A line becomes one fact row for each pair of its customer and product
+    rows. So each line is given its numbers of matches, and one pass over the
+    lines counts both sides.
+    """
+    rows = F.count(F.lit(1)).alias("rows")
+    customers = star.customer_rows(keys=False).groupBy("customer_id").agg(rows)
+    products = star.product_rows(keys=False).groupBy(match_key("product_number").alias("product_number")).agg(rows)
+    lines = sales_with_dimensions(star.silver.sales, customers, products, ["rows"], ["rows"])
+    fact_rows = F.coalesce(F.col("c_rows"), F.lit(1)) * F.coalesce(F.col("p_rows"), F.lit(1))
+    counted = lines.groupBy(F.col("sales_order_num").alias("order_number")).agg(
+        F.count(F.lit(1)).alias("silver_lines"), F.sum(fact_rows).alias("fact_lines")
     )
-    fact = star.facts().groupBy(F.col("order_number").alias("__o")).agg(F.count(F.lit(1)).alias("fact_lines"))
-    joined = silver.join(fact, silver["order_number"].eqNullSafe(fact["__o"]), "full")
-    return joined.select(
-        F.coalesce(F.col("order_number"), F.col("__o")).alias("order_number"),
-        F.coalesce(F.col("silver_lines"), F.lit(0)).cast("long").alias("silver_lines"),
-        F.coalesce(F.col("fact_lines"), F.lit(0)).cast("long").alias("fact_lines"),
-    ).filter(F.col("silver_lines") != F.col("fact_lines"))
+    return counted.filter(F.col("silver_lines") != F.col("fact_lines"))
 
 
 def check_sales_grain_job(spark: SparkSession, root: str) -> DataFrame:
@@ -216,17 +217,14 @@ def check_sales_grain_job(spark: SparkSession, root: str) -> DataFrame:
     return check_sales_grain(open_star(spark, root))
 
 
-CHECK_SALES_GRAIN_SQL = (
-    WITH_GOLD
-    + """,
-s AS (SELECT sales_order_num AS order_number, count(*) AS n FROM silver_sales GROUP BY 1),
+CHECK_SALES_GRAIN_SQL = """
+WITH s AS (SELECT sales_order_num AS order_number, count(*) AS n FROM silver_sales GROUP BY 1),
 f AS (SELECT order_number, count(*) AS n FROM fact_sales GROUP BY 1)
 SELECT coalesce(s.order_number, f.order_number) AS order_number, coalesce(s.n, 0) AS silver_lines,
        coalesce(f.n, 0) AS fact_lines
 FROM s FULL JOIN f ON s.order_number IS NOT DISTINCT FROM f.order_number
 WHERE coalesce(s.n, 0) != coalesce(f.n, 0)
 """
-)
 
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
@@ -315,17 +313,14 @@ def erp_orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return erp_orphan_rows(silver.customers, silver.demographics, silver.locations)
 
 
-ERP_ORPHAN_ROWS_SQL = (
-    WITH_GOLD
-    + """,
-k AS (SELECT DISTINCT upper(rtrim(customer_key, ' ')) AS k FROM silver_customers WHERE customer_key IS NOT NULL)
+ERP_ORPHAN_ROWS_SQL = """
+WITH k AS (SELECT DISTINCT upper(rtrim(customer_key, ' ')) AS k FROM silver_customers WHERE customer_key IS NOT NULL)
 SELECT 'demographics' AS source, cid, count(*) AS rows FROM silver_demographics d
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.k = upper(rtrim(d.cid, ' '))) GROUP BY cid
 UNION ALL
 SELECT 'locations', cid, count(*) FROM silver_locations l
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.k = upper(rtrim(l.cid, ' '))) GROUP BY cid
 """
-)
 
 
 def product_version_issues(raw_products: DataFrame) -> DataFrame:
@@ -379,9 +374,7 @@ def layer_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return layer_reconciliation(open_raw(spark, root).crm_sales_details, open_star(spark, root))
 
 
-LAYER_RECONCILIATION_SQL = (
-    WITH_GOLD
-    + """
+LAYER_RECONCILIATION_SQL = """
 SELECT 'bronze' AS layer, count(*) AS rows, sum(sales_sales) AS amount,
        count(*) - count(sales_sales) AS null_amounts, count(DISTINCT sales_order_num) AS orders
 FROM crm_sales_details
@@ -392,7 +385,6 @@ UNION ALL
 SELECT 'gold', count(*), sum(sales_amount), count(*) - count(sales_amount), count(DISTINCT order_number)
 FROM fact_sales
 """
-)
 
 
 def bronze_column_profile(raw: RawTables) -> DataFrame:

@@ -25,7 +25,7 @@ from goldleaf.functions import match_key, prefer_source
 from goldleaf.operators.joins import BROADCAST_BYTES, fits_broadcast, hot_keys, lookup
 from goldleaf.operators.keys import surrogate_key
 from goldleaf.operators.shaping import current_versions, project_rename
-from goldleaf.plans.silver import SILVER_CTES_SQL, SilverTables
+from goldleaf.plans.silver import SilverTables
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -205,17 +205,20 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.silver.sales, self.dim_customers, self.dim_products)
 
-    def facts(self, customer_cols: Sequence[str] = (), product_cols: Sequence[str] = (), keys: bool = False):
+    def facts(self, customer_cols: Sequence[str] = (), product_cols: Sequence[str] = ()) -> DataFrame:
         """Fact measures plus ``c_*`` and ``p_*`` dimension columns.
 
         Columns: order_number, order_date, shipping_date, due_date, price,
         quantity, sales_amount, c_customer_id (NULL without a customer row),
         p_product_number (NULL without a product row) and the requested
-        columns. With ``keys`` the surrogate keys are numbered and
-        ``c_customer_key``/``p_product_key`` can be requested.
+        columns. A dimension is numbered only if its surrogate key is requested.
         """
         lines = sales_with_dimensions(
-            self.silver.sales, self.customer_rows(keys), self.product_rows(keys), customer_cols, product_cols
+            self.silver.sales,
+            self.customer_rows(keys="customer_key" in customer_cols),
+            self.product_rows(keys="product_key" in product_cols),
+            customer_cols,
+            product_cols,
         )
         extra = [c for c in lines.columns if c.startswith("c_") or c.startswith("p_")]
         return lines.select(
@@ -228,58 +231,3 @@ class Star:
             F.col("sales_sales").alias("sales_amount"),
             *extra,
         )
-
-
-# DuckDB statement of the gold objects, following the silver expressions.
-# Ties in the surrogate-key order are broken by the remaining columns, as in
-# the Spark jobs.
-GOLD_CTES_SQL = (
-    SILVER_CTES_SQL
-    + """,
-customer_profile AS (
-  SELECT c.customer_id, c.customer_key AS customer_number, c.customer_firstname AS first_name,
-         c.customer_lastname AS last_name, l.cntry AS country, c.customer_marital_status AS marital_status,
-         d.bdate AS birthdate, c.customer_create_date AS create_date,
-         CASE WHEN lower(c.customer_gender) = 'unknown' THEN coalesce(d.gen, 'Unknown')
-              ELSE c.customer_gender END AS gender
-  FROM silver_customers c
-  LEFT JOIN silver_demographics d ON upper(rtrim(c.customer_key, ' ')) = upper(rtrim(d.cid, ' '))
-  LEFT JOIN silver_locations l ON upper(rtrim(c.customer_key, ' ')) = upper(rtrim(l.cid, ' '))
-),
-dim_customers AS (
-  SELECT customer_id, customer_number, first_name, last_name, country, marital_status, birthdate, create_date,
-         CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-              first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST,
-              birthdate NULLS FIRST, create_date NULLS FIRST, gender NULLS FIRST) AS BIGINT) AS customer_key,
-         gender
-  FROM customer_profile
-),
-current_products AS (
-  SELECT p.product_id, p.product_key AS product_number, p.product_name, p.product_category_id AS category_id,
-         c.cat AS category, c.subcat AS subcategory, c.maintenance, p.product_cost AS cost, p.product_line,
-         p.product_start_date AS start_date
-  FROM silver_products p
-  LEFT JOIN silver_categories c ON upper(rtrim(p.product_category_id, ' ')) = upper(rtrim(c.id, ' '))
-  WHERE p.product_end_date IS NULL
-),
-dim_products AS (
-  SELECT *, CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_id NULLS FIRST,
-              product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST,
-              category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST, cost NULLS FIRST,
-              product_line NULLS FIRST) AS BIGINT) AS product_key
-  FROM current_products
-),
-fact_sales AS (
-  SELECT s.sales_order_num AS order_number, p.product_key, c.customer_key, s.sales_order_date AS order_date,
-         s.sales_ship_date AS shipping_date, s.sales_due_date AS due_date, s.sales_price AS price,
-         s.sales_quantity AS quantity, s.sales_sales AS sales_amount
-  FROM silver_sales s
-  LEFT JOIN dim_customers c ON s.sales_customer_id = c.customer_id
-  LEFT JOIN dim_products p ON upper(rtrim(s.sales_product_key, ' ')) = upper(rtrim(p.product_number, ' '))
-)
-"""
-)
-
-DIM_CUSTOMERS_SQL = "WITH " + GOLD_CTES_SQL + " SELECT * FROM dim_customers"
-DIM_PRODUCTS_SQL = "WITH " + GOLD_CTES_SQL + " SELECT * FROM dim_products"
-FACT_SALES_SQL = "WITH " + GOLD_CTES_SQL + " SELECT * FROM fact_sales"

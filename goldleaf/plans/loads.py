@@ -22,6 +22,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.functions.dates import as_timestamp
 from goldleaf.plans.gold import dim_customers, dim_products, fact_sales
 from goldleaf.plans.silver import SILVER_BUILDERS, SilverTables
 from goldleaf.sources.feeds import parse_feed, parse_sales_lines
@@ -223,12 +224,12 @@ def load_silver(
     run_id: str | None = None,
     tables: list[str] | None = None,
 ) -> DataFrame:
-    """Rebuild the silver tables from bronze, stamped with ``as_of`` (default now).
+    """Rebuild the silver tables from bronze, stamped with ``as_of`` (default: the reporting date).
 
     ``bronze`` defaults to the warehouse's bronze tables; raw tables read
     elsewhere can be passed instead.
     """
-    stamp = as_of or _now()
+    stamp = as_timestamp(as_of)
     names = tables or list(SILVER_BUILDERS)
 
     def source(t: str) -> DataFrame:
@@ -382,10 +383,8 @@ def reset_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver load from the raw tables in ``root``; one log row per table."""
-    from goldleaf.plans.context import AS_OF
-
     wh = fresh_warehouse(spark, "silver")
-    log = load_silver(wh, AS_OF, bronze=RawTables(spark, root))
+    log = load_silver(wh, bronze=RawTables(spark, root))
     return log.filter(F.col("table_name").isNotNull()).select(
         "layer", "table_name", "status", F.col("rows").alias("rows_written"), "seconds"
     )
@@ -393,10 +392,8 @@ def load_silver_job(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_table_job(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Replace one silver table from its raw table in ``root`` and read it back."""
-    from goldleaf.plans.context import AS_OF
-
     wh = fresh_warehouse(spark, "silver")
-    load_silver(wh, AS_OF, bronze=RawTables(spark, root), tables=[table])
+    load_silver(wh, bronze=RawTables(spark, root), tables=[table])
     return wh.table("silver", table)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from goldleaf.functions import month_start, months_between_starts, whole_years
 from goldleaf.functions.dates import as_timestamp
 from goldleaf.operators.keys import surrogate_key
-from goldleaf.plans.context import AS_OF, open_star
+from goldleaf.plans.context import open_star
 from goldleaf.session import stored
 from goldleaf.plans.gold import Star
 from goldleaf.plans.reports import customer_order_summary
@@ -42,7 +42,7 @@ SEED = 7
 # Segments
 
 
-def customer_segments_kmeans(star: Star, as_of=AS_OF, k: int = 4) -> DataFrame:
+def customer_segments_kmeans(star: Star, as_of=None, k: int = 4) -> DataFrame:
     """Segment per customer with an order date; segment ids are 0..k-1."""
     day = as_timestamp(as_of).date()
     rfm = (
@@ -96,7 +96,7 @@ CHURN_FEATURES = [
 ]
 
 
-def churn_frame(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
+def churn_frame(star: Star, as_of=None, window_days: int = 180) -> DataFrame:
     """Population, features (history before the cutoff only) and label per customer."""
     day = as_timestamp(as_of).date()
     cutoff = day - dt.timedelta(days=window_days)
@@ -129,7 +129,7 @@ def churn_frame(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
     return labelled.drop("__active")
 
 
-def churn_prediction(star: Star, as_of=AS_OF, window_days: int = 180) -> DataFrame:
+def churn_prediction(star: Star, as_of=None, window_days: int = 180) -> DataFrame:
     """Probability per customer of no order in the ``window_days`` before ``as_of``."""
     frame = churn_frame(star, as_of, window_days)
     workflow = Pipeline(
@@ -234,6 +234,8 @@ def monthly_units(star: Star) -> DataFrame:
     monthly = facts.groupBy(F.col("p_category").alias("category"), month_start("order_date").alias("month")).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units")
     )
+    # One small table feeds the calendar, the trend and the season.
+    monthly = stored(monthly, "months")
     span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     if span["lo"] is None:
         return monthly
@@ -322,7 +324,7 @@ def monthly_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 # Lifetime value
 
 
-def customer_lifetime_value(star: Star, as_of=AS_OF, horizon_days: int = 365) -> DataFrame:
+def customer_lifetime_value(star: Star, as_of=None, horizon_days: int = 365) -> DataFrame:
     """Expected revenue per customer over the next ``horizon_days``.
 
     A buy-till-you-die style estimate from each customer's own history

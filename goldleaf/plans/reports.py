@@ -12,8 +12,9 @@ customer or product holding a large share of the lines is collapsed in
 every task first. Per-customer windows run on per-customer-and-day (or
 month) aggregates, never on raw lines.
 
-``*_SQL`` constants state the same reports in DuckDB SQL over the raw
-tables; tests compare the two.
+``*_SQL`` constants state the same reports in DuckDB SQL over the silver
+tables (``silver_sales``, ...) and the star schema, for the reporting date
+2026-01-01; tests compare the two.
 """
 
 from __future__ import annotations
@@ -27,11 +28,9 @@ from goldleaf.functions import match_key, month_start, months_between_starts, wh
 from goldleaf.functions.dates import as_timestamp
 from goldleaf.operators.joins import lookup, present_keys
 from goldleaf.operators.ranking import count_below, top_k_with_ties
-from goldleaf.plans.context import AS_OF, open_silver, open_star
+from goldleaf.plans.context import open_silver, open_star
 from goldleaf.session import stored
-from goldleaf.plans.gold import GOLD_CTES_SQL, Star
-
-WITH_GOLD = "WITH " + GOLD_CTES_SQL
+from goldleaf.plans.gold import Star
 
 
 def _revenue() -> F.Column:
@@ -91,10 +90,8 @@ def sales_by_country_category_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_country_category(open_star(spark, root))
 
 
-SALES_BY_COUNTRY_CATEGORY_SQL = (
-    WITH_GOLD
-    + """
-,x AS (
+SALES_BY_COUNTRY_CATEGORY_SQL = """
+WITH x AS (
   SELECT c.country, p.category, f.*
   FROM fact_sales f
   LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
@@ -103,7 +100,6 @@ SELECT country, category, sum(sales_amount) AS revenue, CAST(sum(quantity) AS BI
        count(DISTINCT order_number) AS orders, count(*) AS lines
 FROM x GROUP BY country, category
 """
-)
 
 
 # ---------------------------------------------------------------------------
@@ -123,15 +119,12 @@ def monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue(open_star(spark, root))
 
 
-MONTHLY_REVENUE_SQL = (
-    WITH_GOLD
-    + """
-,x AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL)
+MONTHLY_REVENUE_SQL = """
+WITH x AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL)
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales_amount) AS revenue,
        CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_number) AS orders, count(*) AS lines
 FROM x GROUP BY 1
 """
-)
 
 
 def revenue_by_product_line_year(star: Star) -> DataFrame:
@@ -147,16 +140,13 @@ def revenue_by_product_line_year_job(spark: SparkSession, root: str) -> DataFram
     return revenue_by_product_line_year(open_star(spark, root))
 
 
-REVENUE_BY_PRODUCT_LINE_YEAR_SQL = (
-    WITH_GOLD
-    + """
-,x AS (SELECT p.product_line, f.* FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+REVENUE_BY_PRODUCT_LINE_YEAR_SQL = """
+WITH x AS (SELECT p.product_line, f.* FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
       WHERE f.order_date IS NOT NULL)
 SELECT product_line, CAST(year(order_date) AS INTEGER) AS order_year, sum(sales_amount) AS revenue,
        CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines
 FROM x GROUP BY 1, 2
 """
-)
 
 
 def category_yoy_growth(star: Star) -> DataFrame:
@@ -165,14 +155,10 @@ def category_yoy_growth(star: Star) -> DataFrame:
     yearly = facts.groupBy(F.col("p_category").alias("category"), F.year("order_date").alias("order_year")).agg(
         F.coalesce(_revenue(), F.lit(0.0)).alias("revenue")
     )
-    prev = yearly.select(
-        F.col("category").alias("__pc"), (F.col("order_year") + 1).alias("__py"), F.col("revenue").alias("prev_revenue")
-    )
-    joined = yearly.join(
-        prev, F.col("category").eqNullSafe(F.col("__pc")) & (F.col("order_year") == F.col("__py")), "left"
-    )
+    year_before = Window.partitionBy("category").orderBy("order_year").rangeBetween(-1, -1)
+    paired = yearly.withColumn("prev_revenue", F.max("revenue").over(year_before))
     growth = F.try_divide(F.col("revenue") - F.col("prev_revenue"), F.nullif(F.col("prev_revenue"), F.lit(0.0)))
-    return joined.select("category", "order_year", "revenue", "prev_revenue", growth.alias("growth"))
+    return paired.select("category", "order_year", "revenue", "prev_revenue", growth.alias("growth"))
 
 
 def category_yoy_growth_job(spark: SparkSession, root: str) -> DataFrame:
@@ -180,10 +166,8 @@ def category_yoy_growth_job(spark: SparkSession, root: str) -> DataFrame:
     return category_yoy_growth(open_star(spark, root))
 
 
-CATEGORY_YOY_GROWTH_SQL = (
-    WITH_GOLD
-    + """
-,y AS (SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
+CATEGORY_YOY_GROWTH_SQL = """
+WITH y AS (SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year,
              coalesce(sum(f.sales_amount), 0.0) AS revenue
       FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
       WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
@@ -191,7 +175,6 @@ SELECT a.category, a.order_year, a.revenue, b.revenue AS prev_revenue,
        (a.revenue - b.revenue) / nullif(b.revenue, 0.0) AS growth
 FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
 """
-)
 
 
 # ---------------------------------------------------------------------------
@@ -216,8 +199,8 @@ def customer_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_order_summary(open_star(spark, root))
 
 
-_CUSTOMER_FACTS_SQL = """,
-cf AS (SELECT c.customer_id, c.customer_number, c.birthdate, c.gender AS c_gender, f.*
+_CUSTOMER_FACTS_SQL = """
+WITH cf AS (SELECT c.customer_id, c.customer_number, c.birthdate, c.gender AS c_gender, f.*
        FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key),
 summary AS (
   SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
@@ -226,10 +209,10 @@ summary AS (
   FROM cf GROUP BY customer_id)
 """
 
-CUSTOMER_ORDER_SUMMARY_SQL = WITH_GOLD + _CUSTOMER_FACTS_SQL + "SELECT * FROM summary"
+CUSTOMER_ORDER_SUMMARY_SQL = _CUSTOMER_FACTS_SQL + "SELECT * FROM summary"
 
 
-def rfm_scores(star: Star, as_of=AS_OF) -> DataFrame:
+def rfm_scores(star: Star, as_of=None) -> DataFrame:
     """Recency, frequency, monetary value and 1-5 scores.
 
     A score counts the customers strictly below (or, for recency, above) a
@@ -278,8 +261,7 @@ def rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 RFM_SCORES_SQL = (
-    WITH_GOLD
-    + _CUSTOMER_FACTS_SQL
+    _CUSTOMER_FACTS_SQL
     + """,
 b AS (SELECT customer_id, CAST(DATE '2026-01-01' - last_order_date AS INTEGER) AS recency_days,
              orders AS frequency, coalesce(revenue, 0.0) AS monetary
@@ -312,15 +294,10 @@ def cohort_retention(star: Star) -> DataFrame:
     tagged = months.withColumn("cohort_month", first).withColumn(
         "months_since", months_between_starts(F.col("month"), F.col("cohort_month")).cast("int")
     )
-    sizes = (
-        tagged.filter(F.col("months_since") == 0)
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
-        .withColumnRenamed("cohort_month", "__cm")
-    )
     active = tagged.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
-    out = lookup(active, sizes, F.col("cohort_month"), F.col("__cm"))
-    return out.select(
+    # Everyone in a cohort bought in its first month, so that month's row holds the size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
         "cohort_month",
         "months_since",
         "cohort_size",
@@ -341,8 +318,7 @@ cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM cm GROUP BY 1)
 """
 
 COHORT_RETENTION_SQL = (
-    WITH_GOLD
-    + _CUSTOMER_FACTS_SQL
+    _CUSTOMER_FACTS_SQL
     + ","
     + _CUSTOMER_MONTHS_SQL.lstrip()
     + """,
@@ -378,8 +354,7 @@ def new_vs_returning_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 NEW_VS_RETURNING_REVENUE_SQL = (
-    WITH_GOLD
-    + _CUSTOMER_FACTS_SQL
+    _CUSTOMER_FACTS_SQL
     + ","
     + _CUSTOMER_MONTHS_SQL.lstrip()
     + """
@@ -409,8 +384,7 @@ def running_revenue_by_customer_job(spark: SparkSession, root: str) -> DataFrame
 
 
 RUNNING_REVENUE_BY_CUSTOMER_SQL = (
-    WITH_GOLD
-    + _CUSTOMER_FACTS_SQL
+    _CUSTOMER_FACTS_SQL
     + """,
 d AS (SELECT customer_id, order_date, coalesce(sum(sales_amount), 0.0) AS day_revenue
       FROM cf WHERE order_date IS NOT NULL GROUP BY 1, 2)
@@ -439,8 +413,7 @@ def top_customers_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 TOP_CUSTOMERS_BY_REVENUE_SQL = (
-    WITH_GOLD
-    + _CUSTOMER_FACTS_SQL
+    _CUSTOMER_FACTS_SQL
     + """,
 c AS (SELECT customer_id, min(customer_number) AS customer_number,
              coalesce(sum(sales_amount), 0.0) AS revenue, count(DISTINCT order_number) AS orders
@@ -453,7 +426,7 @@ SELECT * FROM r WHERE rank <= 10
 
 def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` products (dimension rows) with the highest revenue, ties at the cut kept."""
-    facts = star.facts(product_cols=["product_key", "product_name"], keys=True).filter(
+    facts = star.facts(product_cols=["product_key", "product_name"]).filter(
         F.col("p_product_key").isNotNull()
     )
     per = facts.groupBy(
@@ -471,19 +444,16 @@ def top_products_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return top_products_by_revenue(open_star(spark, root))
 
 
-TOP_PRODUCTS_BY_REVENUE_SQL = (
-    WITH_GOLD
-    + """
-,p AS (SELECT f.product_key, d.product_number, d.product_name, coalesce(sum(f.sales_amount), 0.0) AS revenue
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH p AS (SELECT f.product_key, d.product_number, d.product_name, coalesce(sum(f.sales_amount), 0.0) AS revenue
       FROM fact_sales f JOIN dim_products d ON f.product_key = d.product_key
       GROUP BY 1, 2, 3),
 r AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM p)
 SELECT * FROM r WHERE rank <= 10
 """
-)
 
 
-def sales_by_age_band_gender(star: Star, as_of=AS_OF) -> DataFrame:
+def sales_by_age_band_gender(star: Star, as_of=None) -> DataFrame:
     """Distinct customers and revenue per ten-year age band (at ``as_of``) and gender."""
     facts = star.facts(customer_cols=["birthdate", "gender"]).filter(F.col("c_customer_id").isNotNull())
     age = whole_years(F.col("c_birthdate"), as_of)
@@ -499,8 +469,7 @@ def sales_by_age_band_gender_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 SALES_BY_AGE_BAND_GENDER_SQL = (
-    WITH_GOLD
-    + _CUSTOMER_FACTS_SQL
+    _CUSTOMER_FACTS_SQL
     + """,
 a AS (SELECT * FROM cf)
 SELECT CAST(10 * floor((year(DATE '2026-01-01') - year(birthdate)
@@ -537,15 +506,12 @@ def margin_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     return margin_by_category(open_star(spark, root))
 
 
-MARGIN_BY_CATEGORY_SQL = (
-    WITH_GOLD
-    + """
-,g AS (SELECT p.category, sum(f.sales_amount) AS revenue, sum(f.quantity * p.cost) AS cost
+MARGIN_BY_CATEGORY_SQL = """
+WITH g AS (SELECT p.category, sum(f.sales_amount) AS revenue, sum(f.quantity * p.cost) AS cost
       FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1)
 SELECT category, revenue, cost, revenue - cost AS margin, (revenue - cost) / nullif(revenue, 0.0) AS margin_pct
 FROM g
 """
-)
 
 
 def shipping_lead_times(star: Star) -> DataFrame:
@@ -572,17 +538,14 @@ def shipping_lead_times_job(spark: SparkSession, root: str) -> DataFrame:
     return shipping_lead_times(open_star(spark, root))
 
 
-SHIPPING_LEAD_TIMES_SQL = (
-    WITH_GOLD
-    + """
-,x AS (SELECT p.category, CAST(f.shipping_date - f.order_date AS INTEGER) AS d
+SHIPPING_LEAD_TIMES_SQL = """
+WITH x AS (SELECT p.category, CAST(f.shipping_date - f.order_date AS INTEGER) AS d
       FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
       WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL)
 SELECT category, count(*) AS lines, avg(d) AS avg_days, min(d) AS min_days, max(d) AS max_days,
        count(CASE WHEN d < 0 THEN 1 END) AS shipped_before_order
 FROM x GROUP BY 1
 """
-)
 
 
 def approx_amount_quantiles_by_category(star: Star, accuracy: int = 10_000) -> DataFrame:
@@ -629,17 +592,12 @@ def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return order_totals(open_silver(spark, root).sales)
 
 
-WITH_SILVER = WITH_GOLD  # the gold CTEs include the silver ones
-
-ORDER_TOTALS_SQL = (
-    WITH_SILVER
-    + """
+ORDER_TOTALS_SQL = """
 SELECT sales_order_num AS order_number, count(*) AS lines, CAST(sum(sales_quantity) AS BIGINT) AS units,
        sum(sales_sales) AS amount, min(sales_order_date) AS order_date,
        count(DISTINCT sales_customer_id) AS customers
 FROM silver_sales GROUP BY 1
 """
-)
 
 
 def late_shipments(sales: DataFrame) -> DataFrame:
@@ -659,17 +617,14 @@ def late_shipments_job(spark: SparkSession, root: str) -> DataFrame:
     return late_shipments(open_silver(spark, root).sales)
 
 
-LATE_SHIPMENTS_SQL = (
-    WITH_SILVER
-    + """
-,x AS (SELECT * FROM silver_sales
+LATE_SHIPMENTS_SQL = """
+WITH x AS (SELECT * FROM silver_sales
       WHERE sales_order_date IS NOT NULL AND sales_ship_date IS NOT NULL AND sales_due_date IS NOT NULL)
 SELECT CAST(date_trunc('month', sales_order_date) AS DATE) AS month, count(*) AS lines,
        count(CASE WHEN sales_ship_date > sales_due_date THEN 1 END) AS late_lines,
        count(CASE WHEN sales_ship_date > sales_due_date THEN 1 END) / count(*) AS late_share
 FROM x GROUP BY 1
 """
-)
 
 
 def daily_revenue_anomalies(sales: DataFrame, window_days: int = 28, threshold: float = 3.0) -> DataFrame:
@@ -683,6 +638,7 @@ def daily_revenue_anomalies(sales: DataFrame, window_days: int = 28, threshold:
     daily = dated.groupBy(F.col("sales_order_date").alias("order_date")).agg(
         F.coalesce(F.sum("sales_sales"), F.lit(0.0)).alias("revenue")
     )
+    daily = stored(daily, "days")
     span = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("__day"))
     series = calendar.join(daily, calendar["__day"] == daily["order_date"], "left").select(
@@ -709,10 +665,8 @@ def daily_revenue_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_revenue_anomalies(open_silver(spark, root).sales)
 
 
-DAILY_REVENUE_ANOMALIES_SQL = (
-    WITH_SILVER
-    + """
-,d AS (SELECT sales_order_date AS order_date, coalesce(sum(sales_sales), 0.0) AS revenue
+DAILY_REVENUE_ANOMALIES_SQL = """
+WITH d AS (SELECT sales_order_date AS order_date, coalesce(sum(sales_sales), 0.0) AS revenue
       FROM silver_sales WHERE sales_order_date IS NOT NULL GROUP BY 1),
 cal AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS order_date
         FROM d),
@@ -723,7 +677,6 @@ t AS (SELECT order_date, revenue,
 SELECT order_date, revenue, trailing_mean, trailing_std, (revenue - trailing_mean) / trailing_std AS z
 FROM t WHERE n = 28 AND trailing_std > 0 AND abs(revenue - trailing_mean) > 3 * trailing_std
 """
-)
 
 
 def _product(c: str = "sales_product_key") -> F.Column:
@@ -746,24 +699,24 @@ def product_price_dispersion_job(spark: SparkSession, root: str) -> DataFrame:
     return product_price_dispersion(open_silver(spark, root).sales)
 
 
-PRODUCT_PRICE_DISPERSION_SQL = (
-    WITH_SILVER
-    + """
-,x AS (SELECT upper(trim(sales_product_key, ' ')) AS product_number, sales_price FROM silver_sales
+PRODUCT_PRICE_DISPERSION_SQL = """
+WITH x AS (SELECT upper(trim(sales_product_key, ' ')) AS product_number, sales_price FROM silver_sales
       WHERE sales_product_key IS NOT NULL AND sales_price IS NOT NULL)
 SELECT product_number, count(*) AS lines, count(DISTINCT sales_price) AS distinct_prices,
        min(sales_price) AS min_price, max(sales_price) AS max_price
 FROM x GROUP BY 1
 """
-)
 
 
-def approx_distinct_customers_by_product(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct buyers per product from HyperLogLog++ sketches (relative std. error ``rsd``)."""
+def approx_distinct_customers_by_product(sales: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct buyers per product from HyperLogLog sketches of ``2**log_size`` cells (standard error 0.8% at 14).
+
+    A sketch stays as small as its set, so rare products cost little.
+    """
     lines = sales.filter(F.col("sales_product_key").isNotNull() & F.col("sales_customer_id").isNotNull())
     return lines.groupBy(_product().alias("product_number")).agg(
         _lines().alias("lines"),
-        F.approx_count_distinct("sales_customer_id", rsd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sales_customer_id", F.lit(log_size))).cast("double").alias("approx_customers"),
     )
 
 
@@ -780,8 +733,8 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     the allowed error).
     """
     lines = sales.filter(F.col("sales_product_key").isNotNull()).select(_product().alias("product_number"))
-    counts = lines.groupBy("product_number").agg(F.count(F.lit(1)).alias("__c"))
-    n = lines.count()
+    counts = stored(lines.groupBy("product_number").agg(F.count(F.lit(1)).alias("__c")), "products")
+    n = counts.agg(F.sum("__c")).first()[0] or 0
     return counts.filter(F.col("__c") >= F.lit(share * n)).select(
         "product_number", F.col("__c").cast("double").alias("approx_lines")
     )
@@ -826,9 +779,7 @@ def sales_cost_as_of_order_date_job(spark: SparkSession, root: str) -> DataFrame
     return sales_cost_as_of_order_date(silver.sales, silver.products)
 
 
-SALES_COST_AS_OF_ORDER_DATE_SQL = (
-    WITH_SILVER
-    + """
+SALES_COST_AS_OF_ORDER_DATE_SQL = """
 SELECT s.sales_order_num, s.sales_product_key, s.sales_order_date, p.product_id, p.product_cost AS cost,
        s.sales_sales - s.sales_quantity * p.product_cost AS margin
 FROM silver_sales s
@@ -837,7 +788,6 @@ LEFT JOIN silver_products p
  AND p.product_start_date <= s.sales_order_date
  AND (p.product_end_date IS NULL OR s.sales_order_date <= p.product_end_date)
 """
-)
 
 
 def inactive_customers(silver_customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -854,14 +804,11 @@ def inactive_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return inactive_customers(silver.customers, silver.sales)
 
 
-INACTIVE_CUSTOMERS_SQL = (
-    WITH_GOLD
-    + """
-,x AS (SELECT DISTINCT customer_id, customer_number, create_date FROM dim_customers)
+INACTIVE_CUSTOMERS_SQL = """
+WITH x AS (SELECT DISTINCT customer_id, customer_number, create_date FROM dim_customers)
 SELECT * FROM x WHERE customer_id NOT IN (SELECT sales_customer_id FROM silver_sales
                                           WHERE sales_customer_id IS NOT NULL)
 """
-)
 
 
 def unsold_products(star: Star) -> DataFrame:
@@ -878,15 +825,12 @@ def unsold_products_job(spark: SparkSession, root: str) -> DataFrame:
     return unsold_products(open_star(spark, root))
 
 
-UNSOLD_PRODUCTS_SQL = (
-    WITH_GOLD
-    + """
-,sold AS (SELECT DISTINCT upper(rtrim(sales_product_key, ' ')) AS k FROM silver_sales
+UNSOLD_PRODUCTS_SQL = """
+WITH sold AS (SELECT DISTINCT upper(rtrim(sales_product_key, ' ')) AS k FROM silver_sales
          WHERE sales_product_key IS NOT NULL)
 SELECT product_id, product_number, category, start_date FROM dim_products d
 WHERE NOT EXISTS (SELECT 1 FROM sold WHERE sold.k = upper(rtrim(d.product_number, ' ')))
 """
-)
 
 
 def valid_sales(star: Star) -> DataFrame:
@@ -910,15 +854,12 @@ def valid_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return valid_sales(open_star(spark, root))
 
 
-VALID_SALES_SQL = (
-    WITH_GOLD
-    + """
+VALID_SALES_SQL = """
 SELECT * FROM fact_sales
 WHERE customer_key IS NOT NULL AND product_key IS NOT NULL AND order_date IS NOT NULL
   AND quantity > 0 AND price > 0 AND sales_amount > 0
   AND abs(sales_amount - price * quantity) <= 1e-9 * sales_amount
 """
-)
 
 
 def sales_rollup_country_category_year(star: Star) -> DataFrame:
@@ -940,10 +881,8 @@ def sales_rollup_country_category_year_job(spark: SparkSession, root: str) -> Da
     return sales_rollup_country_category_year(open_star(spark, root))
 
 
-SALES_ROLLUP_COUNTRY_CATEGORY_YEAR_SQL = (
-    WITH_GOLD
-    + """
-,x AS (SELECT c.country, p.category, CAST(year(f.order_date) AS INTEGER) AS order_year, f.sales_amount
+SALES_ROLLUP_COUNTRY_CATEGORY_YEAR_SQL = """
+WITH x AS (SELECT c.country, p.category, CAST(year(f.order_date) AS INTEGER) AS order_year, f.sales_amount
       FROM fact_sales f
       LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
       LEFT JOIN dim_products p ON f.product_key = p.product_key)
@@ -952,7 +891,6 @@ SELECT country, category, order_year,
        sum(sales_amount) AS revenue, count(*) AS lines
 FROM x GROUP BY ROLLUP (country, category, order_year)
 """
-)
 
 
 # ---------------------------------------------------------------------------
@@ -969,10 +907,8 @@ def sales_by_subcategory_month_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_subcategory_month(open_star(spark, root))
 
 
-SALES_BY_SUBCATEGORY_MONTH_SQL = (
-    WITH_GOLD
-    + """
-,x AS (SELECT p.category, p.subcategory, f.*
+SALES_BY_SUBCATEGORY_MONTH_SQL = """
+WITH x AS (SELECT p.category, p.subcategory, f.*
        FROM fact_sales f
        LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
        LEFT JOIN dim_products p ON f.product_key = p.product_key)
@@ -980,7 +916,6 @@ SELECT category, subcategory, CAST(date_trunc('month', order_date) AS DATE) AS m
        CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_number) AS orders, count(*) AS lines
 FROM x GROUP BY 1, 2, 3
 """
-)
 
 
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
@@ -1006,14 +941,11 @@ def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_size_distribution(open_silver(spark, root).sales)
 
 
-BASKET_SIZE_DISTRIBUTION_SQL = (
-    WITH_GOLD
-    + """
-,o AS (SELECT sales_order_num, CAST(date_trunc('month', min(sales_order_date)) AS DATE) AS month,
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH o AS (SELECT sales_order_num, CAST(date_trunc('month', min(sales_order_date)) AS DATE) AS month,
               count(DISTINCT CASE WHEN upper(trim(sales_product_key, ' ')) != ''
                                   THEN upper(trim(sales_product_key, ' ')) END) AS products,
               sum(sales_sales) AS amount
        FROM silver_sales GROUP BY 1)
 SELECT month, products, count(*) AS orders, sum(amount) AS amount FROM o GROUP BY 1, 2
 """
-)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.dates import month_start
 from goldleaf.operators.joins import fits_broadcast
-from goldleaf.plans.context import AS_OF
 from goldleaf.plans.gold import fact_sales
 from goldleaf.plans.loads import fresh_warehouse, load_silver, publish_gold
 from goldleaf.plans.silver import silver_sales
@@ -128,7 +127,7 @@ def apply_sales_files_job(spark: SparkSession, root: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, "daily")
     for table in FEED_ORDER:
         warehouse.replace("bronze", table, read_table(spark, root, table))
-    load_silver(warehouse, AS_OF)
+    load_silver(warehouse)
     publish_gold(warehouse)
-    apply_sales_files(warehouse, read_table(spark, root, "sales_feed_lines"), AS_OF)
+    apply_sales_files(warehouse, read_table(spark, root, "sales_feed_lines"))
     return warehouse.table("gold", REVENUE)

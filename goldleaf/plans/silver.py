@@ -190,90 +190,3 @@ class SilverTables:
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> SilverTables:
         return cls({name: (lambda name=name: tables[name]) for name in SILVER_BUILDERS})
-
-
-# DuckDB statement of the silver rules over the raw tables, as common table
-# expressions; used by tests to check the Spark jobs. as_of is 2026-01-01.
-SILVER_CTES_SQL = """
-silver_customers AS (
-  SELECT customer_id,
-         trim(customer_key, ' ') AS customer_key,
-         trim(customer_firstname, ' ') AS customer_firstname,
-         trim(customer_lastname, ' ') AS customer_lastname,
-         CASE upper(trim(customer_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
-              ELSE 'Unknown' END AS customer_marital_status,
-         CASE upper(trim(customer_gender, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
-              ELSE 'Unknown' END AS customer_gender,
-         customer_create_date,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM (
-    SELECT *, row_number() OVER (
-             PARTITION BY customer_id
-             ORDER BY customer_create_date DESC NULLS LAST, customer_key NULLS FIRST,
-                      customer_firstname NULLS FIRST, customer_lastname NULLS FIRST,
-                      customer_marital_status NULLS FIRST, customer_gender NULLS FIRST) AS rn
-    FROM crm_customer_info WHERE customer_id IS NOT NULL)
-  WHERE rn = 1
-),
-silver_products AS (
-  SELECT product_id,
-         substr(trim(product_key, ' '), 7) AS product_key,
-         replace(substr(trim(product_key, ' '), 1, 5), '-', '_') AS product_category_id,
-         trim(product_name, ' ') AS product_name,
-         coalesce(product_cost, 0.0) AS product_cost,
-         CASE upper(trim(product_line, ' ')) WHEN 'R' THEN 'Road' WHEN 'M' THEN 'Mountain'
-              WHEN 'T' THEN 'Touring' WHEN 'S' THEN 'Other Sales' ELSE 'Unknown' END AS product_line,
-         product_start_date,
-         CAST(lead(product_start_date) OVER (
-                PARTITION BY upper(rtrim(product_key, ' '))
-                ORDER BY product_start_date NULLS FIRST, product_id) - 1 AS DATE) AS product_end_date,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_product_info
-),
-silver_sales AS (
-  SELECT trim(sales_order_num, ' ') AS sales_order_num,
-         trim(sales_product_key, ' ') AS sales_product_key,
-         sales_customer_id,
-         CASE WHEN length(CAST(sales_order_date AS VARCHAR)) = 8
-              THEN try_strptime(CAST(sales_order_date AS VARCHAR), '%Y%m%d')::DATE END AS sales_order_date,
-         CASE WHEN length(CAST(sales_ship_date AS VARCHAR)) = 8
-              THEN try_strptime(CAST(sales_ship_date AS VARCHAR), '%Y%m%d')::DATE END AS sales_ship_date,
-         CASE WHEN length(CAST(sales_due_date AS VARCHAR)) = 8
-              THEN try_strptime(CAST(sales_due_date AS VARCHAR), '%Y%m%d')::DATE END AS sales_due_date,
-         CASE WHEN sales_sales IS NULL OR sales_sales <= 0 OR sales_sales != sales_quantity * abs(sales_price)
-              THEN sales_quantity * abs(sales_price) ELSE sales_sales END AS sales_sales,
-         sales_quantity,
-         CASE WHEN sales_price IS NULL OR sales_price <= 0
-              THEN abs(sales_sales) / nullif(sales_quantity, 0) ELSE sales_price END AS sales_price,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_sales_details
-),
-silver_demographics AS (
-  SELECT CASE WHEN upper(substr(cid, 1, 3)) = 'NAS' THEN substr(cid, 4) ELSE cid END AS cid,
-         CASE WHEN bdate <= DATE '2026-01-01' THEN bdate END AS bdate,
-         CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-              WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'Unknown' END AS gen,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12
-),
-silver_locations AS (
-  SELECT replace(cid, '-', '') AS cid,
-         CASE WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-              WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany'
-              WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'Unknown'
-              ELSE trim(cntry, ' ') END AS cntry,
-         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101
-),
-silver_categories AS (
-  SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_px_cat_g1v2
-)
-"""
-
-SILVER_CUSTOMERS_SQL = "WITH " + SILVER_CTES_SQL + " SELECT * FROM silver_customers"
-SILVER_PRODUCTS_SQL = "WITH " + SILVER_CTES_SQL + " SELECT * FROM silver_products"
-SILVER_SALES_SQL = "WITH " + SILVER_CTES_SQL + " SELECT * FROM silver_sales"
-SILVER_DEMOGRAPHICS_SQL = "WITH " + SILVER_CTES_SQL + " SELECT * FROM silver_demographics"
-SILVER_LOCATIONS_SQL = "WITH " + SILVER_CTES_SQL + " SELECT * FROM silver_locations"
-SILVER_CATEGORIES_SQL = "WITH " + SILVER_CTES_SQL + " SELECT * FROM silver_categories"

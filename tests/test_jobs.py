@@ -15,17 +15,10 @@ def odd(data_dir):
     return f"{data_dir}/odd"
 
 
-def _silver_sales_sql():
-    from goldleaf.plans.silver import SILVER_CTES_SQL
-
-    return "WITH " + SILVER_CTES_SQL
-
-
-def test_approx_distinct_customers_within_five_percent(spark, odd):
+def test_approx_distinct_customers_within_five_percent(spark, odd, warehouse_sql):
     got = {r["product_number"]: (r["lines"], r["approx_customers"]) for r in reports.approx_distinct_customers_by_product_job(spark, odd).collect()}
-    exact = duck(odd, RAW_TABLES).execute(
-        _silver_sales_sql()
-        + """ SELECT upper(trim(sales_product_key, ' ')), count(*), count(DISTINCT sales_customer_id) FROM silver_sales
+    exact = warehouse_sql(odd).execute(
+        """SELECT upper(trim(sales_product_key, ' ')), count(*), count(DISTINCT sales_customer_id) FROM silver_sales
               WHERE sales_product_key IS NOT NULL AND sales_customer_id IS NOT NULL GROUP BY 1"""
     ).fetchall()
     assert len(got) == len(exact)
@@ -55,11 +48,10 @@ def test_approx_quantiles_rank_error(spark, odd):
             assert at_or_below >= q * n - 0.01 * n
 
 
-def test_approx_top_products_bounds(spark, odd):
+def test_approx_top_products_bounds(spark, odd, warehouse_sql):
     got = {r["product_number"]: r["approx_lines"] for r in reports.approx_top_products_job(spark, odd).collect()}
-    counts = duck(odd, RAW_TABLES).execute(
-        _silver_sales_sql()
-        + """ SELECT upper(trim(sales_product_key, ' ')), count(*) FROM silver_sales
+    counts = warehouse_sql(odd).execute(
+        """SELECT upper(trim(sales_product_key, ' ')), count(*) FROM silver_sales
               WHERE sales_product_key IS NOT NULL GROUP BY 1"""
     ).fetchall()
     n = sum(c for _, c in counts)

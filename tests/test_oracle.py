@@ -1,13 +1,14 @@
 """Each job that has a statement in SQL, compared with DuckDB over the same tables.
 
-Run on the small scale and on the copy with NULLs, repeated rows and
+The statements read the raw tables, the silver tables and the star schema. What
+these hold is tested against rows worked out by hand in ``test_star.py``. Run on the small scale and on the copy with NULLs, repeated rows and
 repeated keys.
 """
 
 import pytest
 
-from goldleaf.plans import baskets, checks, gold, identity, loads, reports, silver
-from helpers import RAW_TABLES, duck, norm, rows_of, same_rows
+from goldleaf.plans import baskets, checks, identity, reports
+from helpers import norm, rows_of, same_rows
 
 CASES = [
     (reports.sales_by_country_category_job, reports.SALES_BY_COUNTRY_CATEGORY_SQL),
@@ -45,15 +46,6 @@ CASES = [
     (checks.erp_orphan_rows_job, checks.ERP_ORPHAN_ROWS_SQL),
     (checks.product_version_issues_job, checks.PRODUCT_VERSION_ISSUES_SQL),
     (checks.layer_reconciliation_job, checks.LAYER_RECONCILIATION_SQL),
-    (loads.silver_customers_job, silver.SILVER_CUSTOMERS_SQL),
-    (loads.silver_products_job, silver.SILVER_PRODUCTS_SQL),
-    (loads.silver_sales_job, silver.SILVER_SALES_SQL),
-    (loads.silver_demographics_job, silver.SILVER_DEMOGRAPHICS_SQL),
-    (loads.silver_locations_job, silver.SILVER_LOCATIONS_SQL),
-    (loads.silver_categories_job, silver.SILVER_CATEGORIES_SQL),
-    (loads.dim_customers_job, gold.DIM_CUSTOMERS_SQL),
-    (loads.dim_products_job, gold.DIM_PRODUCTS_SQL),
-    (loads.fact_sales_job, gold.FACT_SALES_SQL),
     (identity.customer_identity_clusters_job, identity.CUSTOMER_IDENTITY_CLUSTERS_SQL),
     (baskets.product_pair_co_purchase_job, baskets.PRODUCT_PAIR_CO_PURCHASE_SQL),
     (baskets.association_rules_job, baskets.ASSOCIATION_RULES_SQL),
@@ -62,10 +54,10 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, data_dir, scale, job, sql):
+def test_job_matches_sql(spark, data_dir, warehouse_sql, scale, job, sql):
     root = f"{data_dir}/{scale}"
     got = job(spark, root)
-    result = duck(root, RAW_TABLES).execute(sql)
+    result = warehouse_sql(root).execute(sql)
     assert got.columns == [d[0] for d in result.description]
     expected = sorted(
         [tuple(norm(v) for v in r) for r in result.fetchall()],

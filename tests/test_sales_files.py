@@ -7,7 +7,6 @@ from helpers import rows_of, same_rows
 from pyspark.sql import functions as F
 
 from goldleaf.plans import sales_files
-from goldleaf.plans.context import AS_OF
 from goldleaf.plans.gold import Star
 from goldleaf.plans.loads import load_silver, open_warehouse, publish_gold
 from goldleaf.plans.reports import monthly_revenue
@@ -26,7 +25,7 @@ def _warehouse(spark, root, scratch, prefix):
     warehouse = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix=prefix)
     for table in BRONZE:
         warehouse.replace("bronze", table, read_table(spark, root, table))
-    load_silver(warehouse, AS_OF)
+    load_silver(warehouse)
     publish_gold(warehouse)
     return warehouse
 
@@ -36,17 +35,17 @@ def test_daily_runs_with_a_stop_equal_a_full_rebuild(spark, root, scratch):
     delivered = good_sales_lines(first_deliveries(lines).dropDuplicates(["file_name", "line_no"]))
     raw = {t: read_table(spark, root, t) for t in BRONZE}
     raw["crm_sales_details"] = raw["crm_sales_details"].unionByName(delivered.select(*BRONZE["crm_sales_details"].names))
-    rebuilt = Star(SilverTables.from_tables({t: build(raw[t], AS_OF) for t, build in SILVER_BUILDERS.items()}))
+    rebuilt = Star(SilverTables.from_tables({t: build(raw[t]) for t, build in SILVER_BUILDERS.items()}))
     expected = rows_of(monthly_revenue(rebuilt))
 
     warehouse = _warehouse(spark, root, scratch, "t_daily_")
     first_file = lines.agg(F.min("file_name")).first()[0]
-    sales_files.apply_sales_files(warehouse, lines.filter(F.col("file_name") == first_file), AS_OF)
+    sales_files.apply_sales_files(warehouse, lines.filter(F.col("file_name") == first_file))
     # This run stops after bronze; another session finishes it.
     sales_files.ingest_sales_files(warehouse, lines)
     again = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_daily_")
     for _ in range(2):
-        sales_files.apply_sales_files(again, lines, AS_OF)
+        sales_files.apply_sales_files(again, lines)
         stored = again.table("gold", "monthly_revenue")
         assert same_rows(rows_of(stored.drop("new_lines")), expected)
     new = again.parts("gold", "fact_sales").values()
@@ -57,9 +56,9 @@ def test_daily_runs_with_a_stop_equal_a_full_rebuild(spark, root, scratch):
     assert table.count() == raw["crm_sales_details"].count()
     assert same_rows(rows_of(sales_files.delivered_sales(again)), rows_of(delivered.drop("received_at")))
     # A full reload folds the parts in and keeps every line.
-    load_silver(again, AS_OF)
+    load_silver(again)
     publish_gold(again)
-    sales_files.apply_sales_files(again, lines, AS_OF)
+    sales_files.apply_sales_files(again, lines)
     sales_files.update_monthly_revenue(again, rebuild=True)
     assert same_rows(rows_of(again.table("gold", "monthly_revenue").drop("new_lines")), expected)
 
@@ -69,7 +68,7 @@ def test_reload_after_a_stopped_run_counts_its_lines_once(spark, data_dir, scrat
     lines = read_table(spark, root, "sales_feed_lines")
     warehouse = _warehouse(spark, root, scratch, "t_reload_")
     sales_files.ingest_sales_files(warehouse, lines)
-    load_silver(warehouse, AS_OF)
-    sales_files.apply_sales_files(warehouse, lines, AS_OF)
+    load_silver(warehouse)
+    sales_files.apply_sales_files(warehouse, lines)
     bronze, silver = (warehouse.table(layer, "crm_sales_details").count() for layer in ("bronze", "silver"))
     assert silver == bronze > read_table(spark, root, "crm_sales_details").count()
