@@ -1,145 +1,51 @@
 """Streaming ingestion of delivered daily sales files.
 
-Deliveries land as files of text lines (file name, arrival time, line number,
-line) in a folder. Structured Streaming picks up new files in arrival order;
-a stateful step keyed by file name keeps only the earliest delivery of each
-name, so a re-delivered file is skipped however much later it comes. Lines
-are then parsed against the raw sales schema; good lines go to one sink and
-rejected lines, with their reason, to a quarantine sink.
-
-Every sink is Spark's file sink with its own checkpoint: progress, the
-per-file-name state and the sink's commit log survive a stop or a lost
-executor, and a restarted query continues without losing or repeating a
-line. Readers of a sink folder see only committed batches.
-
-The same machinery serves three jobs: appending typed raw lines to the
-bronze sales table (run incrementally with ``availableNow``), appending
-cleaned silver lines, and a continuously updated daily revenue table.
+Deliveries land in a folder as Parquet files of text lines (file name, arrival
+time, line number, line). One stream picks up new files, oldest first, and
+carries each micro-batch through the warehouse: good lines to the bronze and
+silver order lines, rejected lines with their reason to a quarantine table, and
+the batch's totals to the revenue per day.
+
+Of a file delivered several times the first delivery counts, however much later
+the others come; the warehouse keeps the list of files. Every table takes a
+micro-batch once, under a name made from the checkpoint and the batch number.
+So a stream that was stopped at any point goes on without losing or repeating a
+line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from goldleaf.plans.silver import clean_sales_columns
-from goldleaf.sources.feeds import parse_sales_lines
-from goldleaf.sources.schemas import BRONZE
+from goldleaf.operators.joins import fits_broadcast
+from goldleaf.plans.sales_files import QUARANTINE, SALES
+from goldleaf.plans.silver import clean_sales_columns, load_stamp
+from goldleaf.sources.feeds import DELIVERY, parse_sales_lines
+from goldleaf.sources.schemas import BRONZE, SILVER
 from goldleaf.sources.warehouse import Warehouse
 
 LINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no int, line string"
-_STATE_SCHEMA = "first_received long"
-
-
-def read_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivered lines from Parquet files in ``folder``, oldest file first."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Keep only the earliest delivery per file name (streaming, stateful).
-
-    The state per file name is its first arrival time. The function is
-    defined inside so that it ships to the Python workers by value.
-    """
-
-    def keep_first_delivery(
-        key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
-        arrivals = batch["received_at"].astype("datetime64[us]").astype("int64")
-        if state.exists:
-            (first,) = state.get
-        else:
-            first = int(arrivals.min())
-            state.update((first,))
-        yield batch[arrivals == first]
-
-    return lines.groupBy("file_name").applyInPandasWithState(
-        keep_first_delivery,
-        outputStructType=LINE_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Good lines as (file_name, line_no, nine raw sales fields)."""
-    parsed = parse_sales_lines(lines)
-    return parsed.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", *BRONZE["crm_sales_details"].names
-    )
-
-
-def cleaned_lines(lines: DataFrame) -> DataFrame:
-    """Good lines cleaned by the silver order-line rules, with file_name and line_no."""
-    good = typed_lines(lines)
-    return good.select("file_name", "line_no", *clean_sales_columns(good))
-
+FILES = "streamed_files"
+FILES_SCHEMA = "file_name string, received_at timestamp_ntz"
+DAILY = "daily_revenue"
+DAILY_CHANGES = "daily_revenue_changes"
+LINE = ["file_name", "line_no"]
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Rejected lines of a delivery stream with their reason."""
-    parsed = parse_sales_lines(lines)
-    return parsed.filter(F.col("reason").isNotNull()).select(
-        "file_name", "received_at", "line_no", "line", "reason"
-    )
 
+def counted_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines of ``lines`` that belong to the first delivery of their file, each once.
 
-def _to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .queryName(name)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def start_sales_ingest(
-    spark: SparkSession,
-    deliveries: str,
-    table: str,
-    quarantine: str,
-    checkpoint: str,
-    cleaned: bool = False,
-    available_now: bool = True,
-    files_per_batch: int = 8,
-) -> list[StreamingQuery]:
-    """Start the good-line and quarantine streams over the delivery folder.
-
-    ``cleaned`` writes silver-cleaned lines instead of typed raw lines. With
-    ``available_now`` the queries process every delivery present and stop,
-    which makes an incremental batch job; rerunning picks up only new files.
-    Files are taken oldest first, ``files_per_batch`` at a time; two
-    deliveries of one name in the same batch are resolved by arrival time.
+    Files not seen before enter the warehouse's list with their earliest arrival.
     """
-    shape = cleaned_lines if cleaned else typed_lines
-    lines = first_deliveries(read_deliveries(spark, deliveries, files_per_batch))
-    good = _to_files(shape(lines), table, f"{checkpoint}/lines", available_now, f"lines_{abs(hash(table))}")
-    lines_again = first_deliveries(read_deliveries(spark, deliveries, files_per_batch))
-    bad = _to_files(
-        rejected_lines(lines_again), quarantine, f"{checkpoint}/rejects", available_now, f"rejects_{abs(hash(quarantine))}"
-    )
-    return [good, bad]
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish (``availableNow`` runs stop by themselves)."""
-    for q in queries:
-        q.awaitTermination()
+    warehouse.append_ops(FILES, warehouse.spark.createDataFrame([], FILES_SCHEMA))
+    first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    new = first.join(warehouse.ops(FILES, FILES_SCHEMA), "file_name", "left_anti")
+    warehouse.append_ops(FILES, new.coalesce(1))
+    known = warehouse.ops(FILES, FILES_SCHEMA)
+    taken = lines.join(F.broadcast(known) if fits_broadcast(known) else known, DELIVERY, "left_semi")
+    return taken.dropDuplicates([*DELIVERY, "line_no"])
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -155,31 +61,59 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_revenue(
-    spark: SparkSession,
-    cleaned_table: str,
+def take_batch(warehouse: Warehouse, lines: DataFrame, part: str, as_of=None) -> None:
+    """Carry delivered lines into every table under the name ``part``; tables that have it are left as they are."""
+    # Good and rejected lines are written from one parse.
+    parsed = parse_sales_lines(counted_deliveries(warehouse, lines)).persist()
+    good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
+    warehouse.extend("bronze", QUARANTINE, parsed.filter(bad).select(*DELIVERY, "line_no", "line", "reason"), part)
+    warehouse.extend("bronze", SALES, parsed.filter(good).select(*LINE, *BRONZE[SALES].names), part)
+    parsed.unpersist()
+    raw = warehouse.parts("bronze", SALES).get(part)
+    if raw is None:  # a reload has folded the batch into the tables
+        return
+    cleaned = raw.select(*LINE, *clean_sales_columns(raw), load_stamp(as_of).alias("dwh_create_date"))
+    warehouse.extend("silver", SALES, cleaned, part)
+    warehouse.extend("gold", DAILY_CHANGES, daily_revenue(cleaned), part)
+    totals = [F.sum(c).alias(c) for c in ("lines", "units", "revenue")]
+    warehouse.replace("gold", DAILY, warehouse.table("gold", DAILY_CHANGES).groupBy("order_date").agg(*totals))
+
+
+def start_sales_stream(
     warehouse: Warehouse,
+    deliveries: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int | None = None,
+    as_of=None,
 ) -> StreamingQuery:
-    """Keep ``gold.daily_revenue`` up to date from the cleaned-line table.
+    """Start the stream from the folder ``deliveries`` into ``warehouse``.
 
-    The aggregation state lives in the checkpoint; after each batch the full
-    result replaces the table as a new version, so readers never see a
-    partial update and a replayed batch writes the same result again.
+    With ``available_now`` it takes every delivery present and stops, which
+    makes an incremental batch job. ``files_per_batch`` bounds a micro-batch;
+    without it, all files that wait are taken together.
     """
-    schema = spark.read.parquet(cleaned_table).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(cleaned_table)
+    for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
+        if not warehouse.exists(layer, SALES):
+            warehouse.recreate_tables(layer, {SALES: schemas[SALES]})
+    source = warehouse.spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace("gold", "daily_revenue", batch)
+    def take(batch: DataFrame, number: int) -> None:
+        take_batch(warehouse, batch, f"{checkpoint}/{number}", as_of)
 
-    writer = (
-        daily_revenue(source)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+    writer = source.parquet(deliveries).writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def streamed_sales(warehouse: Warehouse) -> DataFrame:
+    """The cleaned order lines that came with delivered files since silver was last reloaded, with file and line number."""
+    columns = [*LINE, *(c for c in SILVER[SALES].names if c != "dwh_create_date")]
+    source = [F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no")]
+    out = warehouse.table("silver", SALES).limit(0).select("*", *source).select(*columns)
+    for part in warehouse.parts("silver", SALES).values():
+        out = out.unionByName(part.select(*columns))
+    return out

@@ -20,9 +20,9 @@ from goldleaf.plans.loads import (
 )
 from goldleaf.plans.silver import silver_customers, silver_products
 from goldleaf.session import stored
-from goldleaf.sources.schemas import SILVER
+from goldleaf.sources.schemas import BRONZE, SILVER
 from goldleaf.sources.tables import RawTables
-from goldleaf.streaming.sales_feed import await_all, start_daily_revenue, start_sales_ingest
+from goldleaf.streaming.sales_feed import start_sales_stream, streamed_sales, take_batch
 
 D = dt.date
 AS_OF = dt.datetime(2026, 1, 1)
@@ -246,21 +246,56 @@ def _delivery(spark, folder, name, received, lines):
 
 def test_streaming_ingest_once_per_file_with_restart(spark, scratch):
     head = "h1,h2,h3,h4,h5,h6,h7,h8,h9"
-    src, table, quarantine, ckpt = (os.path.join(scratch, x) for x in ("src", "table", "quarantine", "ckpt"))
+    src, checkpoint, root = (os.path.join(scratch, x) for x in ("src", "checkpoint", "wh"))
     t0 = dt.datetime(2026, 1, 2, 1, 0)
+
+    def run():
+        # Opened anew each time, as after a restart.
+        wh = open_warehouse(spark, root, catalog_prefix="t_stream_")
+        start_sales_stream(wh, src, checkpoint, files_per_batch=1).awaitTermination()
+        return wh
+
     # Made-up delivered files; f1 is delivered twice with different content.
     _delivery(spark, src, "f1.csv", t0, [head, "SO1,P1,1,20251201,20251202,20251203,10,1,10\r", "bad,line"])
-    await_all(start_sales_ingest(spark, src, table, quarantine, ckpt, cleaned=True))
+    run()
     _delivery(spark, src, "f2.csv", t0 + dt.timedelta(hours=1), [head, "SO2,P1,1,20251130,20251202,20251203,,2,5"])
     _delivery(spark, src, "f1.csv", t0 + dt.timedelta(hours=2), [head, "SO9,P9,9,20251201,20251202,20251203,10,1,10"])
-    await_all(start_sales_ingest(spark, src, table, quarantine, ckpt, cleaned=True))
-    got = sorted((r["file_name"], r["sales_order_num"], r["sales_sales"]) for r in spark.read.parquet(table).collect())
-    assert got == [("f1.csv", "SO1", 10.0), ("f2.csv", "SO2", 10.0)]
-    assert [(r["file_name"], r["reason"]) for r in spark.read.parquet(quarantine).collect()] == [("f1.csv", "field_count")]
-    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_stream_")
-    start_daily_revenue(spark, table, wh, os.path.join(scratch, "ckpt_daily")).awaitTermination()
+    run()
+    # The rest of the first delivery, in a file and a batch of its own.
+    late = [(t0, "f1.csv", 4, "SO3,P1,1,20251201,20251202,20251203,7,1,7")]
+    spark.createDataFrame(late, "received_at timestamp_ntz, file_name string, line_no int, line string").write.mode("append").parquet(src)
+    wh = run()
+    got = sorted((r["file_name"], r["line_no"], r["sales_order_num"], r["sales_sales"]) for r in streamed_sales(wh).collect())
+    assert got == [("f1.csv", 2, "SO1", 10.0), ("f1.csv", 4, "SO3", 7.0), ("f2.csv", 2, "SO2", 10.0)]
+    assert wh.table("silver", "crm_sales_details").count() == wh.table("bronze", "crm_sales_details").count() == 3
+    bad = wh.table("bronze", "rejected_sales_lines").collect()
+    assert [(r["file_name"], r["reason"]) for r in bad] == [("f1.csv", "field_count")]
     daily = sorted(tuple(r) for r in wh.table("gold", "daily_revenue").collect())
-    assert daily == [(D(2025, 11, 30), 1, 2, 10.0), (D(2025, 12, 1), 1, 1, 10.0)]
+    assert daily == [(D(2025, 11, 30), 1, 2, 10.0), (D(2025, 12, 1), 2, 2, 17.0)]
+
+
+def test_stream_batch_stopped_half_way_is_finished_once(spark, scratch, monkeypatch):
+    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_half_")
+    for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
+        wh.recreate_tables(layer, {"crm_sales_details": schemas["crm_sales_details"]})
+    # A made-up delivery.
+    rows = [("f", dt.datetime(2026, 1, 2), n, "SO1,P1,1,20251201,20251202,20251203,10,1,10") for n in range(1, 4)]
+    lines = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no int, line string")
+    extend = wh.extend
+
+    def stopped(layer, *rest):
+        if layer == "silver":
+            raise RuntimeError("stopped")
+        extend(layer, *rest)
+
+    monkeypatch.setattr(wh, "extend", stopped)
+    with pytest.raises(RuntimeError):
+        take_batch(wh, lines, "b0")
+    monkeypatch.undo()
+    for _ in range(2):
+        take_batch(wh, lines, "b0")
+    assert streamed_sales(wh).count() == wh.table("bronze", "crm_sales_details").count() == 2
+    assert [tuple(r) for r in wh.table("gold", "daily_revenue").collect()] == [(D(2025, 12, 1), 2, 2, 20.0)]
 
 
 def test_raw_tables_read_with_fixed_schema(spark, data_dir):
