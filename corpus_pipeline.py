@@ -30,8 +30,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest ``doc_id``; documents without words stay."""
-    groups = group_near_copies(docs)
+    """One document of each group of near copies, the one with the smallest ``doc_id``; documents without words stay.
+
+    Near copies share at least 80% of their five-word shingles.
+    """
+    groups = group_near_copies(docs, shingle=5, percent=80)
     copies = stored(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
     return docs.join(sized(copies, 16), "doc_id", "left_anti").select(docs.columns)
 

@@ -1,9 +1,9 @@
 """Groups of near copies: an exact join of documents on the Jaccard similarity of their word shingles.
 
-A document is the set of its distinct runs of four words. Two documents are
-linked when their sets share at least 85% of their union; groups are the
-connected components of the links. 1 - similarity is a metric, so sets can be
-compared by way of pivots:
+A document is the set of its distinct runs of ``shingle`` words. Two documents
+are linked when their sets share at least ``percent`` of 100 parts of their
+union; groups are the connected components of the links. 1 - similarity is a
+metric, so sets can be compared by way of pivots:
 
 1. Equal sets are one class, and only one document of each class goes on.
 2. Unrelated texts are all at distance 1 from each other, where pivots cannot
@@ -17,7 +17,7 @@ compared by way of pivots:
    sets are already connected is finished, so a large group of near copies is
    never expanded into pairs.
 
-No step drops, caps or samples candidates. A text with fewer than four words is
+No step drops, caps or samples candidates. A text with fewer words than that is
 one shingle; a text without words, or null, has none and is linked to nothing.
 Shingles are told apart by 52 bits and classes by 64 bits of hashes.
 """
@@ -35,12 +35,6 @@ from goldleaf.llm.tables import add_columns, read, sized, slices, stored
 from goldleaf.llm.words import mixed, sequences, words_of
 from goldleaf.operators.graph import connected_components
 
-SHINGLE = 4
-#: Linked: 100 * intersection >= PERCENT * union.
-PERCENT = 85
-REACH = 1 - PERCENT / 100
-#: Sets of fewer shingles can differ in one at most, and are matched by leaving one out.
-SMALL = 13
 #: Each size class holds sets up to this many times its smallest size.
 CLASS = 1.5
 #: Parts of the hash range that a region's sketch covers.
@@ -52,12 +46,12 @@ PIVOTS, ROUNDS = 8, 3
 _HASH_BITS = 52
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingles of all texts, and the bounds of each text's."""
     found, bounds = [], [np.zeros(1, np.int64)]
     for at in range(0, len(column), 1 << 64 - _HASH_BITS):
         part = column.slice(at, 1 << 64 - _HASH_BITS)
-        rows, hashes = sequences(words_of(part), SHINGLE)
+        rows, hashes = sequences(words_of(part), shingle)
         keys = np.sort(rows.astype(np.uint64) << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS))
         if len(keys):
             keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
@@ -73,27 +67,33 @@ def set_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def region_keys(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def least_union(differences: int, percent: int) -> int:
+    """Size of the smallest union of two linked sets with so many shingles in one of them only."""
+    return -(-100 * differences // (100 - percent))
+
+
+def region_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Set number, region key and sketch for every region that a set belongs to.
 
     The sketches of linked sets differ in less than ``RING`` bits in at least
     one region that they share. The lowest bit of a key tells that it has a sketch.
     """
     sizes = np.diff(bounds)
-    out = [_small_keys(values, bounds, sizes)]
-    low = SMALL
-    while len(sizes) and low <= sizes.max() / (1 - REACH):
+    # Below this size, linked sets differ in one shingle at most, and are matched by leaving one out.
+    low = least_union(2, percent) - 1
+    out = [_small_keys(values, bounds, sizes, least_union(1, percent) - 1, low)]
+    while len(sizes) and percent * low <= 100 * sizes.max():
         high = int(low * CLASS)
-        members = np.flatnonzero((sizes >= low * (1 - REACH)) & (sizes < high))
+        members = np.flatnonzero((100 * sizes >= percent * low) & (sizes < high))
         if len(members):
-            out.append(_ring_keys(values, bounds, sizes, members, high - 1))
+            out.append(_ring_keys(values, bounds, sizes, members, 2 * (high - 1) * (100 - percent) // (100 + percent)))
         low = high
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def _small_keys(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _small_keys(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, least: int, below: int) -> tuple[np.ndarray, ...]:
     """The set itself, and the set without each one of its shingles."""
-    members = np.flatnonzero((sizes >= 6) & (sizes < SMALL))
+    members = np.flatnonzero((sizes >= least) & (sizes < below))
     rows = np.repeat(members, sizes[members])
     at = np.repeat(bounds[members], sizes[members]) + np.arange(len(rows)) - np.repeat(np.cumsum(sizes[members]) - sizes[members], sizes[members])
     codes = mixed(values[at])
@@ -103,8 +103,8 @@ def _small_keys(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> tu
     return np.concatenate([members, rows]), keys, np.zeros(len(keys), np.uint64)
 
 
-def _ring_keys(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, members: np.ndarray, largest: int) -> tuple[np.ndarray, ...]:
-    differences = int(REACH / (2 - REACH) * 2 * largest + 1e-9)
+def _ring_keys(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, members: np.ndarray, differences: int) -> tuple[np.ndarray, ...]:
+    """Keys of sets that differ in at most ``differences`` shingles where they are linked."""
     spare = 3 + differences // 16
     parts = differences + 1 + spare
     sizes = sizes[members]
@@ -134,6 +134,21 @@ def _ring_keys(values: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, member
     return np.repeat(members, wanted.sum(1)), keys[wanted], ring[wanted] if reach == RING else np.zeros(wanted.sum(), np.uint64)
 
 
+def stars(pairs: np.ndarray) -> np.ndarray:
+    """Pairs that connect the same numbers, each directly to the smallest one; chains would take many rounds to follow."""
+    names, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    label = np.arange(len(names))
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        for end in (label[a], label[b]):
+            np.minimum.at(label, end, low)
+        while (label[label] != label).any():
+            label = label[label]
+    outer = label != np.arange(len(names))
+    return np.column_stack([names[label[outer]], names[outer]])
+
+
 def region_links(keys: np.ndarray, sketches: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Pairs of classes that connect all classes of each region whose sketches are close enough to be linked."""
     order = np.lexsort((classes, keys))
@@ -157,21 +172,21 @@ def region_links(keys: np.ndarray, sketches: np.ndarray, classes: np.ndarray) ->
                 near, left = left[close], left[~close]
                 pairs.append(np.column_stack([np.full(len(near), classes[node]), classes[near]]))
                 queue.extend(near.tolist())
-    return np.unique(np.concatenate(pairs), axis=0)
+    return stars(np.concatenate(pairs))
 
 
-def distances(values: np.ndarray, bounds: np.ndarray, pivot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distances(values: np.ndarray, bounds: np.ndarray, pivot: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Jaccard distance of every set to ``pivot``, and whether they are linked."""
     at = np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)
     shared = np.concatenate([[0], np.cumsum(pivot[at] == values)])
     shared = shared[bounds[1:]] - shared[bounds[:-1]]
     union = np.diff(bounds) + len(pivot) - shared
-    return 1 - shared / union, 100 * shared >= PERCENT * union
+    return 1 - shared / union, 100 * shared >= percent * union
 
 
-def join_region(values: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+def join_region(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which are connected by links, by their number in the region."""
-    groups, links = np.arange(len(bounds) - 1), []
+    groups, links, reach = np.arange(len(bounds) - 1), [], 1 - percent / 100
     regions = [groups.copy()]
     while regions:
         region = regions.pop()
@@ -187,7 +202,7 @@ def join_region(values: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]
         part = values[np.repeat(bounds[region] - starts[:-1], sizes) + np.arange(starts[-1])]
         far = np.empty((len(pivots), len(region)))
         for k, pivot in enumerate(pivots.tolist()):
-            far[k], linked = distances(part, starts, values[bounds[pivot] : bounds[pivot + 1]])
+            far[k], linked = distances(part, starts, values[bounds[pivot] : bounds[pivot + 1]], percent)
             for other in region[linked & (groups[region] != groups[pivot])].tolist():
                 if groups[other] != groups[pivot]:
                     links.append((pivot, other))
@@ -197,18 +212,18 @@ def join_region(values: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]
         if len(region) < 2:
             continue
         home = far.argmin(0)
-        cells = [region[far[k] <= far[k][home == k].max() + REACH + 1e-9] for k in range(len(pivots)) if (home == k).any()]
+        cells = [region[far[k] <= far[k][home == k].max() + reach + 1e-9] for k in range(len(pivots)) if (home == k).any()]
         regions.extend(cells if sum(map(len, cells)) <= CLASS * len(region) else [region])
     return links
 
 
-def _sets(frame: DataFrame) -> DataFrame:
+def _sets(frame: DataFrame, shingle: int) -> DataFrame:
     """(region, class, n, shingles) for rows of (region, class, text)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                values, bounds = shingle_sets(part.column("text"))
+                values, bounds = shingle_sets(part.column("text"), shingle)
                 packed = pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
                 columns = [part.column("region"), part.column("class"), pa.array(np.diff(bounds)), packed]
                 # Another text may have the same doc_id as the one that stands for the class.
@@ -218,8 +233,9 @@ def _sets(frame: DataFrame) -> DataFrame:
     return frame.select("region", "class", "text").mapInArrow(run, "region bigint, class bigint, n bigint, shingles binary")
 
 
-def _split(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """One round of pivots on regions too large for a task: the cells that still need joining, and links to pivots."""
+    reach = 1 - percent / 100
     rank = F.row_number().over(Window.partitionBy("region").orderBy("class"))
     pivots = sets.withColumn("rank", rank).filter(F.col("rank") <= PIVOTS).groupBy("region").agg(F.collect_list("shingles").alias("pivots"), F.collect_list("class").alias("names"))
 
@@ -229,7 +245,7 @@ def _split(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             for region, own, n, shingles, pivots, names in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 values = np.frombuffer(shingles, np.uint64)
                 for pivot, name in zip(pivots, names, strict=True):
-                    far, linked = distances(values, np.array([0, n]), np.frombuffer(pivot, np.uint64))
+                    far, linked = distances(values, np.array([0, n]), np.frombuffer(pivot, np.uint64), percent)
                     rows.append((region, own, n, shingles, name, float(far[0]), bool(linked[0])))
             names = ["region", "class", "n", "shingles", "pivot", "far", "linked"]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names) if rows else pa.RecordBatch.from_pylist([])
@@ -239,10 +255,10 @@ def _split(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = measured.filter("linked AND class != pivot").select(F.col("class").alias("src"), F.col("pivot").alias("dst"))
     nearest = measured.groupBy("region", "class").agg(F.min_by("pivot", F.struct("far", "pivot")).alias("pivot"), F.min("far").alias("radius"))
     radius = nearest.groupBy("region", "pivot").agg(F.max("radius").alias("radius"))
-    cells = measured.join(radius, ["region", "pivot"]).filter(F.col("far") <= F.col("radius") + REACH + 1e-9)
+    cells = measured.join(radius, ["region", "pivot"]).filter(F.col("far") <= F.col("radius") + reach + 1e-9)
     # Sets linked to the pivot are connected already; they stay only where a set that is not may be linked to them.
     outside = cells.filter(~F.col("linked")).groupBy("region", "pivot").agg(F.min("far").alias("outside"))
-    cells = cells.join(outside, ["region", "pivot"]).filter(~F.col("linked") | (F.col("far") + REACH + 1e-9 >= F.col("outside")))
+    cells = cells.join(outside, ["region", "pivot"]).filter(~F.col("linked") | (F.col("far") + reach + 1e-9 >= F.col("outside")))
     return cells.select(F.xxhash64("region", "pivot").alias("region"), "class", "n", "shingles"), links
 
 
@@ -250,15 +266,15 @@ def _region_sizes(sets: DataFrame) -> DataFrame:
     return sets.groupBy("region").agg(F.sum("n").alias("total"))
 
 
-def join_sets(sets: DataFrame) -> DataFrame:
+def join_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(src, dst) links that connect all linked classes of each region of (region, class, n, shingles)."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("class")
         classes = table.column("class").to_numpy()
         values = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint64)
-        links = join_region(values, np.concatenate([[0], np.cumsum(table.column("n").to_numpy())]))
-        pairs = classes[np.array(links, np.int64).reshape(-1, 2)]
+        links = join_region(values, np.concatenate([[0], np.cumsum(table.column("n").to_numpy())]), percent)
+        pairs = stars(classes[np.array(links, np.int64).reshape(-1, 2)])
         return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
 
     links = []
@@ -275,7 +291,7 @@ def join_sets(sets: DataFrame) -> DataFrame:
             region = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
             sets = rest.unionByName(split.select(region.alias("region"), "class", "n", "shingles"))
         else:
-            cells, found = _split(apart.filter(F.col("total").isNotNull()).drop("total"))
+            cells, found = _split(apart.filter(F.col("total").isNotNull()).drop("total"), percent)
             links.append(found)
             sets = stored(rest.unionByName(cells), "cells")
     out = sets.groupBy("region").applyInArrow(run, "src bigint, dst bigint")
@@ -284,15 +300,18 @@ def join_sets(sets: DataFrame) -> DataFrame:
     return out
 
 
-def group_near_copies(documents: DataFrame) -> DataFrame:
+def group_near_copies(documents: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id): ``component_id`` is the smallest ``doc_id`` of the document's group.
 
+    Documents are linked when at least ``percent`` (1 to 99) of 100 parts of their runs of ``shingle`` words are shared.
     Every row is grouped by its own text, also where rows share a ``doc_id``; rows without one are left out.
     """
+    if shingle < 1 or not 1 <= percent <= 99:
+        raise ValueError(f"no near copies by {percent}% of runs of {shingle} words")
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
 
     def describe(column: pa.Array) -> list:
-        values, bounds = shingle_sets(column)
+        values, bounds = shingle_sets(column, shingle)
         return [np.diff(bounds), set_hashes(values, bounds)]
 
     described = stored(add_columns(texts, "text", "n_shingles bigint, class bigint", describe).drop("text"), "classes")
@@ -301,9 +320,9 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                values, bounds = shingle_sets(part.column("text"))
+                values, bounds = shingle_sets(part.column("text"), shingle)
                 classes = set_hashes(values, bounds)
-                rows, keys, sketches = region_keys(values, bounds)
+                rows, keys, sketches = region_keys(values, bounds, percent)
                 new = np.zeros(len(classes), bool)
                 for row, own in enumerate(classes.tolist()):
                     new[row] = own not in seen
@@ -325,8 +344,8 @@ def group_near_copies(documents: DataFrame) -> DataFrame:
 
     first = described.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     chosen = stored(first.join(roots, "class"), "candidates")
-    sets = stored(_sets(texts.join(sized(chosen, 48), "doc_id")), "sets")
-    links = stored(join_sets(sets), "links")
+    sets = stored(_sets(texts.join(sized(chosen, 48), "doc_id"), shingle), "sets")
+    links = stored(join_sets(sets, percent), "links")
     groups = connected_components(chosen.select(F.col("class").alias("node")), links)
     named = groups.select(F.col("node").alias("class"), "component").join(first, "class")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -8,12 +8,12 @@ from goldleaf.llm import near_copies
 from goldleaf.llm.near_copies import group_near_copies
 
 
-def brute_force(rows):
+def brute_force(rows, shingle=4, percent=85):
     """(doc_id, set size, smallest linked doc_id) of every document."""
     sets = {}
     for key, text in rows:
         words = (text or "").lower().split()
-        sets[key] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[key] = {tuple(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))} if words else set()
     group = {key: key for key in sets}
 
     def root(x):
@@ -25,7 +25,7 @@ def brute_force(rows):
     for i, a in enumerate(keys):
         for b in keys[:i]:
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 x, y = sorted((root(a), root(b)))
                 group[y] = x
     return {(key, len(sets[key]), root(key)) for key in keys}
@@ -51,9 +51,9 @@ def copies(seed, n=40):
     return list(enumerate(rows, 100))
 
 
-def result(spark, rows):
+def result(spark, rows, **rule):
     frame = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id bigint, text string, n_shingles int").repartition(3)
-    return {tuple(r) for r in group_near_copies(frame).collect()}
+    return {tuple(r) for r in group_near_copies(frame, **rule).collect()}
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -62,6 +62,14 @@ def test_groups_are_those_of_all_pairs(spark, seed):
     assert result(spark, rows) == brute_force(rows)
 
 
+@pytest.mark.parametrize("shingle, percent", [(5, 80), (1, 80), (2, 60)])
+def test_other_lengths_and_percentages(spark, shingle, percent):
+    rows = copies(3, 100)
+    expected = brute_force(rows, shingle, percent)
+    assert expected != brute_force(rows, shingle, 85)
+    assert result(spark, rows, shingle=shingle, percent=percent) == expected
+
+
 def test_large_regions_are_split_without_losing_links(spark, monkeypatch):
     rows = copies(5, 40)
     monkeypatch.setattr(near_copies, "REGION", 300)
