@@ -1,15 +1,15 @@
 """Probability of documents under a class-based bigram model (Brown clusters).
 
-The most frequent words, and the groups of all other words by their last two
-letters, are the model's units. Exchange clustering puts each unit in the class
-that makes the bigrams of the corpus most likely. A word's probability is that
-of its class after the previous word's class, times that of the unit in its
-class, times that of the word in its unit. The last is add-one smoothed with
-room for one unseen word, so the probabilities of all words sum to one.
+Exchange clustering puts the most frequent words in the classes that make the
+bigrams of the corpus most likely; all other words take part by their last two
+letters. Then every other word gets the class that its own neighbours make
+likeliest. A word's probability is that of its class after the previous word's
+class, times that of the word in its class. The latter is add-one smoothed with
+room for one unseen word of each ending, so all probabilities sum to one.
 
-Counts cover all training documents. Those of the most frequent words go to
-every task; all others stay in a table that the rare words of the documents
-are joined with.
+Counts and classes cover all words of the training documents. Those of the most
+frequent words go to every task; all others stay in a table that the rare words
+of the documents are joined with.
 
 Words stand between white space, A-Z lower-cased, and every document has an end
 after its last word; a null or empty text is just that end. Without training
@@ -31,8 +31,9 @@ from goldleaf.llm.words import LETTERS, LOWER, words_of
 
 #: Frequent words and groups of word endings that are clustered, and classes.
 WORDS, ENDINGS, CLASSES = 512, 512, 48
-UNITS = WORDS + ENDINGS
-#: Words whose counts go to every task (16 bytes each).
+#: Marks the class of a word that is not frequent.
+RARE = 128
+#: Words whose counts go to every task (17 bytes each).
 FREQUENT = 400_000
 #: Strength of the classes' overall shares in the transitions, and sweeps of the clustering at most.
 PRIOR, SWEEPS = 20.0, 12
@@ -132,80 +133,161 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
 
 
 @dataclass
-class ClassModel:
-    """Counts of frequent words (sorted), the clustered ones among them, and log10 probabilities."""
+class Units:
+    """The clustered words (sorted), and the class of each unit: the word endings, then these words."""
+
+    top: np.ndarray
+    classes: np.ndarray | None = None
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        """The unit of each word."""
+        at, known = _places(self.top, found)
+        return np.where(known, ENDINGS + at, (found & _ENDING).astype(np.int64))
+
+
+@dataclass
+class Lexicon:
+    """Counts and classes of frequent words (sorted), the class of an unseen word by its ending, and log10 of all tokens and words."""
 
     words: np.ndarray
     counts: np.ndarray
-    top: np.ndarray
-    steps: np.ndarray | None  # of a unit after a unit
-    spread: np.ndarray | None  # log10 of an ending group's tokens and words
-    size: float  # log10 of all tokens and words
-
-    def units(self, found: np.ndarray) -> np.ndarray:
-        """Position among the clustered words, or that of the ending group after them."""
-        at = np.minimum(np.searchsorted(self.top, found), max(0, len(self.top) - 1))
-        known = self.top[at] == found if len(self.top) else np.zeros(len(found), bool)
-        return np.where(known, at, WORDS + (found & _ENDING).astype(np.int64))
-
-    def pairs(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens, their bounds, units, and the units before them; a text begins after an end."""
+    classes: np.ndarray
+    endings: np.ndarray
+    size: float
+
+    def describe(self, column: pa.Array) -> list:
+        """Tokens, known ones among them, the score by word frequencies, classes, and the words that are not frequent.
+
+        The class of such a word is that of an unseen one, with ``RARE`` added.
+        """
         found, bounds = tokens(column)
-        units = self.units(found)
-        before = np.empty_like(units)
-        before[1:] = units[:-1]
-        before[bounds[:-1]] = self.units(np.array([END]))[0]
-        return found, bounds, units, before
-
-    def score(self, column: pa.Array) -> list:
-        """Tokens, known ones among them, both scores as far as frequent words tell, and the other words."""
-        found, bounds, units, before = self.pairs(column)
-        at = np.minimum(np.searchsorted(self.words, found), max(0, len(self.words) - 1))
-        known = self.words[at] == found if len(self.words) else np.zeros(len(found), bool)
-        count = np.where(known, np.log10(self.counts[at] + 1.0), 0.0) if len(self.words) else np.zeros(len(found))
-        grouped = units >= WORDS
-        score = self.steps[before, units] + np.where(grouped, count - self.spread[units - WORDS], 0.0)
+        at, known = _places(self.words, found)
+        own = (self.endings[(found & _ENDING).astype(np.int64)] + RARE).astype(np.uint8)
+        own[known] = self.classes[at[known]]
+        count = np.zeros(len(found))
+        count[known] = np.log10(self.counts[at[known]] + 1.0)
         total = lambda x: np.add.reduceat(x, bounds[:-1])
         rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(total((~known).astype(np.int64)))]).astype(np.int32), found[~known].view(np.int64))
-        return [np.diff(bounds), total(known.astype(np.int64)), total(count - self.size), total(score), rare]
+        return [np.diff(bounds), total(known.astype(np.int64)), total(count - self.size), _packed(own, bounds), rare]
 
 
-def fit_classes(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, int]:
-    """The model of ``texts``, whose ``word_counts`` are ``counts``; and its number of tokens."""
-    size = counts.agg(F.sum("n"), F.count("*")).first()
-    n, distinct = size[0] or 0, size[1]
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    words, often = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    by_count = np.lexsort((words, -often))
-    top = np.sort(words[by_count[:WORDS]])
-    order = np.argsort(words)
-    model = ClassModel(words[order], often[order], top, None, None, np.log10(n + distinct + 1))
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _places(words: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word found stands among the sorted ``words``, and whether it does."""
+    at = np.minimum(np.searchsorted(words, found), max(0, len(words) - 1))
+    return at, words[at] == found if len(words) else np.zeros(len(found), bool)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each text as one binary value."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(values.astype(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _before(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The value before each one; a text begins after an end, the last value of each text."""
+    out = np.roll(values, 1)
+    out[bounds[:-1]] = values[bounds[1:] - 1]
+    return out
+
+
+def _follows(between: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after each class."""
+    return np.log10((between + PRIOR * share / share.sum()) / (between.sum(1, keepdims=True) + PRIOR))
+
+
+def cluster_units(texts: DataFrame, top: np.ndarray) -> tuple[Units, np.ndarray]:
+    """Classes of the words ``top`` and of the endings of all others.
+
+    Also how much a neighbour of each class, before or after a word, speaks for
+    each class of that word.
+    """
+    units, n = Units(top), ENDINGS + len(top)
+    shared = texts.sparkSession.sparkContext.broadcast(units)
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(UNITS * UNITS)
+        total = np.zeros(n * n)
         for batch in batches:
             for part in slices(batch, "text"):
-                _, _, units, before = shared.value.pairs(part.column("text"))
-                total += np.bincount(before * UNITS + units, minlength=UNITS * UNITS)
+                found, bounds = tokens(part.column("text"))
+                own = shared.value.of(found)
+                total += np.bincount(_before(own, bounds) * n + own, minlength=n * n)
         return total
 
     seen = summed(texts.select("text"), pairs, adders=8)
-    seen = seen.reshape(UNITS, UNITS) if seen.size > 1 else np.zeros((UNITS, UNITS))
-    classes = exchange_classes(seen)
-    member = np.eye(CLASSES)[classes]
-    between, units = member.T @ seen @ member, seen.sum(0) + 1
-    share = member.T @ units
-    follows = (between + PRIOR * share / share.sum()) / (between.sum(1, keepdims=True) + PRIOR)
-    model.steps = np.log10(follows[classes][:, classes] * (units / share[classes]))
-    ending = F.col("word").bitwiseAND(ENDINGS - 1)
-    groups = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
-    spread = np.ones(ENDINGS)
-    spread[groups.column("ending").to_numpy()] += groups.column("n").to_numpy() + groups.column("words").to_numpy()
-    clustered = np.isin(words, top)
-    np.subtract.at(spread, (words[clustered] & _ENDING).astype(np.int64), often[clustered] + 1)
-    model.spread = np.log10(spread)
-    return model, n
+    seen = seen.reshape(n, n) if seen.size > 1 else np.zeros((n, n))
+    units.classes = np.unique(exchange_classes(seen), return_inverse=True)[1]
+    member = np.eye(CLASSES)[:, : units.classes.max() + 1][units.classes]
+    share = member.T @ (seen.sum(0) + 1)
+    follows = _follows(member.T @ seen @ member, share)
+    return units, np.concatenate([follows - np.log10(share), follows.T])
+
+
+def word_classes(texts: DataFrame, units: Units, speaks: np.ndarray) -> DataFrame:
+    """(word, n, class) of every word that is not clustered: the class that its own neighbours make likeliest."""
+    shared = texts.sparkSession.sparkContext.broadcast(units)
+    codes = len(speaks)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, bounds = tokens(part.column("text"))
+                unit = shared.value.of(found)
+                own, before = shared.value.classes[unit], _before(np.arange(len(found)), bounds)
+                words, number = np.unique(found, return_inverse=True)
+                left, right = unit < ENDINGS, unit[before] < ENDINGS
+                keys = np.concatenate([(number * codes + own[before])[left], (number[before] * codes + codes // 2 + own)[right]])
+                keys, counts = np.unique(keys, return_counts=True)
+                word = keys // codes
+                first = np.flatnonzero(np.diff(word, prepend=-1))
+                seen = pa.ListArray.from_arrays(np.append(first, len(keys)).astype(np.int32), keys % codes + codes * counts)
+                yield pa.RecordBatch.from_arrays([pa.array(words[word[first]].view(np.int64)), seen], ["word", "seen"])
+
+    def chosen(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [words, counts[:, : codes // 2].sum(1).astype(np.int64), (counts @ speaks).argmax(1)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "n", "class"])
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = np.empty(0, np.int64), np.empty((0, codes))  # of the last word, which may go on in the next batch
+        for batch in batches:
+            for at in range(0, batch.num_rows, 10_000):
+                part = batch.slice(at, 10_000)
+                seen = part.column("seen")
+                row, values = np.repeat(np.arange(len(seen)), seen.value_lengths().to_numpy()), seen.flatten().to_numpy()
+                more = np.bincount(row * codes + values % codes, values // codes, len(seen) * codes).reshape(-1, codes)
+                words = np.concatenate([words, part.column("word").to_numpy()])
+                first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+                words, counts = words[first], np.add.reduceat(np.concatenate([counts, more]), first)
+                yield chosen(words[:-1], counts[:-1])
+                words, counts = words[-1:], counts[-1:]
+        yield chosen(words, counts)
+
+    seen = texts.select("text").mapInArrow(count, "word bigint, seen array<bigint>")
+    return seen.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word bigint, n bigint, class bigint")
+
+
+def _completed(described: DataFrame, words: DataFrame) -> DataFrame:
+    """``described`` with the counts and classes of the words that are not frequent."""
+    rare = described.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
+    rare = rare.groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
+    frame = described.drop("rare").join(rare, "row", "left").drop("row")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "classes"):
+                bounds, own = text_bytes(part.column("classes"))
+                own, found = own.copy(), part.column("found")
+                places = np.flatnonzero(own >= RARE)
+                own[places] -= RARE
+                row = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy())
+                at, n, classes = (x.to_numpy() for x in found.flatten().flatten())
+                own[places[np.searchsorted(places, bounds[row]) + at]] = classes
+                known = part.column("n_known").to_numpy() + np.bincount(row, minlength=len(found))
+                base = part.column("base_score").to_numpy() + np.bincount(row, np.log10(n + 1.0), len(found))
+                new = {"n_known": pa.array(known), "base_score": pa.array(base), "classes": _packed(own, bounds)}
+                names = part.schema.names[:-1]
+                yield pa.RecordBatch.from_arrays([new.get(x, part.column(x)) for x in names], names)
+
+    return frame.mapInArrow(run, frame.drop("found").schema)
 
 
 def score_perplexity(documents: DataFrame, usable: Column | None = None) -> DataFrame:
@@ -214,24 +296,58 @@ def score_perplexity(documents: DataFrame, usable: Column | None = None) -> Data
     ``score`` is the model's, ``base_score`` that of add-one smoothed word
     frequencies. Perplexity is 10 to the power of -score / n_tokens.
     """
-    texts = documents.select("doc_id", "text")
-    learned = texts if usable is None else texts.filter(usable)
+    usable = F.lit(True) if usable is None else F.coalesce(usable, F.lit(False))
+    texts = documents.select("doc_id", "text", usable.alias("learned"))
+    learned = texts.filter("learned")
     counts = stored(word_counts(learned), "counts")
-    model, n = fit_classes(learned, counts)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    columns = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    scored = add_columns(texts, "text", columns, lambda column: shared.value.score(column)).drop("text")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("*").alias("known"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    by_count = [F.desc("n"), "word"]
+    top = counts.orderBy(*by_count).limit(min(WORDS, FREQUENT)).toArrow()
+    top, often = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.argsort(top)
+    top, often = top[order], often[order]
+    units, speaks = cluster_units(learned, top)
+    words = stored(word_classes(learned, units, speaks), "words")
+    frequent = words.orderBy(*by_count).limit(FREQUENT - len(top)).toArrow()
+    known = np.concatenate([top, frequent.column("word").to_numpy().view(np.uint64)])
+    order = np.argsort(known)
+    columns = [known, np.concatenate([often, frequent.column("n").to_numpy()]), np.concatenate([units.classes[ENDINGS:], frequent.column("class").to_numpy()]).astype(np.uint8)]
+    lexicon = Lexicon(*(x[order] for x in columns), units.classes[:ENDINGS], np.log10(n + distinct + 1))
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+
+    added = "n_tokens bigint, n_known bigint, base_score double, classes binary, rare array<bigint>"
+    described = add_columns(texts, "text", added, lambda column: shared.value.describe(column)).drop("text")
+    described = stored(described.withColumn("row", F.monotonically_increasing_id()), "described")
+    scored = stored(_completed(described, words), "classes")
+
+    size = np.bincount(units.classes, np.append(np.ones(ENDINGS), often + 1.0))
+    for row in words.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        size[row["class"]] += row.n
+    k = len(size)
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(k * k)
+        for batch in batches:
+            for part in slices(batch, "classes"):
+                bounds, own = text_bytes(part.column("classes"))
+                total += np.bincount(_before(own, bounds).astype(np.int64) * k + own, minlength=k * k)
+        return total
+
+    between = summed(scored.filter("learned").select("classes"), pairs, adders=8)
+    steps = _follows(between.reshape(k, k) if between.size > 1 else np.zeros((k, k)), size) - np.log10(size)
+
+    def score(column: pa.Array) -> list:
+        bounds, own = text_bytes(column)
+        return [np.add.reduceat(steps[_before(own, bounds), own], bounds[:-1])]
+
+    # The base score holds each word's count over all tokens and words; the model's has it over those of its class.
+    return add_columns(scored, "classes", "steps double", score).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(n).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        "base_score",
+        (F.col("steps") + F.col("base_score") + F.col("n_tokens") * F.lit(float(lexicon.size))).alias("score"),
     )
 
 

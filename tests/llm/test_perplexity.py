@@ -47,3 +47,17 @@ def test_no_documents(spark, odd):
     assert score_perplexity(odd.filter("false")).isEmpty()
     rows = score_perplexity(odd, F.lit(False)).collect()
     assert len(rows) == odd.count() and all(r.n_known == 0 and r.base_score == 0 for r in rows)
+
+
+@pytest.mark.parametrize("frequent", [400_000, 60])
+def test_words_outside_the_clustering_get_classes_from_their_neighbours(spark, monkeypatch, frequent):
+    """Two kinds of made-up words alternate; their endings say nothing about the kind."""
+    monkeypatch.setattr(perplexity, "WORDS", 40)
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = np.random.default_rng(4)
+    word = lambda kind: f"{kind}{min(int(rng.pareto(0.7) * 10), 400)}xx"
+    rows = [(i, " ".join(word("ab"[j % 2]) for j in range(200))) for i in range(300)]
+    found = score_perplexity(spark.createDataFrame(rows, "doc_id bigint, text string"), learned()).filter("doc_id % 3 = 0")
+    gain = found.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    # Knowing the kind of the next word halves the choice: log10(2) = 0.30.
+    assert gain > 0.25
