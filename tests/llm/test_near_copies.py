@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from goldleaf.llm import near_copies
-from goldleaf.llm.near_copies import group_near_copies
+from goldleaf.llm.near_copies import group_near_copies, keep_one_copy
 
 
 def brute_force(rows, shingle=4, percent=85):
@@ -88,3 +89,35 @@ def test_rows_that_share_an_id_are_grouped_by_their_own_text(spark):
     rows = [(1, "something else entirely, with other words"), (1, text), (1, text), (2, text + " more"), (3, "unlike"), (None, text)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(tuple(r) for r in group_near_copies(frame).collect()) == [(1, 3, 1), (1, 57, 1), (1, 57, 1), (2, 58, 1), (3, 1, 3)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    near, other = text + " more", " ".join(f"v{i}" for i in range(60))
+    rows = [(3, text), (5, text), (5, other), (7, other + " end"), (9, "twice the same row"), (9, "twice the same row"), (None, near), (None, "no id"), (11, None), (12, " ")]
+    frame = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id bigint, text string, class int").repartition(3)
+    kept = keep_one_copy(frame)
+    assert kept.columns == frame.columns
+    expected = [(3, text), (5, other), (9, "twice the same row"), (None, "no id"), (11, None), (12, " ")]
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_links_do_not_grow_with_the_number_of_tasks(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[:at] + [f"x{i}"] + words[at:]) for i in range(300) for at in [rng.randrange(300)]]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(16)
+    few, many = (near_copies._meetings(frame, 4, 85, tasks).count() for tasks in (4, 64))
+    assert 299 <= few < 330 and 299 <= many < 330
+
+
+def test_sketches_of_linked_sets_meet_in_a_region():
+    rng = np.random.default_rng(3)
+    for size in (12, 40, 200, 2000):
+        base = np.unique(rng.integers(0, 2**52, size, dtype=np.uint64))
+        edits = len(base) * 8 // 100
+        other = np.unique(np.concatenate([base[edits:], rng.integers(0, 2**52, edits, dtype=np.uint64)]))
+        values, bounds = np.concatenate([base, other]), np.array([0, len(base), len(base) + len(other)])
+        rows, keys, sketches = near_copies.region_keys(values, bounds, 85)
+        mine = {k: s for r, k, s in zip(rows, keys, sketches, strict=True) if r == 0}
+        assert any(k in mine and near_copies.close(mine[k], s) for r, k, s in zip(rows, keys, sketches, strict=True) if r == 1)
