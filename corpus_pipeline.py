@@ -7,13 +7,12 @@ to the cluster's shared folder before the next begins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from goldleaf.llm.decontamination import mark_benchmark
 from goldleaf.llm.mixing import corpus_mix
-from goldleaf.llm.near_copies import group_near_copies
+from goldleaf.llm.near_copies import keep_one_copy
 from goldleaf.llm.quality import fit_quality, score_quality
-from goldleaf.llm.tables import read, sized, stored
+from goldleaf.llm.tables import read, stored
 from goldleaf.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -30,13 +29,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest ``doc_id``; documents without words stay.
-
-    Near copies share at least 80% of their five-word shingles.
-    """
-    groups = group_near_copies(docs, shingle=5, percent=80)
-    copies = stored(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
-    return docs.join(sized(copies, 16), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, which share at least 80% of their five-word shingles; documents without words stay."""
+    return keep_one_copy(docs, shingle=5, percent=80).select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
