@@ -26,7 +26,8 @@ LETTERS = (LOWER >= 97) & (LOWER <= 122) | (_BYTES >= 128)
 ALPHANUMERIC = LETTERS | (_BYTES >= 48) & (_BYTES <= 57)
 
 _random = np.random.default_rng(20)
-_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
+_EXACT = _random.integers(1, 2**63, 256, dtype=np.uint64)
+_CODES = _EXACT[LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Odd factors that make a sequence's hash depend on the order of its words.
 PLACES = _random.integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
@@ -59,8 +60,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def words_of(column: pa.Array, kind: np.ndarray = SPACED) -> Words:
-    """The words of every text of ``column``, A-Z lower-cased; ``kind`` tells which bytes belong to words."""
+def words_of(column: pa.Array, kind: np.ndarray = SPACED, fold: bool = True) -> Words:
+    """The words of every text of ``column``, A-Z lower-cased unless ``fold`` is off; ``kind`` tells which bytes belong to words."""
     offsets, data = text_bytes(column)
     inside = kind[data]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
@@ -78,7 +79,7 @@ def words_of(column: pa.Array, kind: np.ndarray = SPACED) -> Words:
     powers = np.full(int(lengths.max()) + 1, _BASE, np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    hashes = np.add.reduceat(_CODES[data[inside]] * powers[within], first)
+    hashes = np.add.reduceat((_CODES if fold else _EXACT)[data[inside]] * powers[within], first)
     return Words(mixed(hashes), bounds, starts, ends)
 
 
