@@ -19,13 +19,14 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.dates import as_timestamp
 from goldleaf.plans.gold import dim_customers, dim_products, fact_sales
 from goldleaf.plans.silver import SILVER_BUILDERS, SilverTables
-from goldleaf.sources.feeds import parse_feed, parse_sales_lines
+from goldleaf.session import stored
+from goldleaf.sources.feeds import DELIVERY, parse_feed, parse_sales_lines
 from goldleaf.sources.schemas import BRONZE, FEED_ORDER, SILVER
 from goldleaf.sources.tables import RawTables, read_table
 from goldleaf.sources.warehouse import Warehouse
@@ -167,35 +168,59 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame, max_errors: int = MA
     A file with more than ``max_errors`` lines that do not fit is refused: the
     table keeps its rows, the failure is logged and the next file is loaded.
     Returns one row per delivery with its counts and the rows that the table
-    then held. Lines that were sent twice within a delivery count once.
+    then held. Lines that were sent twice within a delivery count once. All
+    deliveries are parsed, counted, logged and stored together, and the table
+    is written once.
     """
     table = "crm_sales_details"
-    key = ["file_name", "received_at"]
     # Arrival times travel as text, so no time zone of the driver takes part.
     lines = lines.withColumn("received_at", F.col("received_at").cast("string"))
-    summary = []
-    for name, received in lines.select(*key).distinct().orderBy("received_at", "file_name").collect():
-        delivery = lines.filter((F.col("file_name") == name) & (F.col("received_at") == received))
-        parsed = parse_sales_lines(delivery.dropDuplicates(["line_no"]))
-        run_id = f"{name} {received}"
-        counts = {}
-
-        def step() -> tuple[int, int]:
-            counts["good"], counts["rejected"] = load_lines(warehouse, table, parsed, name, max_errors, run_id)
-            return counts["good"], counts["rejected"]
-
-        status = "success"
-        try:
-            _run_steps(warehouse, "bronze", [(table, step)], run_id)
-        except LoadFailed as failure:
-            refused = failure.__cause__
-            if not isinstance(refused, TooManyErrors):
-                raise
-            status, counts = "failed", {"good": refused.good, "rejected": refused.rejected}
-        held = warehouse.table("bronze", table).count() if warehouse.exists("bronze", table) else 0
-        summary.append((name, received, counts["good"], counts["rejected"], status, held))
-    columns = "file_name string, received_at string, good_lines bigint, rejected_lines bigint, status string, table_rows bigint"
-    return warehouse.spark.createDataFrame(summary, columns).withColumn("received_at", F.col("received_at").cast("timestamp"))
+    started, t0 = _now(), time.monotonic()
+    run_id = F.concat_ws(" ", *DELIVERY)
+    parsed = stored(parse_sales_lines(lines.dropDuplicates([*DELIVERY, "line_no"])), "deliveries")
+    bad = F.col("reason").isNotNull()
+    counts = parsed.groupBy(*DELIVERY).agg(F.count_if(~bad).alias("good"), F.count_if(bad).alias("rejected"))
+    counts = lines.select(*DELIVERY).distinct().join(counts, DELIVERY, "left").fillna(0, ["good", "rejected"])
+    fits = F.col("rejected") <= max_errors
+    # One row for each delivery: the table holds the last one that was accepted, or what it held before.
+    earlier = warehouse.table("bronze", table).count() if warehouse.exists("bronze", table) else 0
+    held = F.last(F.when(fits, F.col("good")), ignorenulls=True).over(Window.orderBy("received_at", "file_name"))
+    summary = counts.select(
+        *DELIVERY, "good", "rejected", F.when(fits, "success").otherwise("failed").alias("status"), F.coalesce(held, F.lit(earlier)).alias("held")
+    )
+    summary = stored(summary, "summary")
+
+    labels = [run_id.alias("run_id"), F.lit(table).alias("table_name")]
+    warehouse.append_ops(REJECTS_TABLE, parsed.filter(bad).select(*labels, "line", "reason"))
+    newest = summary.filter("status = 'success'").orderBy(F.desc("received_at"), F.desc("file_name")).first()
+    if newest:
+        last = (F.col("file_name") == newest.file_name) & (F.col("received_at") == newest.received_at)
+        warehouse.replace("bronze", table, parsed.filter(last & ~bad).select(*BRONZE[table].names))
+    failed = F.col("status") == "failed"
+    message = F.concat("rejected", F.lit(" lines of "), "file_name", F.lit(f" do not fit {table}; at most {max_errors} are allowed"))
+    log = {
+        "run_id": run_id,
+        "layer": F.lit("bronze"),
+        # One row for the table and one for the layer, as every load has them.
+        "table_name": F.explode(F.array(F.lit(table), F.lit(None))),
+        "status": F.col("status"),
+        "rows": F.when(~failed, F.col("good")),
+        "rows_rejected": F.when(~failed, F.col("rejected")),
+        "started_at": F.lit(started),
+        "ended_at": F.lit(_now()),
+        "seconds": F.lit(int(time.monotonic() - t0)).cast("bigint"),
+        "error_class": F.when(failed, TooManyErrors.__name__),
+        "error_message": F.when(failed, message),
+    }
+    warehouse.append_ops(LOG_TABLE, summary.select(*[value.alias(name) for name, value in log.items()]))
+    return summary.select(
+        "file_name",
+        F.col("received_at").cast("timestamp").alias("received_at"),
+        F.col("good").alias("good_lines"),
+        F.col("rejected").alias("rejected_lines"),
+        "status",
+        F.col("held").alias("table_rows"),
+    ).orderBy("received_at", "file_name")
 
 
 def load_bronze(
@@ -329,13 +354,17 @@ def open_warehouse(spark: SparkSession, root: str, catalog_prefix: str = "") ->
 def set_up(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the layers and the empty bronze and silver tables that are missing; gold waits to be published.
 
-    With ``reset`` every table of this warehouse leaves the catalog first,
-    whatever it holds. Stored files stay for the storage's retention policy,
-    and so do tables of others in the same databases.
+    With ``reset`` every table and gold view of this warehouse leaves the
+    catalog first, whatever it holds, and the layers with them. Stored files
+    stay for the storage's retention policy. A layer in which others have
+    tables or views stays with these.
     """
     if reset:
         for layer, table in warehouse.tables():
             warehouse.drop(layer, table)
+        for name in GOLD_OBJECTS:
+            warehouse.unpublish("gold", name)
+        warehouse.drop_layers()
     warehouse.create_layers()
     for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
         warehouse.recreate_tables(layer, {t: schema for t, schema in schemas.items() if not warehouse.exists(layer, t)})
@@ -488,7 +517,6 @@ def materialize_fact_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
     wh = fresh_warehouse(spark, "factmonth")
     name = materialize_fact_by_month(wh, open_star(spark, root).fact_sales())
-    stored = spark.table(name)
-    return stored.groupBy("order_month").agg(
+    return spark.table(name).groupBy("order_month").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales_amount").alias("amount")
     )

@@ -12,13 +12,16 @@ Layout::
     {root}/{layer}/{table}/v{millis}-{id}/   one folder per committed version
     {root}/manifest/                       JSON rows: layer, table, location, rows, committed_at
     {root}/ops/{table}/                    append-only operational tables (load log)
+    {root}/catalog/{layer}/                the layers' own folders, which hold none of these tables
 
 A table can also grow by parts: each is a folder of its own, written whole and
 then recorded with the version that it extends, once per part name. The next
 replace starts without parts, so a full reload also folds them in.
 
-Old versions are kept (they make rollback possible); removing them is left
-to the storage's retention policy.
+Old versions are kept (they make rollback possible) until the storage's
+retention policy removes them. Where data has to be gone for good,
+:meth:`Warehouse.remove_old_versions` deletes the versions of the same run
+and names the older ones.
 """
 
 from __future__ import annotations
@@ -58,6 +61,8 @@ class Warehouse:
         # Versions stored in folders per value of a column.
         self._partitioned: set[str] = set()
         self._manifest_loaded = False
+        # Folders that this object has written.
+        self._written: set[str] = set()
 
     # -- catalog -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -69,11 +74,21 @@ class Warehouse:
     def create_layers(self, layers: Sequence[str] = LAYERS) -> None:
         """Create missing layer namespaces and register committed tables."""
         for layer in layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/catalog/{layer}'")
         for (layer, table), location in self._committed().items():
             if layer in layers:
                 self._register(layer, table, location)
 
+    def drop_layers(self, layers: Sequence[str] = LAYERS) -> None:
+        """Drop the layers from the catalog; one that holds tables or views of others stays."""
+        for layer in layers:
+            name = self.database(layer)
+            if not self.spark.catalog.databaseExists(name) or any(not t.isTemporary for t in self.spark.catalog.listTables(name)):
+                continue
+            # A dropped database takes its folder along, so it first gets one that no one has used.
+            self.spark.sql(f"ALTER DATABASE {name} SET LOCATION '{self.root}/catalog/dropped-{uuid.uuid4().hex}'")
+            self.spark.sql(f"DROP DATABASE {name}")
+
     def _register(self, layer: str, table: str, location: str) -> None:
         name = self.qualified(layer, table)
         partitioned = location in self._partitioned
@@ -81,7 +96,7 @@ class Warehouse:
         as_view = partitioned or bool(parts)
         if self.spark.catalog.tableExists(name) and self._is_view(name) != as_view:
             self._unregister(name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/catalog/{layer}'")
         if partitioned:
             # A partitioned version is published as a view over its folder:
             # partitions are discovered from the folder at read time (so
@@ -165,10 +180,34 @@ class Warehouse:
         self._committed()
         self._record(layer, table, DROPPED, 0)
         self._current.pop((layer, table), None)
+        self.unpublish(layer, table)
+
+    def unpublish(self, layer: str, table: str) -> None:
+        """Take a table or view out of the catalog, if it is there."""
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(name):
             self._unregister(name)
 
+    def remove_old_versions(self, layer: str, table: str) -> list[str]:
+        """Delete the stored versions and parts that the table no longer uses; returns those that are left.
+
+        Only folders that this object has written are deleted. Those of earlier runs are left to the
+        storage's retention policy.
+        """
+        current = self.location(layer, table)
+        used = {DROPPED, current, *self._parts.get(current, {}).values()}
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path())
+        stored = manifest.filter((F.col("layer") == layer) & (F.col("table_name") == table)).select("location").distinct()
+        old, left = [r.location for r in stored.collect() if r.location not in used], []
+        for folder in sorted(old):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if folder in self._written:
+                files.delete(path, True)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
     # -- reads and writes ----------------------------------------------------
     def table(self, layer: str, table: str) -> DataFrame:
         location = self.location(layer, table)
@@ -208,6 +247,7 @@ class Warehouse:
             self.replace(layer, table, df.limit(0))
         version = self.location(layer, table)
         folder = f"{self.root}/{layer}/{table}/p{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        self._written.add(folder)
         df.write.mode("errorifexists").parquet(folder)
         self._record(layer, table, folder, 0, part=part, extends=version)
         self._parts.setdefault(version, {})[part] = folder
@@ -237,6 +277,7 @@ class Warehouse:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(location)
         writer.parquet(location)
         rows = int(obs.get["rows"])
         if accept is not None:
