@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.llm.best import Best
 from goldleaf.llm.tables import stored
 
 #: Anchors in a block, and anchors and vectors that are compared at once.
@@ -83,26 +84,6 @@ def scores_between(asked: Matrix, rows: Matrix, wanted: np.ndarray, least: np.nd
     return one[i], other[j], scores[i, j].astype(np.int64)
 
 
-class Best:
-    """The ``k`` highest scores of each place, equal ones by the smaller id."""
-
-    def __init__(self, places: int, k: int):
-        self.k, self.rows = k, np.empty((0, 3), np.int64)
-        self.least = np.full(places, -np.inf)
-
-    def add(self, place: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        if not len(place):
-            return
-        rows = np.concatenate([self.rows, np.column_stack([place, ids, scores])])
-        rows = rows[np.lexsort((-rows[:, 2], rows[:, 1], rows[:, 0]))]
-        rows = rows[np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(1))]
-        rows = rows[np.lexsort((rows[:, 1], -rows[:, 2], rows[:, 0]))]
-        rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
-        self.rows = rows[rank < self.k]
-        last = rows[rank == self.k - 1]
-        self.least[last[:, 0]] = last[:, 2]
-
-
 def _tiles(batches: Iterable[pa.RecordBatch], asked: dict[int, Matrix]) -> Iterator[tuple[int, int, Matrix, Matrix]]:
     """Every pair of tiles of vectors of one length: the length, where the asked tile starts, and both tiles."""
     for batch in batches:
@@ -125,7 +106,8 @@ def _positives(asked: dict[int, Matrix], k: int) -> Callable:
             i, j, scores = scores_between(own, rows, wanted, least, np.full(len(least), np.inf))
             best[width].add(at + i, rows.ids[j], scores)
         for width, own in best.items():
-            columns = [asked[width].ids[own.rows[:, 0]], own.rows[:, 1], own.rows[:, 2]]
+            place, ids, scores = own.rows.T
+            columns = [asked[width].ids[place], ids, scores]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor_id", "positive_id", "positive_score"])
 
     return run
@@ -158,8 +140,8 @@ def _negatives(asked: dict[int, Matrix], positives: pa.Table, k: int, low: int,
                 pair = pair[has]
                 near = (scores[has] >= np.maximum(least[pair], best.least[pair])) & (scores[has] <= most[pair])
                 best.add(pair[near], rows.ids[j[has[near]]], scores[has[near]])
-        pair = best.rows[:, 0]
-        columns = [anchor[pair], positive[pair], score[pair], best.rows[:, 1], best.rows[:, 2]]
+        pair, ids, scores = best.rows.T
+        columns = [anchor[pair], positive[pair], score[pair], ids, scores]
         names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 

@@ -4,15 +4,17 @@ The kernel of two texts is the number of byte n-grams, two to four long, that
 both contain, over the geometric mean of their own numbers. A few landmark
 texts of each language stand for the whole sample (Nyström approximation);
 one ridge regression per language on the kernel values scores a text. Scoring a
-batch is two matrix products.
+batch is two matrix products. A long text is scored in pieces, whose mean counts:
+all languages look alike in a text that contains nearly every short string.
 
 A text that is null or has no letter is ``und`` with score 0. Documents without
-a language teach nothing; without any, every document is ``und``.
+a language teach nothing; without any, every document is ``und``. Texts of any
+length are scored whole, an empty table gives an empty one, and columns named like
+a result column are replaced.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,26 +31,35 @@ BITS = 13
 SAMPLE, LANDMARKS = 8_000, 128
 #: Ridge strength for each document.
 RIDGE = 1e-5
-#: Texts whose n-grams are laid out at once.
-ROWS = 512
+#: Bytes of a piece of text, and pieces whose n-grams are laid out at once.
+PIECE, ROWS = 4_096, 512
 
 _SYMBOLS = np.where(LETTERS, LOWER, 32).astype(np.uint32)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
-def presence(column: pa.Array) -> np.ndarray:
-    """For each text, which n-grams it contains."""
+def pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first piece of each text, the byte offsets of all pieces, and the bytes; an empty text is one piece."""
     offsets, data = text_bytes(column)
-    symbols = _SYMBOLS[data]
-    rows = np.repeat(np.arange(len(column), dtype=np.int64) << BITS, np.diff(offsets))
-    found = np.zeros(len(column) << BITS, np.bool_)
+    counts = np.maximum(1, -(-np.diff(offsets) // PIECE))
+    first = np.cumsum(counts) - counts
+    text = np.repeat(np.arange(len(counts)), counts)
+    starts = offsets[text] + (np.arange(len(text)) - first[text]) * PIECE
+    return first, np.append(starts, len(data)), data
+
+
+def presence(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each piece of text, which n-grams it contains."""
+    symbols = _SYMBOLS[data[offsets[0] : offsets[-1]]]
+    count = len(offsets) - 1
+    rows = np.repeat(np.arange(count, dtype=np.int64) << BITS, np.diff(offsets))
+    found = np.zeros(count << BITS, np.bool_)
     grams = symbols
     for n in (2, 3, 4):
         grams = grams[:-1] * np.uint32(257) + symbols[n - 1 :]
         numbers = (grams * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(32 - BITS)
         inside = rows[n - 1 :] == rows[: len(rows) - n + 1]
         found[(rows[n - 1 :] | numbers)[inside]] = True
-    return found.reshape(len(column), 1 << BITS)
+    return found.reshape(count, 1 << BITS)
 
 
 @dataclass
@@ -64,13 +75,15 @@ class LanguageModel:
         return found.astype(np.float32) @ self.landmarks.T / scale[:, None]
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        values = [np.empty((0, len(self.languages)))]
-        for at in range(0, len(column), ROWS):
-            values.append(self.kernel(presence(column.slice(at, ROWS))) @ self.weights)
-        values = np.clip(np.concatenate(values), 1e-6, 1)
+        if not len(column):
+            return [], np.empty(0)
+        first, offsets, data = pieces(column)
+        values = [self.kernel(presence(offsets[at : at + ROWS + 1], data)) @ self.weights for at in range(0, len(offsets) - 1, ROWS)]
+        counts = np.diff(np.append(first, len(offsets) - 1))
+        values = np.clip(np.add.reduceat(np.concatenate(values), first) / counts[:, None], 1e-6, 1)
         best = values.argmax(1)
         scores = values[np.arange(len(best)), best] / values.sum(1)
-        lettered = np.array([bool(_LETTER.search(text or "")) for text in column.to_pylist()], bool)
+        lettered = np.array([any(map(str.isalpha, text or "")) for text in column.to_pylist()], bool)
         return [self.languages[k] if ok else "und" for k, ok in zip(best, lettered, strict=True)], np.where(lettered, scores, 0.0)
 
 
@@ -89,7 +102,10 @@ def fit_languages(documents: DataFrame, usable: Column | None = None, sample: in
             for part in slices(batch, "text"):
                 for at in range(0, part.num_rows, ROWS):
                     some = part.slice(at, ROWS)
-                    bits = np.packbits(presence(some.column("text")), axis=1)
+                    # A document teaches by the piece in its middle, so long ones take no more room.
+                    first, offsets, data = pieces(some.column("text"))
+                    middle = (first + np.append(first[1:], len(offsets) - 1)) // 2
+                    bits = np.concatenate([np.packbits(presence(offsets[k : k + 2], data), axis=1) for k in middle.tolist()])
                     yield pa.RecordBatch.from_arrays([some.column("lang"), pa.array([x.tobytes() for x in bits], pa.binary())], ["lang", "bits"])
 
     rows = chosen.select("lang", "text").mapInArrow(packed, "lang string, bits binary").toArrow().sort_by([("lang", "ascending"), ("bits", "ascending")])
