@@ -36,9 +36,13 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank")
     return kept.withColumn(rank_name, F.rank().over(w).cast("int"))
 
 
-def count_below(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Append ``name`` = number of rows whose ``value`` is strictly smaller (NULLs excluded)."""
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+def count_below(df: DataFrame, value: str, name: str, source: DataFrame | None = None) -> DataFrame:
+    """Append ``name`` = number of rows whose ``value`` is strictly smaller (NULLs excluded).
+
+    ``source`` holds the rows to count, by default ``df``. Where ``df`` is the result of such steps itself, give
+    the stored rows that it came from.
+    """
+    counts = (df if source is None else source).filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     distinct = counts.count()
     if distinct <= SINGLE_TASK_ROWS:
         w = Window.orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, -1)

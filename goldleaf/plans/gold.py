@@ -16,7 +16,7 @@ dimension gives every row the same key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from goldleaf.operators.joins import BROADCAST_BYTES, fits_broadcast, hot_keys,
 from goldleaf.operators.keys import surrogate_key
 from goldleaf.operators.shaping import current_versions, project_rename
 from goldleaf.plans.silver import SilverTables
+from goldleaf.session import stored
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -177,30 +178,32 @@ class Star:
 
     def __init__(self, silver: SilverTables):
         self.silver = silver
-        self._dim_c = None
-        self._dim_p = None
+        self._written: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Dimension rows, written on first use: reports count them to choose a join, and then join them."""
+        if name not in self._written:
+            self._written[name] = stored(build(), name)
+        return self._written[name]
 
     @property
     def dim_customers(self) -> DataFrame:
-        if self._dim_c is None:
-            self._dim_c = dim_customers(self.silver)
-        return self._dim_c
+        return self._once("dim_customers", lambda: dim_customers(self.silver))
 
     @property
     def dim_products(self) -> DataFrame:
-        if self._dim_p is None:
-            self._dim_p = dim_products(self.silver)
-        return self._dim_p
+        return self._once("dim_products", lambda: dim_products(self.silver))
 
     def customer_rows(self, keys: bool) -> DataFrame:
         if keys:
             return self.dim_customers
-        return customer_profile(self.silver.customers, self.silver.demographics, self.silver.locations)
+        parts = (self.silver.customers, self.silver.demographics, self.silver.locations)
+        return self._once("customers", lambda: customer_profile(*parts))
 
     def product_rows(self, keys: bool) -> DataFrame:
         if keys:
             return self.dim_products
-        return current_products(self.silver.products, self.silver.categories)
+        return self._once("products", lambda: current_products(self.silver.products, self.silver.categories))
 
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.silver.sales, self.dim_customers, self.dim_products)

@@ -228,18 +228,18 @@ def rfm_scores(star: Star, as_of=None) -> DataFrame:
             F.col("orders").alias("frequency"),
             F.coalesce(F.col("revenue"), F.lit(0.0)).alias("monetary"),
         )
+        .withColumn("__neg_recency", -F.col("recency_days"))
     )
     # The summary feeds four counts and three joins.
     base = stored(base, "rfm")
     n = base.count()
     if n == 0:
-        return base.select(
+        return base.drop("__neg_recency").select(
             "*", *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")]
         )
-    scored = base.withColumn("__neg_recency", -F.col("recency_days"))
-    scored = count_below(scored, "frequency", "__f_below")
-    scored = count_below(scored, "monetary", "__m_below")
-    scored = count_below(scored, "__neg_recency", "__r_above")
+    scored = base
+    for value, name in (("frequency", "__f_below"), ("monetary", "__m_below"), ("__neg_recency", "__r_above")):
+        scored = count_below(scored, value, name, source=base)
 
     def score(c):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / F.lit(n))).cast("int")
