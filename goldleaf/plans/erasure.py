@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from goldleaf.functions import match_key, strip_prefix, strip_separator, trim_spaces
 from goldleaf.functions.dates import as_timestamp, parse_int_date
 from goldleaf.operators.joins import lookup
-from goldleaf.plans.loads import GOLD_OBJECTS, fresh_warehouse, load_silver, publish_gold
-from goldleaf.sources.schemas import BRONZE, FEED_ORDER
-from goldleaf.sources.tables import read_table
+from goldleaf.plans.loads import GOLD_OBJECTS, filled_warehouse, load_silver, publish_gold
+from goldleaf.sources.schemas import BRONZE
 from goldleaf.sources.warehouse import Warehouse
 
 CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES = "crm_customer_info", "erp_cust_az12", "erp_loc_a101", "crm_sales_details"
@@ -77,16 +76,6 @@ def erase_inactive_customers(warehouse: Warehouse, cutoff: dt.date | None = None
     return erase_customers(warehouse, inactive_since(warehouse.table("bronze", SALES), cutoff), as_of)
 
 
-def filled_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """A new warehouse with all layers built from the raw tables in ``root``."""
-    warehouse = fresh_warehouse(spark, "erasure")
-    for table in FEED_ORDER:
-        warehouse.replace("bronze", table, read_table(spark, root, table))
-    load_silver(warehouse)
-    publish_gold(warehouse)
-    return warehouse
-
-
 def erase_inactive_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Fill a warehouse from ``root`` and erase its inactive customers; rows removed, anonymized and left per bronze table."""
-    return erase_inactive_customers(filled_warehouse(spark, root))
+    return erase_inactive_customers(filled_warehouse(spark, root, "erasure"))

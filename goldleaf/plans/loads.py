@@ -382,6 +382,16 @@ def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return open_warehouse(spark, folder, catalog_prefix=f"{name}_{folder[-12:]}_")
 
 
+def filled_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
+    """A new warehouse with all layers built from the raw tables in ``root``."""
+    warehouse = fresh_warehouse(spark, name)
+    for table in FEED_ORDER:
+        warehouse.replace("bronze", table, read_table(spark, root, table))
+    load_silver(warehouse)
+    publish_gold(warehouse)
+    return warehouse
+
+
 def load_within_error_budget_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the delivered files in ``root`` one after the other over the order lines there; one row per delivery."""
     wh = fresh_warehouse(spark, "budget")
@@ -391,11 +401,7 @@ def load_within_error_budget_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reset_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Fill a warehouse from ``root``, set it up again without and with a reset; the rows of each table at each point."""
-    wh = fresh_warehouse(spark, "reset")
-    for table in FEED_ORDER:
-        wh.replace("bronze", table, read_table(spark, root, table))
-    load_silver(wh)
-    publish_gold(wh)
+    wh = filled_warehouse(spark, root, "reset")
     layers = [("bronze", t) for t in BRONZE] + [("silver", t) for t in SILVER]
 
     def rows() -> list[int]:
