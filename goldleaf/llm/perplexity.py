@@ -1,9 +1,10 @@
 """Probability of documents under a class-based bigram model (Brown clusters).
 
-Exchange clustering puts the most frequent words in the classes that make the
-bigrams of the corpus most likely; all other words take part by their last two
-letters. Then every other word gets the class that its own neighbours make
-likeliest. A word's probability is that of its class after the previous word's
+Exchange clustering first puts the most frequent words in the classes that make
+the bigrams of the corpus most likely; all other words take part by their last
+two letters. Then all words move, again and again, to the class that their own
+neighbours make likeliest, as long as the bigrams become likelier (``PASSES`` times
+at most). A word's probability is that of its class after the previous word's
 class, times that of the word in its class. The latter is add-one smoothed with
 room for one unseen word of each ending, so all probabilities sum to one.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from goldleaf.llm.tables import add_columns, read, remainder, slices, stored, summed, text_bytes
 from goldleaf.llm.words import LETTERS, LOWER, words_of
 
-#: Frequent words and groups of word endings that are clustered, and classes.
+#: Frequent words and groups of word endings that are clustered first, and classes.
 WORDS, ENDINGS, CLASSES = 512, 512, 48
 #: Marks the class of a word that is not frequent.
 RARE = 128
@@ -37,6 +38,8 @@ RARE = 128
 FREQUENT = 400_000
 #: Strength of the classes' overall shares in the transitions, and sweeps of the clustering at most.
 PRIOR, SWEEPS = 20.0, 12
+#: Times at most that all words move to the classes which their neighbours make likeliest.
+PASSES = 2
 #: Distinct words that a task collects before it passes their counts on.
 HELD = 1_500_000
 #: The end of a document as a word.
@@ -134,10 +137,9 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
 
 @dataclass
 class Units:
-    """The clustered words (sorted), and the class of each unit: the word endings, then these words."""
+    """The clustered words (sorted). Units are the word endings, then these words."""
 
     top: np.ndarray
-    classes: np.ndarray | None = None
 
     def of(self, found: np.ndarray) -> np.ndarray:
         """The unit of each word."""
@@ -145,6 +147,22 @@ class Units:
         return np.where(known, ENDINGS + at, (found & _ENDING).astype(np.int64))
 
 
+@dataclass
+class Classes:
+    """Words (sorted) with their classes, and the class of every other word by its ending."""
+
+    words: np.ndarray
+    classes: np.ndarray
+    endings: np.ndarray
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        """The class of each word."""
+        at, known = _places(self.words, found)
+        own = self.endings[(found & _ENDING).astype(np.int64)].astype(np.int64)
+        own[known] = self.classes[at[known]]
+        return own
+
+
 @dataclass
 class Lexicon:
     """Counts and classes of frequent words (sorted), the class of an unseen word by its ending, and log10 of all tokens and words."""
@@ -195,12 +213,8 @@ def _follows(between: np.ndarray, share: np.ndarray) -> np.ndarray:
     return np.log10((between + PRIOR * share / share.sum()) / (between.sum(1, keepdims=True) + PRIOR))
 
 
-def cluster_units(texts: DataFrame, top: np.ndarray) -> tuple[Units, np.ndarray]:
-    """Classes of the words ``top`` and of the endings of all others.
-
-    Also how much a neighbour of each class, before or after a word, speaks for
-    each class of that word.
-    """
+def cluster_units(texts: DataFrame, top: np.ndarray) -> tuple[Classes, np.ndarray]:
+    """Classes of the words ``top`` and of the endings of all others, and how often each class follows each class."""
     units, n = Units(top), ENDINGS + len(top)
     shared = texts.sparkSession.sparkContext.broadcast(units)
 
@@ -215,27 +229,53 @@ def cluster_units(texts: DataFrame, top: np.ndarray) -> tuple[Units, np.ndarray]
 
     seen = summed(texts.select("text"), pairs, adders=8)
     seen = seen.reshape(n, n) if seen.size > 1 else np.zeros((n, n))
-    units.classes = np.unique(exchange_classes(seen), return_inverse=True)[1]
-    member = np.eye(CLASSES)[:, : units.classes.max() + 1][units.classes]
-    share = member.T @ (seen.sum(0) + 1)
-    follows = _follows(member.T @ seen @ member, share)
-    return units, np.concatenate([follows - np.log10(share), follows.T])
+    own = np.unique(exchange_classes(seen), return_inverse=True)[1]
+    member = np.eye(own.max() + 1)[own]
+    return Classes(top, own[ENDINGS:], own[:ENDINGS]), member.T @ seen @ member
 
 
-def word_classes(texts: DataFrame, units: Units, speaks: np.ndarray) -> DataFrame:
-    """(word, n, class) of every word that is not clustered: the class that its own neighbours make likeliest."""
-    shared = texts.sparkSession.sparkContext.broadcast(units)
+def transitions(texts: DataFrame, classes: Classes, k: int) -> np.ndarray:
+    """How often each of ``k`` classes follows each class in ``texts``."""
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(k * k)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, bounds = tokens(part.column("text"))
+                own = shared.value.of(found)
+                total += np.bincount(_before(own, bounds) * k + own, minlength=k * k)
+        return total
+
+    between = summed(texts.select("text"), pairs, adders=8)
+    return between.reshape(k, k) if between.size > 1 else np.zeros((k, k))
+
+
+def likelihood(between: np.ndarray) -> float:
+    """log10 likelihood of all bigrams, but for what classes don't change."""
+    expected = between.sum(1, keepdims=True) * between.sum(0)
+    return float((between * np.log10(np.maximum(between, 1) / np.maximum(expected, 1))).sum())
+
+
+def word_classes(texts: DataFrame, classes: Classes, between: np.ndarray) -> DataFrame:
+    """(word, n, class) of every word: the class that its neighbours, by their present ``classes``, make likeliest.
+
+    ``between`` tells how often each class follows each class.
+    """
+    share = between.sum(0) + 1
+    follows = _follows(between, share)
+    # How much a neighbour of each class, before or after a word, speaks for each class of that word.
+    speaks = np.concatenate([follows - np.log10(share), follows.T])
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
     codes = len(speaks)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found, bounds = tokens(part.column("text"))
-                unit = shared.value.of(found)
-                own, before = shared.value.classes[unit], _before(np.arange(len(found)), bounds)
+                own, before = shared.value.of(found), _before(np.arange(len(found)), bounds)
                 words, number = np.unique(found, return_inverse=True)
-                left, right = unit < ENDINGS, unit[before] < ENDINGS
-                keys = np.concatenate([(number * codes + own[before])[left], (number[before] * codes + codes // 2 + own)[right]])
+                keys = np.concatenate([number * codes + own[before], number[before] * codes + codes // 2 + own])
                 keys, counts = np.unique(keys, return_counts=True)
                 word = keys // codes
                 first = np.flatnonzero(np.diff(word, prepend=-1))
@@ -303,16 +343,20 @@ def score_perplexity(documents: DataFrame, usable: Column | None = None) -> Data
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     by_count = [F.desc("n"), "word"]
     top = counts.orderBy(*by_count).limit(min(WORDS, FREQUENT)).toArrow()
-    top, often = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(top)
-    top, often = top[order], often[order]
-    units, speaks = cluster_units(learned, top)
-    words = stored(word_classes(learned, units, speaks), "words")
-    frequent = words.orderBy(*by_count).limit(FREQUENT - len(top)).toArrow()
-    known = np.concatenate([top, frequent.column("word").to_numpy().view(np.uint64)])
-    order = np.argsort(known)
-    columns = [known, np.concatenate([often, frequent.column("n").to_numpy()]), np.concatenate([units.classes[ENDINGS:], frequent.column("class").to_numpy()]).astype(np.uint8)]
-    lexicon = Lexicon(*(x[order] for x in columns), units.classes[:ENDINGS], np.log10(n + distinct + 1))
+    top = top.column("word").to_numpy().view(np.uint64)
+    classes, between = cluster_units(learned, np.sort(top))
+    k, words = len(between), None
+    for _ in range(PASSES):
+        moved = stored(word_classes(learned, classes, between), "words")
+        found = moved.orderBy(*by_count).limit(FREQUENT).toArrow()
+        known = found.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        after = Classes(known[order], found.column("class").to_numpy()[order].astype(np.uint8), classes.endings)
+        follows = transitions(learned, after, k)
+        if words is not None and likelihood(follows) <= likelihood(between):
+            break
+        words, classes, between, often = moved, after, follows, found.column("n").to_numpy()[order]
+    lexicon = Lexicon(classes.words, often, classes.classes, classes.endings, np.log10(n + distinct + 1))
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
     added = "n_tokens bigint, n_known bigint, base_score double, classes binary, rare array<bigint>"
@@ -320,10 +364,9 @@ def score_perplexity(documents: DataFrame, usable: Column | None = None) -> Data
     described = stored(described.withColumn("row", F.monotonically_increasing_id()), "described")
     scored = stored(_completed(described, words), "classes")
 
-    size = np.bincount(units.classes, np.append(np.ones(ENDINGS), often + 1.0))
+    size = np.bincount(classes.endings, minlength=k).astype(float)
     for row in words.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         size[row["class"]] += row.n
-    k = len(size)
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(k * k)
