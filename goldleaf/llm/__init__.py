@@ -2,7 +2,8 @@
 
 Each module is one step: scoring documents (``toxicity``, ``quality``,
 ``languages``, ``perplexity``), finding copies and leaks (``near_copies``,
-``decontamination``, ``neighbours``), and producing files and training text
-(``archives``, ``chats``, ``mixing``). ``words`` and ``tables`` hold what they
-share.
+``decontamination``, ``repeats``), filtering pages by URL (``urls``), searching
+vectors (``neighbours``, ``hard_negatives``), and producing files and training text
+(``archives``, ``chats``, ``mixing``). ``words``, ``best`` and ``tables`` hold
+what they share.
 """
