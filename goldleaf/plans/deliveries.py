@@ -7,7 +7,7 @@ runs in the scan tasks with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.dates import parse_int_date
@@ -33,6 +33,12 @@ def feed_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return stored(_arrival_as_timestamp(rejected_sales_lines(read_table(spark, root, FEED_LINES))), "sales-quarantine")
 
 
+def file_date(file_name: Column) -> Column:
+    """The day that a sales file's name gives; NULL for a name without a valid date."""
+    digits = F.regexp_extract(file_name, r"^sales_details_(\d{8})_", 1)
+    return F.when(digits != "", parse_int_date(F.when(digits != "", digits).cast("int")))
+
+
 def feed_arrival_sla(lines: DataFrame) -> DataFrame:
     """Per delivery, its delay against the date in the file name and whether the file had come before.
 
@@ -40,13 +46,11 @@ def feed_arrival_sla(lines: DataFrame) -> DataFrame:
     without a valid date has no delay.
     """
     deliveries = lines.select("file_name", "received_at").distinct()
-    digits = F.regexp_extract("file_name", r"^sales_details_(\d{8})_", 1)
-    date = F.when(digits != "", parse_int_date(F.when(digits != "", digits).cast("int")))
     first = F.min("received_at").over(Window.partitionBy("file_name"))
     # Both are wall-clock times, so no time zone takes part.
     midnight, arrival = F.col("file_date").cast("timestamp_ntz"), F.col("received_at").cast("timestamp_ntz")
     delay = F.floor(F.timestamp_diff("MICROSECOND", midnight, arrival) / 1_000_000)
-    return deliveries.withColumn("file_date", date).select(
+    return deliveries.withColumn("file_date", file_date(F.col("file_name"))).select(
         "file_name", "received_at", "file_date", delay.cast("bigint").alias("delay_seconds"), (F.col("received_at") > first).alias("redelivery")
     )
 

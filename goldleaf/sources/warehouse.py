@@ -245,6 +245,15 @@ class Warehouse:
             return
         if not self.exists(layer, table):
             self.replace(layer, table, df.limit(0))
+        self._write_part(layer, table, df, part)
+
+    def revise(self, layer: str, table: str, df: DataFrame, part: str) -> None:
+        """Store the rows of ``df`` in place of those of ``part``, one of the parts that extend the current version."""
+        if part not in self._parts.get(self.location(layer, table), {}):
+            raise KeyError(f"{part} does not extend the current version of {layer}.{table}")
+        self._write_part(layer, table, df, part)
+
+    def _write_part(self, layer: str, table: str, df: DataFrame, part: str) -> None:
         version = self.location(layer, table)
         folder = f"{self.root}/{layer}/{table}/p{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         self._written.add(folder)
@@ -304,6 +313,11 @@ class Warehouse:
         """Append rows to an operational table such as the load log."""
         df.write.mode("append").parquet(f"{self.root}/ops/{table}")
 
+    def has_ops(self, table: str) -> bool:
+        """Whether anything was ever appended to the operational table."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/ops/{table}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def ops(self, table: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema:

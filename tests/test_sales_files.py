@@ -72,3 +72,57 @@ def test_reload_after_a_stopped_run_counts_its_lines_once(spark, data_dir, scrat
     sales_files.apply_sales_files(warehouse, lines)
     bronze, silver = (warehouse.table(layer, "crm_sales_details").count() for layer in ("bronze", "silver"))
     assert silver == bronze > read_table(spark, root, "crm_sales_details").count()
+
+
+def _revenue(warehouse):
+    return rows_of(warehouse.table("gold", "monthly_revenue"))
+
+
+def _lines(warehouse):
+    layers = {"bronze": "crm_sales_details", "silver": "crm_sales_details", "gold": "fact_sales"}
+    return {layer: rows_of(warehouse.table(layer, t).drop("dwh_create_date")) for layer, t in layers.items()}
+
+
+def test_withdrawn_file_leaves_no_trace(spark, root, scratch, monkeypatch):
+    lines = read_table(spark, root, "sales_feed_lines")
+    files = [r[0] for r in lines.filter("file_name IS NOT NULL").groupBy("file_name").count().orderBy("file_name").select("file_name").collect()]
+    name = files[-1]
+    without = _warehouse(spark, root, os.path.join(scratch, "without"), "t_without_")
+    sales_files.apply_sales_files(without, lines.filter(F.col("file_name") != name))
+    expected, revenue = _lines(without), _revenue(without)
+
+    path = os.path.join(scratch, "with")
+    warehouse = _warehouse(spark, root, path, "t_with_")
+    sales_files.withdraw_sales_file(warehouse, name)
+    sales_files.apply_sales_files(warehouse, lines)
+    everything, full_revenue = _lines(warehouse), _revenue(warehouse)
+    assert len(everything["gold"]) > len(expected["gold"])
+    sales_files.withdraw_sales_file(warehouse, "never delivered")
+    assert same_rows(_revenue(warehouse), full_revenue)
+
+    # The withdrawal stops before gold, and the next daily run finishes it without loading the old delivery again.
+    with monkeypatch.context() as patch:
+        patch.setattr(sales_files, "update_monthly_revenue", lambda *args, **kw: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sales_files.withdraw_sales_file(warehouse, name)
+    again = open_warehouse(spark, os.path.join(path, "wh"), catalog_prefix="t_with_")
+    for _ in range(2):
+        sales_files.apply_sales_files(again, lines)
+        assert all(same_rows(rows, expected[layer]) for layer, rows in _lines(again).items())
+        assert same_rows(_revenue(again), revenue)
+        sales_files.withdraw_sales_file(again, name)
+    left = sales_files.withdrawals(again).agg(F.sum("lines")).first()[0]
+    assert left == sum(r[3] is not None for r in everything["gold"]) - sum(r[3] is not None for r in expected["gold"])
+
+    # A delivery after the withdrawal counts as a new file.
+    later = lines.filter(F.col("file_name") == name).withColumn("received_at", F.lit("2999-01-01").cast("timestamp_ntz"))
+    sales_files.apply_sales_files(again, lines.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).unionByName(later))
+    assert all(same_rows(rows, everything[layer]) for layer, rows in _lines(again).items())
+    assert same_rows(_revenue(again), full_revenue)
+
+    # After full reloads the lines are no longer apart in silver and gold, but can still be withdrawn.
+    load_silver(again)
+    publish_gold(again)
+    sales_files.withdraw_sales_file(again, name)
+    assert all(same_rows(rows, expected[layer]) for layer, rows in _lines(again).items())
+    assert same_rows([r[:5] for r in _revenue(again)], [r[:5] for r in revenue])
