@@ -16,6 +16,9 @@ from goldleaf.operators.joins import lookup
 from goldleaf.plans.context import open_silver
 from goldleaf.session import stored
 
+# Products of a basket that are paired in one step.
+BLOCK = 500
+
 
 def order_items(sales: DataFrame) -> DataFrame:
     """Distinct (order_number, product) pairs, products upper-cased, trimmed and non-empty."""
@@ -27,6 +30,25 @@ def order_items(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_pairs(baskets: DataFrame) -> DataFrame:
+    """Every pair of products in the sorted ``items`` of each basket, the smaller one as ``product_a``.
+
+    A basket of more than ``BLOCK`` products, such as an order number shared by very many lines, is cut into blocks. Each
+    two of them are paired on their own, so its pairs are made by many tasks.
+    """
+    size = F.size("items")
+    small = baskets.filter(size <= BLOCK).select(F.col("items").alias("first"), F.col("items").alias("second"))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((size - 1) / BLOCK).cast("int")), lambda i: F.slice("items", i * BLOCK + 1, F.lit(BLOCK)))
+    large = baskets.filter(size > BLOCK).select(blocks.alias("blocks")).select("blocks", F.posexplode("blocks").alias("at", "first"))
+    large = large.select("first", F.explode(F.slice("blocks", F.col("at") + 1, F.size("blocks"))).alias("second"))
+    # A fixed number of partitions: by their size in bytes, all of these rows would seem to fit one task.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pair = F.transform(
+        "first", lambda a: F.transform(F.filter("second", lambda b: b > a), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
+    )
+    return small.unionAll(large.repartition(tasks, "first", "second")).select(F.inline(F.flatten(pair)))
+
+
 def basket_counts(sales: DataFrame, least: Callable[[int], float]) -> tuple[DataFrame, DataFrame, int]:
     """(product, orders), (product_a, product_b, both) and the number of orders with a product.
 
@@ -39,11 +61,7 @@ def basket_counts(sales: DataFrame, least: Callable[[int], float]) -> tuple[Data
     singles = stored(items.groupBy("product").agg(F.count("*").alias("orders")).filter(F.col("orders") >= least(n)), "basket-products")
     kept = lookup(items, singles.select(F.col("product").alias("__p")), F.col("product"), F.col("__p"), how="inner").drop("__p")
     baskets = kept.groupBy("order_number").agg(F.array_sort(F.collect_list("product")).alias("items"))
-    pair = F.transform(
-        "items",
-        lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))),
-    )
-    both = baskets.select(F.inline(F.flatten(pair))).groupBy("product_a", "product_b").agg(F.count("*").alias("both"))
+    both = product_pairs(baskets).groupBy("product_a", "product_b").agg(F.count("*").alias("both"))
     return singles, both.filter(F.col("both") >= least(n)), n
 
 
