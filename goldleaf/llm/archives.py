@@ -13,7 +13,8 @@ work alike. Each task names its files anew, and only files of finished tasks
 are listed, so a repeated task leaves no half-written or double records behind.
 
 A null page is an empty payload; a null url is left out. A page with a null
-``page_id`` is never referred to.
+``page_id`` is never referred to. Rows with the same ``page_id`` are records of their own; if theirs is the smallest id of
+a payload, each of them is written in full. Without pages there are no archives.
 """
 
 from __future__ import annotations
@@ -29,12 +30,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm.tables import read, sized, stored
+from goldleaf.llm.tables import read, stored
 from goldleaf.session import run_folder
 
 CHUNK = 1 << 20
 #: Size after which a task begins a new archive, and bytes of rows that are returned together.
 ARCHIVE_BYTES, ROWS_BYTES = 1 << 30, 8 << 20
+#: Payloads with copies that are sent to every task, about 80 bytes each.
+COMMON = 400_000
 _DATE = "2026-01-01T00:00:00Z"
 _RECORDS = (
     "archive string, record_id string, record_type string, target string, refers_to string, "
@@ -52,8 +55,15 @@ def with_originals(pages: DataFrame, least: int = 0) -> DataFrame:
     pages = pages.select("page_id", "url", "html").withColumn("digest", F.sha1(payload))
     long_enough = pages.filter(F.octet_length(F.coalesce("html", F.lit(""))) >= least)
     copies = long_enough.groupBy("digest").agg(F.count("*").alias("n"), F.min("page_id").alias("original")).filter("n > 1")
-    copies = stored(copies.drop("n"), "copies")
-    joined = pages.join(sized(copies, 80), "digest", "left")
+    copies = stored(copies, "copies")
+    # The commonest payloads are looked up without moving pages. Only if there are more does the rest go by digest, of which
+    # none is common then.
+    common = F.broadcast(copies.orderBy(F.desc("n"), "digest").limit(COMMON).drop("n"))
+    joined = pages.join(common, "digest", "left")
+    if copies.count() > COMMON:
+        rest = copies.drop("n").join(common.select("digest"), "digest", "left_anti")
+        others = joined.filter("original IS NULL").drop("original").join(rest, "digest", "left")
+        joined = joined.filter("original IS NOT NULL").unionByName(others)
     revisit = (F.octet_length(F.coalesce("html", F.lit(""))) >= least) & ~F.col("page_id").eqNullSafe(F.col("original"))
     return joined.withColumn("original", F.when(revisit, F.col("original")))
 

@@ -5,6 +5,7 @@ import hashlib
 
 import pytest
 
+from goldleaf.llm import archives
 from goldleaf.llm.archives import read_archives, write_archives
 
 PAGES = [
@@ -18,8 +19,9 @@ PAGES = [
 ]
 
 
-@pytest.mark.parametrize("least", [0, 5])
-def test_pages_come_back(spark, tmp_path, least):
+@pytest.mark.parametrize("least,common", [(0, 400_000), (5, 400_000), (0, 1)])
+def test_pages_come_back(spark, tmp_path, monkeypatch, least, common):
+    monkeypatch.setattr(archives, "COMMON", common)
     pages = spark.createDataFrame([(*p, "x") for p in PAGES], "page_id bigint, url string, html string, digest string").repartition(2)
     written = write_archives(pages, str(tmp_path / "warc"), least, archive_bytes=20_000)
     assert sum(r.records for r in written.collect()) == len(PAGES)
@@ -43,3 +45,11 @@ def test_pages_come_back(spark, tmp_path, least):
 def test_no_pages(spark, tmp_path):
     written = write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path))
     assert written.isEmpty() and read_archives(written, str(tmp_path)).isEmpty()
+
+
+def test_repeated_ids_are_records_of_their_own(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, "x"), (2, None, "x"), (1, None, "x"), (None, None, "x")], "page_id bigint, url string, html string")
+    rows = read_archives(write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert sorted((r.record_id, r.record_type) for r in rows) == [
+        ("urn:page:1", "response"), ("urn:page:1", "response"), ("urn:page:2", "revisit"), ("urn:page:None", "revisit")
+    ]
