@@ -61,3 +61,41 @@ def test_words_outside_the_clustering_get_classes_from_their_neighbours(spark, m
     gain = found.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
     # Knowing the kind of the next word halves the choice: log10(2) = 0.30.
     assert gain > 0.25
+
+
+@pytest.mark.parametrize("frequent", [400_000, 50])
+def test_score_is_the_sum_over_all_bigrams(spark, documents, monkeypatch, frequent):
+    """Every token's probability, computed one by one from the classes that the words were given."""
+    kept, real, create = {}, perplexity.stored, perplexity.Lexicon.__init__
+    endings = []
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    monkeypatch.setattr(perplexity, "stored", lambda frame, name: kept.setdefault((name, len(kept)), real(frame, name)))
+    monkeypatch.setattr(perplexity.Lexicon, "__init__", lambda self, *args: create(self, *args) or endings.extend(args[3]))
+    scores = {r.doc_id: r.score for r in score_perplexity(documents, learned()).collect()}
+    (labelled,) = [frame for name, frame in kept.items() if name[0] == "classes"]
+    classes = {r.doc_id: list(r.classes) for r in labelled.select("doc_id", "classes").collect()}
+    texts = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", r.text.lower()), None] for r in documents.collect()}
+
+    class_of, counts, pairs = {}, Counter(), Counter()
+    for key, own in texts.items():
+        assert len(own) == len(classes[key])
+        assert all(class_of.setdefault(word, c) == c for word, c in zip(own, classes[key]))
+        if key % 3:
+            counts.update(own)
+            pairs.update((class_of[a], class_of[b]) for a, b in zip([None, *own], own))
+    # Words of a class share its probability; each kind of ending leaves room for one unseen word.
+    size = Counter(int(c) for c in endings)
+    for word, n in counts.items():
+        size[class_of[word]] += n + 1
+    total = sum(size.values())
+    after = Counter()
+    for (a, _), n in pairs.items():
+        after[a] += n
+
+    def probability(before, word):
+        a, b = class_of[before], class_of[word]
+        follows = (pairs[a, b] + perplexity.PRIOR * size[b] / total) / (after[a] + perplexity.PRIOR)
+        return follows * (counts[word] + 1) / size[b]
+
+    for key, own in texts.items():
+        assert scores[key] == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip([None, *own], own)))
