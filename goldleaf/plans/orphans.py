@@ -7,6 +7,8 @@ that such deletions leave, which finds every near pair without comparing all num
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,22 +35,40 @@ def shortened(text: Column, deletions: int) -> Column:
     return F.array_distinct(every)
 
 
+def joined(rows: DataFrame, few: DataFrame, on: str) -> DataFrame:
+    """``rows`` joined to ``few``, which is only broadcast when its counted rows are small enough.
+
+    Spark's own estimate takes no notice of the rows that an explode adds, and would broadcast far too much.
+    """
+    return rows.join(F.broadcast(few) if fits_broadcast(few) else few.hint("merge"), on)
+
+
+def within(typed: DataFrame, numbers: DataFrame, edits: int) -> DataFrame:
+    """Pairs of ``typed`` texts and customer numbers that are at most ``edits`` apart."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        # Hashes of the shortened texts are enough to meet by: the distance is computed for every pair that meets.
+        return rows.select(name, F.explode(F.transform(shortened(F.col(name), edits), lambda x: F.xxhash64(x))).alias("part"))
+
+    pairs = joined(parts(numbers, "customer_number"), stored(parts(typed, "typed"), "typed"), "part")
+    return pairs.filter(F.levenshtein("typed", "customer_number") <= edits).select("typed", "customer_number").distinct()
+
+
 def nearest_numbers(orphans: DataFrame, customers: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each ``source`` and ``cid``, the customer numbers with the fewest edits, if ``max_edits`` are enough.
 
     Numbers are compared without outer spaces and in upper case; ties are all kept and counted in ``candidates``. NULL
-    and empty texts match nothing.
+    and empty texts match nothing. Each distance is tried in turn, only for texts that have no nearer number.
     """
-    numbers = customers.select(norm("customer_key").alias("customer_number")).filter("customer_number != ''").distinct()
-    asked = orphans.select("source", "cid", norm("cid").alias("typed")).filter("typed != ''")
-    # Hashes of the shortened texts are enough to meet by: the distance is computed for every pair that meets.
-    left = stored(asked.select("*", F.explode(F.transform(shortened(F.col("typed"), max_edits), lambda x: F.xxhash64(x))).alias("part")), "typed")
-    right = numbers.select("*", F.explode(F.transform(shortened(F.col("customer_number"), max_edits), lambda x: F.xxhash64(x))).alias("part"))
-    pairs = right.join(F.broadcast(left) if fits_broadcast(left) else left, "part").select("source", "cid", "typed", "customer_number").distinct()
-    measured = pairs.withColumn("edits", F.levenshtein("typed", "customer_number")).filter(F.col("edits") <= max_edits)
-    own = Window.partitionBy("source", "cid")
-    best = measured.withColumn("least", F.min("edits").over(own)).filter("edits = least")
-    return best.select("source", "cid", "customer_number", "edits", F.count(F.lit(1)).over(own).alias("candidates"))
+    numbers = stored(customers.select(norm("customer_key").alias("customer_number")).filter("customer_number != ''").distinct(), "numbers")
+    asked = stored(orphans.select("source", "cid", norm("cid").alias("typed")).filter("typed != ''"), "orphans")
+    left, found = asked.select("typed").distinct(), []
+    for edits in range(max_edits + 1):
+        near = stored(within(left, numbers, edits).withColumn("edits", F.lit(edits)), "near")
+        found.append(near)
+        left = left.join(near.select("typed").distinct(), "typed", "left_anti")
+    tied = reduce(DataFrame.unionAll, found).withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("typed")))
+    return joined(tied, asked, "typed").select("source", "cid", "customer_number", "edits", "candidates")
 
 
 def erp_orphan_matches_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from goldleaf.plans.cube import BY, sales_by, update_cube
 from goldleaf.plans.fact_files import COLUMNS, box_number, cluster_fact_files
 from goldleaf.plans.loads import filled_warehouse
+from goldleaf.plans import orphans
 from goldleaf.plans.orphans import nearest_numbers
 from goldleaf.plans.row_changes import as_texts, differing_ranges, row_changes
 from goldleaf.plans.sales_files import apply_sales_files
@@ -125,3 +126,20 @@ def test_nearest_numbers_are_those_of_all_pairs(spark, most):
             best = [n for n, d in far.items() if d == min(far.values()) <= most]
             expected |= {(s, text, n, far[n], len(best)) for n in best for s in ("demographics", "locations")}
     assert found == expected
+
+
+def test_shortened_numbers_are_never_broadcast_by_estimate(spark, monkeypatch):
+    plans = []
+
+    def kept(frame, name, real=orphans.stored):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return real(frame, name)
+
+    monkeypatch.setattr(orphans, "stored", kept)
+    monkeypatch.setattr(orphans, "fits_broadcast", lambda frame: False)
+    asked = spark.createDataFrame([("locations", "CU-12")], "source string, cid string")
+    found = nearest_numbers(asked, spark.createDataFrame([("CU12",), ("CU99",)], "customer_key string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in found.collect()] == [("locations", "CU-12", "CU12", 1, 1)]
+    by_part = [p for p in plans if "Join [part" in p]
+    assert by_part and not any("BroadcastHashJoin [part" in p for p in by_part)
