@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from goldleaf.functions import month_start, months_between_starts, whole_years
 from goldleaf.functions.dates import as_timestamp
 from goldleaf.operators.keys import surrogate_key
+from goldleaf.operators.unseen import best_unseen
 from goldleaf.plans.context import open_star
 from goldleaf.session import stored
 from goldleaf.plans.gold import Star
@@ -150,10 +151,6 @@ def churn_prediction_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Recommendations
 
-# Customers are scored in bands of similar history. The first band holds those
-# who bought at most this many products; each further band goes twice as far.
-FIRST_BAND_PRODUCTS = 25
-
 
 def purchases(star: Star) -> DataFrame:
     """(customer_id, product_number, strength = fact rows) for rows with both dimensions."""
@@ -192,21 +189,7 @@ def recommend(bought: DataFrame, k: int = 5) -> DataFrame:
         seed=SEED,
     )
     model = als.fit(ratings)
-    n_items = items.count()
-    per_user = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("__bought"))
-    most = per_user.agg(F.max("__bought")).first()[0] or 0
-    # A list as long as the band's longest history, plus k, always holds k unbought products if the
-    # catalog does. As histories in a band differ by a factor of two, lists grow with purchases.
-    above, upto, recs = 0, FIRST_BAND_PRODUCTS, None
-    while recs is None or above < most:
-        band = per_user.filter((F.col("__bought") > above) & (F.col("__bought") <= upto)).select("user")
-        found = model.recommendForUserSubset(band, min(n_items, k + upto))
-        recs = found if recs is None else recs.unionByName(found)
-        above, upto = upto, 2 * upto
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
-    )
-    unseen = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    unseen = best_unseen(model.userFactors, model.itemFactors, ratings, k)
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
     top = unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.join(users, "user").join(items, "item").select(
