@@ -2,7 +2,8 @@
 
 A set of columns determines another column if rows that are equal in the set are equal there too. Sets are tried by size,
 so only minimal ones are tested. Pairs of rows from bounded samples rule most sets out beforehand: what they contradict is
-wrong for the whole table as well. Whatever is left is tested on all rows, by one aggregation for each set.
+wrong for the whole table as well. Whatever is left is tested on all rows, by one aggregation for each set. In large tables,
+sets with a column in common are tested after one exchange by that column, so the table is not moved once for each set.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.operators.joins import HOT_SHARE, hot_keys
+from goldleaf.session import stored
 from goldleaf.sources.schemas import FEED_ORDER
 from goldleaf.sources.tables import read_table
 
@@ -25,7 +28,12 @@ SAMPLE_ROWS = 1_000
 SETS_PER_JOB = 16
 DEPENDENCY_SCHEMA = "table_name string, determinant array<string>, dependent string"
 
+# From this many rows on, sets are first tested on all rows of one in PROBE values of a column.
+LARGE_ROWS = 2_000_000
+PROBE = 64
+
 Columns = frozenset[str]
+Test = tuple[Columns, list[str]]
 
 
 def agreements(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> set[Columns]:
@@ -46,25 +54,46 @@ def agreements(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> set[Columns]:
     return {frozenset(c for i, c in enumerate(names) if mask >> i & 1) for mask in masks}
 
 
-def determined(rows: DataFrame, tests: list[tuple[Columns, list[str]]]) -> Iterator[tuple[Columns, str]]:
-    """Those of the ``tests``, a set with columns that it may determine, that hold for all rows.
+def holding(rows: DataFrame, tests: list[Test]) -> list[Test]:
+    """Those of the ``tests`` that hold for all ``rows``, each with the columns that its set determines there.
 
     Sets are compared by their values, dependent columns by 64-bit hashes: a wrong dependency would pass only if all pairs
     of rows that contradict it had equal hashes.
     """
+    out = []
     for start in range(0, len(tests), SETS_PER_JOB):
         job = tests[start : start + SETS_PER_JOB]
         answers = []
         for number, (columns, dependents) in enumerate(job):
             hashes = [F.xxhash64(F.col(f"`{c}`")) for c in dependents]
-            groups = rows.groupBy(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(sorted(columns))])
+            groups = rows.groupBy(*[F.col(f"`{c}`") for c in sorted(columns)])
             single = groups.agg(*[(F.min(h) == F.max(h)).alias(f"single{i}") for i, h in enumerate(hashes)])
             # Without any rows, every dependency holds.
             holds = [F.coalesce(F.every(f"single{i}"), F.lit(True)) for i in range(len(hashes))]
             answers.append(single.agg(F.array(*holds).alias("holds")).select(F.lit(number).alias("number"), "holds"))
         for number, holds in reduce(DataFrame.unionAll, answers).collect():
             columns, dependents = job[number]
-            yield from ((columns, c) for c, true in zip(dependents, holds) if true)
+            out.append((columns, [c for c, true in zip(dependents, holds) if true]))
+    return [(columns, dependents) for columns, dependents in out if dependents]
+
+
+def determined(rows: DataFrame, tests: list[Test], values: dict[str, int], large: bool) -> Iterator[tuple[Columns, str]]:
+    """Those of the ``tests``, a set with columns that it may determine, that hold for all rows.
+
+    In a ``large`` table, sets are tested together by the column in them with the most ``values``. All rows of some of its
+    values rule most sets out first. The others share one exchange by that column, unless single values hold much of the table.
+    """
+    together: dict[str | None, list[Test]] = {}
+    for columns, dependents in tests:
+        together.setdefault(max(sorted(columns), key=values.get) if large and columns else None, []).append((columns, dependents))
+    for by, own in together.items():
+        dealt = rows
+        if by is not None:
+            key = F.col(f"`{by}`")
+            own = holding(stored(rows.filter(F.pmod(F.xxhash64(key), F.lit(PROBE)) == 0), "probe"), own)
+            if len(own) > 1 and not hot_keys(rows.filter(key.isNotNull()), key) and rows.filter(key.isNull()).count() < HOT_SHARE * rows.count():
+                dealt = rows.repartition(key)
+        yield from ((columns, c) for columns, dependents in holding(dealt, own) for c in dependents)
 
 
 def minimal_dependencies(rows: DataFrame, max_columns: int = MAX_COLUMNS) -> list[tuple[list[str], str | None]]:
@@ -75,6 +104,9 @@ def minimal_dependencies(rows: DataFrame, max_columns: int = MAX_COLUMNS) -> lis
     """
     names = rows.columns
     seen = agreements(rows)
+    large = rows.count() >= LARGE_ROWS
+    values = rows.agg(*[F.approx_count_distinct(F.col(f"`{c}`")) for c in names]).first() if large else [0] * len(names)
+    values = dict(zip(names, values))
     found: dict[str, list[Columns]] = {c: [] for c in names}
 
     def follows(columns: Columns, dependent: str) -> bool:
@@ -90,7 +122,7 @@ def minimal_dependencies(rows: DataFrame, max_columns: int = MAX_COLUMNS) -> lis
             open_ones = [c for c in open_ones if not any(columns <= same and c not in same for same in seen)]
             if open_ones:
                 tests.append((columns, open_ones))
-        for columns, dependent in list(determined(rows, tests)):
+        for columns, dependent in list(determined(rows, tests, values, large)):
             found[dependent].append(columns)
     keys: list[Columns] = []
     for size in range(min(max_columns, len(names)) + 1):

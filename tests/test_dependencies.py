@@ -50,6 +50,22 @@ def test_one_contrary_pair_counts(spark):
     assert found(frame) == {(frozenset({"id"}), c) for c in ("pair", "four", None)}
 
 
+def test_large_tables_move_once_for_sets_with_a_column_in_common(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(dependencies, "LARGE_ROWS", 1_000)
+    monkeypatch.setattr(dependencies, "holding", lambda rows, tests, real=dependencies.holding: moved.append((rows, tests)) or real(rows, tests))
+    rng = random.Random(4)
+    # With a, each of b and c determines the other.
+    rows = [(i // 3, i % 3, (i + i // 3) % 3, rng.choice([None, "x", "y"])) for i in range(1_500)]
+    frame = spark.createDataFrame(rows, "a int, b int, c int, d string")
+    assert found(frame) == by_pairs(frame.columns, rows, 3)
+    dealt = [(rows, tests) for rows, tests in moved if "RepartitionByExpression" in rows._jdf.queryExecution().logical().toString()]
+    assert dealt and all(len(tests) > 1 for _, tests in dealt)
+    for rows, tests in dealt:
+        plan = rows.groupBy(*sorted(tests[0][0])).count()._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+
+
 def test_few_rows_or_columns(spark):
     schema = "a int, b string"
     empty = {(frozenset(), c) for c in ("a", "b", None)}
