@@ -59,12 +59,15 @@ def register_members(warehouse: Warehouse, table: str, members: DataFrame, order
 
 def settle_lines(warehouse: Warehouse, lines: DataFrame, source: str) -> None:
     """Look up both keys of ``lines``; those that have both join the settled fact once per ``source``, the others wait."""
+    # Customers are matched by number: as texts, their ids would take more room in a broadcast or an exchange.
     customers, products = (
-        warehouse.table("gold", table).select(F.col("entity_id").alias(f"{name}_entity"), F.col("surrogate_key").alias(f"{name}_key"))
-        for table, name in ((CUSTOMER_KEYS, "customer"), (PRODUCT_KEYS, "product"))
+        warehouse.table("gold", table).select(F.col("entity_id").cast(kind).alias(f"{name}_entity"), F.col("surrogate_key").alias(f"{name}_key"))
+        for table, name, kind in ((CUSTOMER_KEYS, "customer", "bigint"), (PRODUCT_KEYS, "product", "string"))
     )
-    found = lookup(lines, customers, F.col("customer_id").cast("string"), F.col("customer_entity"))
+    found = lookup(lines, customers, F.col("customer_id"), F.col("customer_entity"))
     found = lookup(found, products, match_key("product_number"), F.col("product_entity"))
+    # Two tables are written from these rows, but the lines are looked up, and moved for it, only once.
+    found = stored(found.select(*FACT_COLUMNS, "customer_id", "product_number"), "lines")
     both = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
     warehouse.extend("gold", SETTLED, found.filter(both).select(*FACT_COLUMNS), source)
     warehouse.replace("gold", WAITING, found.filter(~both).select(*FACT_COLUMNS, "customer_id", "product_number"))

@@ -9,7 +9,7 @@ import pytest
 from goldleaf.plans.erasure import erase_inactive_customers
 from goldleaf.plans.loads import load_silver, open_warehouse, publish_gold, set_up
 from goldleaf.plans.silver import SILVER_BUILDERS, SilverTables
-from goldleaf.plans.stable_keys import fact_sales, member_sales, publish_with_stable_keys
+from goldleaf.plans.stable_keys import CUSTOMER_KEYS, PRODUCT_KEYS, SETTLED, WAITING, fact_sales, member_sales, publish_with_stable_keys, settle_lines
 from goldleaf.plans.views import define_gold_views
 from goldleaf.sources.schemas import BRONZE
 from goldleaf.sources.tables import read_table
@@ -135,6 +135,25 @@ def test_members_keep_their_keys(spark, scratch):
     assert {r.customer_id: r.customer_key for r in wh.table("gold", "dim_customers").collect()} == {7: 2, 1: 5}
 
 
+def test_order_lines_are_looked_up_once(spark, scratch):
+    wh = open_warehouse(spark, os.path.join(scratch, "wh"), catalog_prefix="t_once_")
+    for table, member in ((CUSTOMER_KEYS, "5"), (PRODUCT_KEYS, "P1")):
+        wh.replace("gold", table, spark.createDataFrame([(member, 1)], "entity_id string, surrogate_key bigint"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "order_number string, order_date date, shipping_date date, due_date date, price double, quantity int, sales_amount double, customer_id bigint, product_number string"
+    rows = [(order, None, None, None, 1.0, 1, 1.0, customer, "p1 ") for order, customer in (("A", 5), ("B", 6), ("C", None))]
+    settle_lines(wh, spark.createDataFrame(rows, schema).mapInArrow(counted, schema), "first")
+    assert read.value == 3
+    assert [(r.order_number, r.customer_key, r.product_key) for r in wh.table("gold", SETTLED).collect()] == [("A", 1, 1)]
+    assert {(r.order_number, r.customer_key, r.product_key) for r in wh.table("gold", WAITING).collect()} == {("B", None, 1), ("C", None, 1)}
+
+
 @pytest.mark.parametrize("foreign", [False, True])
 def test_reset_drops_layers_that_no_one_else_uses(spark, scratch, foreign):
     prefix = f"t_layers_{int(foreign)}_"
