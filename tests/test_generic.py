@@ -49,3 +49,4 @@ def test_recreate_tables_and_views(spark, scratch):
     assert spark.table("t_recreate_bronze.erp_px_cat_g1v2").columns == ["id", "cat", "subcat", "maintenance"]
     publish_view(spark.range(3), "t_three")
     assert spark.table("t_three").count() == 3
+    spark.catalog.dropTempView("t_three")
