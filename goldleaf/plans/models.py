@@ -95,6 +95,8 @@ CHURN_FEATURES = [
     "avg_order_value",
     "age",
 ]
+# Order lines that one task of the churn features takes, roughly.
+TASK_LINES = 2_000_000
 
 
 def churn_frame(star: Star, as_of=None, window_days: int = 180) -> DataFrame:
@@ -105,34 +107,47 @@ def churn_frame(star: Star, as_of=None, window_days: int = 180) -> DataFrame:
         F.col("c_customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
     rows = rows.withColumn("customer_id", F.col("c_customer_id"))
-    history = rows.filter(F.col("order_date") < F.lit(cutoff))
     d = F.col("order_date")
-    feats = history.groupBy("customer_id").agg(
-        F.datediff(F.lit(cutoff), F.max(d)).cast("double").alias("recency_days"),
-        F.datediff(F.lit(cutoff), F.min(d)).cast("double").alias("tenure_days"),
-        F.countDistinct("order_number").cast("double").alias("orders"),
-        F.count(F.lit(1)).cast("double").alias("lines"),
-        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"),
-        F.countDistinct(F.when(d >= F.lit(cutoff - dt.timedelta(days=90)), F.col("order_number"))).cast("double").alias("orders_90"),
-        F.countDistinct(F.when(d >= F.lit(cutoff - dt.timedelta(days=365)), F.col("order_number"))).cast("double").alias("orders_365"),
-        F.countDistinct(month_start(d)).cast("double").alias("active_months"),
-        F.coalesce(whole_years(F.min("c_birthdate"), cutoff), F.lit(-1)).cast("double").alias("age"),
-    ).withColumn("avg_order_value", F.col("revenue") / F.greatest(F.col("orders"), F.lit(1.0)))
-    active = (
-        rows.filter((F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") < F.lit(day)))
-        .select("customer_id")
-        .distinct()
-        .withColumn("__active", F.lit(1))
-    )
-    labelled = feats.join(active, "customer_id", "left").withColumn(
-        "label", F.when(F.col("__active").isNull(), 1.0).otherwise(0.0)
+    # An order is counted by its newest line before the cutoff, so no count of distinct orders copies every line. The lines are
+    # dealt to tasks of about equal size, whatever the size of the table.
+    tasks = max(1, -(-star.silver.sales.count() // TASK_LINES))
+    lines = rows.filter(d < F.lit(day)).withColumn("__late", d >= F.lit(cutoff)).repartition(tasks, "customer_id", "order_number")
+    newest = F.row_number().over(Window.partitionBy("customer_id", "order_number", "__late").orderBy(d.desc())) == 1
+    lines = lines.withColumn("__ordered", F.when(newest & F.col("order_number").isNotNull(), d))
+
+    def orders_since(days: int):
+        return F.count(F.when(F.col("__ordered") >= F.lit(cutoff - dt.timedelta(days=days)), 1))
+
+    monthly = lines.groupBy("customer_id", "__late", month_start(d).alias("__month")).agg(
+        F.min(d).alias("first"),
+        F.max(d).alias("last"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales_amount").alias("revenue"),
+        F.count("__ordered").alias("orders"),
+        orders_since(90).alias("orders_90"),
+        orders_since(365).alias("orders_365"),
+        F.min("c_birthdate").alias("birthdate"),
     )
-    return labelled.drop("__active")
+
+    def before(name: str):
+        return F.when(~F.col("__late"), F.col(name))
+
+    feats = monthly.groupBy("customer_id").agg(
+        F.datediff(F.lit(cutoff), F.max(before("last"))).cast("double").alias("recency_days"),
+        F.datediff(F.lit(cutoff), F.min(before("first"))).cast("double").alias("tenure_days"),
+        *(F.sum(before(c)).cast("double").alias(c) for c in ("orders", "lines", "orders_90", "orders_365")),
+        F.coalesce(F.sum(before("revenue")), F.lit(0.0)).alias("revenue"),
+        F.count(before("__month")).cast("double").alias("active_months"),
+        F.coalesce(whole_years(F.min("birthdate"), cutoff), F.lit(-1)).cast("double").alias("age"),
+        F.when(F.max("__late"), 0.0).otherwise(1.0).alias("label"),
+    ).withColumn("avg_order_value", F.col("revenue") / F.greatest(F.col("orders"), F.lit(1.0)))
+    return feats.filter(F.col("active_months") > 0).select("customer_id", *CHURN_FEATURES, "label")
 
 
 def churn_prediction(star: Star, as_of=None, window_days: int = 180) -> DataFrame:
     """Probability per customer of no order in the ``window_days`` before ``as_of``."""
-    frame = churn_frame(star, as_of, window_days)
+    # Training reads the customers several times, and scoring once more.
+    frame = stored(churn_frame(star, as_of, window_days), "churn")
     workflow = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),

@@ -1,5 +1,6 @@
 """Jobs without a single right answer in SQL: checked against brute force or their stated bounds."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -133,6 +134,34 @@ def test_churn_auc(spark, data_dir):
     assert auc >= 0.70
 
 
+def test_churn_features_count_orders_without_copying_lines(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    monkeypatch.setattr(models, "TASK_LINES", 4)
+    d = dt.date
+    lines = spark.createDataFrame(
+        [
+            # Order A has lines in two months, of which only the later is in the last 90 days before the cutoff.
+            (1, "A", d(2024, 3, 30), 10.0), (1, "A", d(2024, 4, 10), 5.0), (1, "A", d(2024, 4, 10), None),
+            (1, "B", d(2023, 4, 2), 20.0), (1, None, d(2024, 4, 3), 1.0),
+            # Order C continues after the cutoff; customer 3 only starts there.
+            (2, "C", d(2024, 7, 1), 7.0), (2, "C", d(2024, 7, 6), 7.0), (3, "D", d(2024, 8, 1), 7.0),
+            (1, "E", d(2025, 2, 1), 9.0), (None, "F", d(2024, 1, 1), 9.0), (2, "G", None, 9.0),
+        ],
+        "c_customer_id long, order_number string, order_date date, sales_amount double",
+    ).withColumn("c_birthdate", F.lit(d(1990, 7, 6)))
+    star = SimpleNamespace(silver=SimpleNamespace(sales=lines), facts=lambda customer_cols: lines)
+    frame = models.churn_frame(star, "2025-01-01")  # the cutoff is 2024-07-05
+    # recency, tenure, orders, lines, revenue, orders of 90 and 365 days, months, order value, age, label
+    assert sorted(tuple(r) for r in frame.select("customer_id", *models.CHURN_FEATURES, "label").collect()) == [
+        (1, 86.0, 460.0, 2.0, 5.0, 36.0, 1.0, 1.0, 3.0, 18.0, 33.0, 1.0),
+        (2, 4.0, 4.0, 1.0, 1.0, 7.0, 1.0, 1.0, 1.0, 7.0, 33.0, 0.0),
+    ]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    assert "hashpartitioning(customer_id" in plan and ", 3), REPARTITION_BY_NUM" in plan
+
+
 def test_recommendations_are_unbought_and_ranked(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     recs = models.product_recommendations_job(spark, root)
