raw_table_dependencies: read the tables less often

Symptom: the order lines were read about 29 times: once for each sample, count and set of columns that was tried.
Evidence: with 5,019,752 order lines, 146.5 million rows read, 616 MB shuffled and 101 CPU seconds; the driver's memory rose to 1,543 MB after several runs.
Fix: one reading keeps all rows of some values of each column. Samples and first tests use these rows, and each group of rows that contradicts one set rules out others as well.
Effect: at 1 GB of input CPU 1630 -> 874 s, shuffle 2.63 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 14.12 -> 2.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 134 MB; at 6 GB of input CPU 4916 -> 2451 s, shuffle 17.11 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 87.21 -> 14.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1418 -> 1025 s, shuffle 2.17 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 2.17 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 38 -> 101 MB.

@@ -1,9 +1,10 @@
 """Keys and dependencies between the columns of the raw tables, whose sources declare none.
 
 A set of columns determines another column if rows that are equal in the set are equal there too. Sets are tried by size,
-so only minimal ones are tested. Pairs of rows from bounded samples rule most sets out beforehand: what they contradict is
-wrong for the whole table as well. Whatever is left is tested on all rows, by one aggregation for each set. In large tables,
-sets with a column in common are tested after one exchange by that column, so the table is not moved once for each set.
+so only minimal ones are tested. One reading of the table keeps all rows of some values of each column. What these rows
+contradict is wrong for the whole table as well, and each contradiction found rules out many sets at once. Whatever is left is
+tested on all rows, by one aggregation for each set. In large tables, sets with a column in common are tested after one
+exchange by that column, so the table is not moved once for each set.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators.joins import HOT_SHARE, hot_keys
-from goldleaf.session import stored
+from goldleaf.session import run_folder
 from goldleaf.sources.schemas import FEED_ORDER
 from goldleaf.sources.tables import read_table
 
@@ -28,7 +29,7 @@ SAMPLE_ROWS = 1_000
 SETS_PER_JOB = 16
 DEPENDENCY_SCHEMA = "table_name string, determinant array<string>, dependent string"
 
-# From this many rows on, sets are first tested on all rows of one in PROBE values of a column.
+# From this many rows on, one in PROBE values of each column is kept with all its rows; of smaller tables, more values are.
 LARGE_ROWS = 2_000_000
 PROBE = 64
 
@@ -36,22 +37,57 @@ Columns = frozenset[str]
 Test = tuple[Columns, list[str]]
 
 
-def agreements(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> set[Columns]:
-    """Sets of columns in which some two sampled rows agree, while they differ in all others.
+def kept_values(rows: DataFrame, share: int) -> DataFrame:
+    """All rows of one in ``share`` values of each column, with columns named ``c0``, ``c1``, ...
+
+    ``kept`` is the number of the column whose value was taken. Rows are stored by it, so that those of one column can be read
+    alone. With a share of 1, all rows are kept for each column, and storing copies of them would spare nothing.
+    """
+    named = rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
+    if share == 1:
+        return named.withColumn("kept", F.explode(F.array(*map(F.lit, range(len(named.columns))))))
+    taken = [F.when(F.pmod(F.xxhash64(c), F.lit(share)) == 0, F.lit(i)) for i, c in enumerate(named.columns)]
+    kept = named.filter(F.coalesce(*taken).isNotNull()).withColumn("kept", F.explode(F.array(*taken))).filter("kept IS NOT NULL")
+    path = run_folder(rows.sparkSession, "kept-values")
+    kept.write.partitionBy("kept").parquet(path)
+    return rows.sparkSession.read.schema(kept.schema).parquet(path)
+
+
+def agreements(kept: DataFrame, sample_rows: int = SAMPLE_ROWS) -> set[int]:
+    """Sets of columns in which some two sampled rows agree, while they differ in all others; bit i stands for column i.
 
     One sample for each column takes all rows of some of its values, so that rows with a rare value in common meet too.
     """
-    names = rows.columns
-    hashes = rows.select(*[F.xxhash64(F.col(f"`{c}`")).alias(f"h{i}") for i, c in enumerate(names)])
-    share = max(1, rows.count() // sample_rows)
-    samples = [hashes.filter(F.pmod(F.xxhash64(f"h{i}"), F.lit(share)) == 0).limit(sample_rows).select(F.lit(i).alias("sample"), "*") for i in range(len(names))]
-    taken = np.array(reduce(DataFrame.unionAll, samples).collect(), dtype=np.int64).reshape(-1, len(names) + 1)
+    columns = kept.columns[:-1]
+    samples = []
+    for i, count in kept.groupBy("kept").count().collect():
+        some = F.pmod(F.xxhash64(f"c{i}", F.lit(i)), F.lit(max(1, count // sample_rows))) == 0
+        samples.append(kept.filter((F.col("kept") == i) & some).limit(sample_rows).select("kept", *[F.xxhash64(c) for c in columns]))
+    taken = np.array(reduce(DataFrame.unionAll, samples).collect() if samples else [], dtype=np.int64).reshape(-1, len(columns) + 1)
     masks: set[int] = set()
-    for i in range(len(names)):
+    for i in range(len(columns)):
         values = taken[taken[:, 0] == i, 1:]
         for n in range(1, len(values)):
-            masks.update(np.unique((values[n:] == values[:-n]) @ (1 << np.arange(len(names)))).tolist())
-    return {frozenset(c for i, c in enumerate(names) if mask >> i & 1) for mask in masks}
+            masks.update(np.unique((values[n:] == values[:-n]) @ (1 << np.arange(len(columns)))).tolist())
+    return masks
+
+
+def group_agreements(kept: DataFrame, sets: list[tuple[int, list[int]]]) -> set[int]:
+    """For groups of rows that are equal in a set of columns, all columns in which the whole group agrees.
+
+    Two rows of the group differ in each other column, so nothing the group agrees in determines that one. ``sets`` gives the
+    columns of each set, after the column whose kept values are read for it.
+    """
+    answers = []
+    for by, columns in sets:
+        others = [i for i in range(len(kept.columns) - 1) if i not in columns]
+        hashes = [F.xxhash64(f"c{i}") for i in others]
+        mask = F.lit(sum(1 << i for i in columns))
+        for i, h in zip(others, hashes):
+            mask = mask + F.when(F.min(h) == F.max(h), F.lit(1 << i)).otherwise(0)
+        groups = kept.filter(F.col("kept") == by).groupBy(*[f"c{i}" for i in columns])
+        answers.append(groups.agg(mask.alias("mask")).agg(F.collect_set("mask")))
+    return {mask for row in reduce(DataFrame.unionAll, answers).collect() for mask in row[0]}
 
 
 def holding(rows: DataFrame, tests: list[Test]) -> list[Test]:
@@ -77,21 +113,20 @@ def holding(rows: DataFrame, tests: list[Test]) -> list[Test]:
     return [(columns, dependents) for columns, dependents in out if dependents]
 
 
-def determined(rows: DataFrame, tests: list[Test], values: dict[str, int], large: bool) -> Iterator[tuple[Columns, str]]:
+def determined(rows: DataFrame, tests: list[Test], values: dict[str, int], often_null: set[str]) -> Iterator[tuple[Columns, str]]:
     """Those of the ``tests``, a set with columns that it may determine, that hold for all rows.
 
-    In a ``large`` table, sets are tested together by the column in them with the most ``values``. All rows of some of its
-    values rule most sets out first. The others share one exchange by that column, unless single values hold much of the table.
+    With ``values``, the number of kept values of each column, sets are tested together by the column in them with the most.
+    They share one exchange by that column, unless single values or NULL hold much of the table.
     """
     together: dict[str | None, list[Test]] = {}
     for columns, dependents in tests:
-        together.setdefault(max(sorted(columns), key=values.get) if large and columns else None, []).append((columns, dependents))
+        together.setdefault(max(sorted(columns), key=values.get) if values and columns else None, []).append((columns, dependents))
     for by, own in together.items():
         dealt = rows
-        if by is not None:
+        if by is not None and len(own) > 1 and by not in often_null:
             key = F.col(f"`{by}`")
-            own = holding(stored(rows.filter(F.pmod(F.xxhash64(key), F.lit(PROBE)) == 0), "probe"), own)
-            if len(own) > 1 and not hot_keys(rows.filter(key.isNotNull()), key) and rows.filter(key.isNull()).count() < HOT_SHARE * rows.count():
+            if not hot_keys(rows.filter(key.isNotNull()), key):
                 dealt = rows.repartition(key)
         yield from ((columns, c) for columns, dependents in holding(dealt, own) for c in dependents)
 
@@ -103,26 +138,41 @@ def minimal_dependencies(rows: DataFrame, max_columns: int = MAX_COLUMNS) -> lis
     equal, the empty set determines every column and identifies rows.
     """
     names = rows.columns
-    seen = agreements(rows)
-    large = rows.count() >= LARGE_ROWS
-    values = rows.agg(*[F.approx_count_distinct(F.col(f"`{c}`")) for c in names]).first() if large else [0] * len(names)
-    values = dict(zip(names, values))
+    count, *filled = rows.agg(F.count(F.lit(1)), *[F.count(F.col(f"`{c}`")) for c in names]).first()
+    often_null = {c for c, n in zip(names, filled) if count - n >= HOT_SHARE * count}
+    share = min(PROBE, max(1, count * PROBE // LARGE_ROWS))
+    kept = kept_values(rows, share)
+    value = F.coalesce(*[F.when(F.col("kept") == i, F.xxhash64(f"c{i}")) for i in range(len(names))])
+    found_values = dict(kept.groupBy("kept").agg(F.approx_count_distinct(value)).collect())
+    values = {c: found_values.get(i, 0) for i, c in enumerate(names)}
+    seen: set[Columns] = set()
     found: dict[str, list[Columns]] = {c: [] for c in names}
 
+    def learn(masks: set[int]) -> None:
+        seen.update(frozenset(c for i, c in enumerate(names) if mask >> i & 1) for mask in masks)
+
     def follows(columns: Columns, dependent: str) -> bool:
         return any(known <= columns for known in found[dependent])
 
+    def open_ones(columns: Columns) -> list[str]:
+        ones = [c for c in names if c not in columns and not follows(columns, c)]
+        return [c for c in ones if not any(columns <= same and c not in same for same in seen)]
+
+    learn(agreements(kept))
     for size in range(min(max_columns, len(names)) + 1):
-        tests = []
-        for columns in map(frozenset, combinations(names, size)):
-            # A set with a column that follows from its others determines no more than they do.
-            if any(follows(columns - {c}, c) for c in columns):
-                continue
-            open_ones = [c for c in names if c not in columns and not follows(columns, c)]
-            open_ones = [c for c in open_ones if not any(columns <= same and c not in same for same in seen)]
-            if open_ones:
-                tests.append((columns, open_ones))
-        for columns, dependent in list(determined(rows, tests, values, large)):
+        # A set with a column that follows from its others determines no more than they do.
+        sets = [s for s in map(frozenset, combinations(names, size)) if not any(follows(s - {c}, c) for c in s)]
+        untried = sets if size else []
+        while untried := [s for s in untried if open_ones(s)]:
+            job, untried = untried[:SETS_PER_JOB], untried[SETS_PER_JOB:]
+            learn(group_agreements(kept, [(names.index(max(sorted(s), key=values.get)), [names.index(c) for c in sorted(s)]) for s in job]))
+        tests = [(s, open_ones(s)) for s in sets if open_ones(s)]
+        if share == 1 and size:
+            # All rows were kept, and nothing in them contradicts these.
+            holds = [(s, c) for s, dependents in tests for c in dependents]
+        else:
+            holds = list(determined(rows, tests, values if count >= LARGE_ROWS else {}, often_null))
+        for columns, dependent in holds:
             found[dependent].append(columns)
     keys: list[Columns] = []
     for size in range(min(max_columns, len(names)) + 1):

@@ -50,6 +50,15 @@ def test_one_contrary_pair_counts(spark):
     assert found(frame) == {(frozenset({"id"}), c) for c in ("pair", "four", None)}
 
 
+def test_contradictions_in_kept_rows_spare_readings_of_the_table(spark, monkeypatch):
+    tested = []
+    monkeypatch.setattr(dependencies, "holding", lambda rows, tests, real=dependencies.holding: tested.extend(tests) or real(rows, tests))
+    # Only one pair of rows contradicts that a pair number determines the rest, too few for a sample.
+    frame = spark.range(30_000).selectExpr("id DIV 2 AS pair", "CASE WHEN id = 17 THEN -1 ELSE id DIV 4 END AS four", "id DIV 8 AS eight")
+    assert found(frame) == {(frozenset({"pair"}), "eight"), (frozenset({"four"}), "eight"), (frozenset({"four", "pair"}), None)}
+    assert tested == []
+
+
 def test_large_tables_move_once_for_sets_with_a_column_in_common(spark, monkeypatch):
     moved = []
     monkeypatch.setattr(dependencies, "LARGE_ROWS", 1_000)
