top_customers_by_revenue: count orders only for the customers at the top

Symptom: distinct orders were counted for every customer, which sorts and shuffles nearly as many rows as there are order lines.
Evidence: with 5,019,752 order lines, one stage wrote 2,082,706 rows; 80.6 MB shuffled, 20.1 CPU seconds, 95 MB of memory in a task. With 502,003 lines, 4.7 MB and 2.0 s.
Fix: revenue is summed first and stored; orders are counted in a second reading that only takes the lines of the top customers.
Effect: at 1 GB of input CPU 1473 -> 807 s, shuffle 0.79 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.11 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 747 -> 310 MB; at 6 GB of input CPU 6262 -> 2930 s, shuffle 17.45 -> 7.25 GB, spill 0.01 -> 0.00 GB, read 9.36 -> 6.56 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 1011 -> 608 MB; with hot keys, at 1 GB of input CPU 1647 -> 828 s, shuffle 0.83 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.08 GB, longest task 61 -> 45 s, peak JVM execution memory of a task 747 -> 310 MB.

@@ -397,14 +397,18 @@ FROM d
 
 
 def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest revenue, ties at the cut kept."""
+    """The ``k`` customers with the highest revenue, ties at the cut kept.
+
+    Orders are only counted for these customers, since distinct orders of all customers are nearly as many rows as the lines.
+    """
     facts = star.facts(customer_cols=["customer_number"]).filter(F.col("c_customer_id").isNotNull())
-    per = facts.groupBy(F.col("c_customer_id").alias("customer_id")).agg(
-        F.min("c_customer_number").alias("customer_number"),
-        F.coalesce(_revenue(), F.lit(0.0)).alias("revenue"),
-        _orders().alias("orders"),
-    )
-    return top_k_with_ties(per, "revenue", k).select("customer_id", "customer_number", "revenue", "orders", "rank")
+    revenue = facts.groupBy(F.col("c_customer_id").alias("customer_id")).agg(F.coalesce(_revenue(), F.lit(0.0)).alias("revenue"))
+    top = top_k_with_ties(stored(revenue, "customer_revenue"), "revenue", k)
+    top = top.join(star.customer_rows(keys=False).select("customer_id", "customer_number"), "customer_id")
+    lines = star.silver.sales.select("sales_customer_id", F.col("sales_order_num").alias("order_number"))
+    per = lookup(lines, top, F.col("sales_customer_id"), F.col("customer_id"), how="inner").groupBy("customer_id", "revenue", "rank")
+    out = per.agg(F.min("customer_number").alias("customer_number"), _orders().alias("orders"))
+    return out.select("customer_id", "customer_number", "revenue", "orders", "rank")
 
 
 def top_customers_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:

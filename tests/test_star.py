@@ -144,3 +144,20 @@ def test_worked_out_rows(star, case):
     build, expected = CASES[case]
     got = rows_of(build(star))
     assert same_rows(got, sorted(expected, key=lambda row: tuple((x is None, str(x)) for x in row))), got
+
+
+def test_orders_are_only_counted_for_the_top_customers(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(reports, "top_k_with_ties", lambda df, *args, real=reports.top_k_with_ties: ranked.append(df.columns) or real(df, *args))
+    sales = [
+        ("SO1", "TENT-1", 3, None, None, None, 50.0, 1, 50.0),
+        ("SO2 ", "TENT-1", 1, None, None, None, 50.0, 1, 50.0),
+        ("SO2", None, 1, None, None, None, None, None, None),
+        ("SO3", "TENT-1", 2, None, None, None, 20.0, 1, 20.0),
+        ("SO4", "TENT-1", None, None, None, None, 90.0, 1, 90.0),
+    ]
+    raw = {t: spark.createDataFrame(rows, BRONZE[t]) for t, rows in (RAW | {"crm_sales_details": sales}).items()}
+    star = Star(SilverTables.from_tables({t: build(raw[t]) for t, build in SILVER_BUILDERS.items()}))
+    got = rows_of(reports.top_customers_by_revenue(star, 1))
+    assert same_rows(got, [(1, ONE, 50.0, 1, 1), (3, THREE, 50.0, 1, 1)]), got
+    assert ranked == [["customer_id", "revenue"]]
